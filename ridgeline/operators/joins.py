@@ -1,0 +1,46 @@
+"""Join helpers.
+
+Lookups and calendars are small, but "small" must be checked, not assumed:
+``bounded_broadcast`` counts the side first and only broadcasts it when the
+count is under the bound. Beyond the bound the join falls back to Spark's
+shuffle join (and AQE may still turn it into a broadcast at run time once
+it has measured the side).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def enrich(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Left equi-join of a fact with a dimension, broadcasting a checked small dimension."""
+    return fact.join(bounded_broadcast(dim, max_rows), on, how)
+
+
+def flag_membership(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, flags: dict[str, Column]) -> DataFrame:
+    """Boolean flags from a dimension without adding rows.
+
+    ``dim`` is first reduced to one row per key with ``max`` of each flag,
+    so the left join cannot fan out.
+    """
+    one = dim.groupBy(F.col(dim_key).alias("__mk")).agg(
+        *[F.max(c.cast("int")).alias(n) for n, c in flags.items()]
+    )
+    out = fact.join(bounded_broadcast(one), fact_key == F.col("__mk"), "left").drop("__mk")
+    for n in flags:
+        out = out.withColumn(n, F.coalesce(F.col(n) == 1, F.lit(False)))
+    return out
+
+
+def exclude_keys(df: DataFrame, other: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose key is absent from ``other`` (anti join)."""
+    return df.join(other, on, "left_anti")
