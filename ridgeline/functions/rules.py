@@ -119,3 +119,102 @@ LEGACY_SUB = [
 
 # Platform classification.
 APP_CHANNELS = ["core-ios", "core-android", "rentals-ios", "rentals-android"]
+
+# Tag-manager click types: ordered rules, the first match wins. Each rule is
+# (click type id, tag substrings (any), page-variant substrings (any, or None),
+# ad-type substrings (any, or None), channel substrings (any, or None)); all
+# comparisons are on lower-cased text.
+CLICK_TYPE_RULES = [
+    (70, ["page_view"], None, None, None),
+    (109, ["cobroke:nearby"], None, None, None),
+    (180, ["agent:site", "agentsite"], None, None, None),
+    (181, ["broker:site", "brokersite"], None, None, None),
+    (183, ["office:logo"], None, None, None),
+    (187, ["result:photo", "result:link"], ["srp-list"], ["basic", "cobroke"], None),
+    (
+        188,
+        [
+            "result:save",
+            "top:save",
+            "slideshow:save",
+            "persistant-cta:save",
+            "nearby-listing:save",
+            "additional-listings:save",
+            "other-communities:save",
+            "nearby-listings:save",
+        ],
+        None,
+        None,
+        None,
+    ),
+    (190, ["send_to_friend"], None, None, None),
+    (203, ["result:photo", "result:link"], ["srp-list"], ["showcase"], None),
+    (204, ["photogallery:photos"], None, None, None),
+    (205, ["get-directions"], None, None, None),
+    (206, ["schools"], None, None, None),
+    (207, ["agent:otherlistings"], None, None, None),
+    (208, ["broker:otherlistings"], None, None, None),
+    (209, ["agentlistings:listings"], None, None, None),
+    (213, ["virtual_tour"], None, None, None),
+    (223, ["photogallery:street"], None, None, None),
+    (226, ["photogallery:map"], None, None, None),
+    (213, ["open-slideshow"], None, None, None),
+    (230, ["slideshow:original"], None, None, None),
+    (231, ["photo:next"], None, None, None),
+    (232, ["photo:prev"], None, None, None),
+    (236, ["propertyhistory"], None, None, None),
+    (237, ["result:photo", "result:link"], ["srp-map"], None, None),
+    (265, ["agent:photo"], None, None, None),
+    (266, ["broker:photo"], None, None, None),
+    (267, ["prev_property"], None, None, None),
+    (268, ["next_property"], None, None, None),
+    (269, ["estimatepayment"], None, None, None),
+    (270, ["view_rates"], None, None, None),
+    (295, ["share:email"], None, None, None),
+    (301, ["share_on_social_media"], None, None, None),
+    (310, ["my-account:login"], None, None, None),
+    (343, ["buyer:agent:site"], None, None, None),
+    (344, ["buyer:broker:site"], None, None, None),
+    (347, ["more-filters"], None, None, None),
+    (360, ["search:save"], None, None, None),
+    (363, ["map-view", "list-view"], None, None, None),
+    (497, ["special_offer"], None, None, None),
+    (498, ["green_offer"], None, None, None),
+    (508, ["srp_click"], None, None, ["new_community"]),
+    (515, ["view_availability"], None, None, None),
+    (517, ["featured-rental"], None, None, None),
+    (541, ["view_builders_website"], None, None, None),
+    (553, ["listingprovider:agentprofile"], None, None, None),
+    (554, ["request_renovation_report"], None, None, None),
+    (572, ["mini_map_agent_profile_view"], None, None, None),
+    (573, ["advantage:headshot:mini-profile"], None, None, None),
+    (575, ["advantage:view-full"], None, None, None),
+    (307, ["agentprofile"], None, None, None),
+    (584, ["seller_lead_submit"], None, None, None),
+    (612, ["photo:next"], None, None, None),
+    (615, ["page_view"], ["rate_table"], None, None),
+]
+
+# Override rules of the regex-typed clicks, in order: (click type id, tag regex
+# or None, tag substrings (any) or None, page-variant substring or None,
+# channel substring or None).
+CLICK_OVERRIDES = [
+    (589, "print_dtl_sell_sp", None, None, None),
+    (237, "result:photo|result:link", None, "srp-map", None),
+    (363, None, ["map-view", "list-view"], None, None),
+    (508, None, ["srp_click"], None, "new_community"),
+    (615, None, ["page_view"], "rate_table", None),
+]
+
+# App beacon classification by normalised status code and page type.
+APP_LDP_PAGES = ["ldp", "ldp-nhplan"]
+APP_FOR_SALE_CODES = ["fah", "nhms", "fcls"]
+APP_STATUS_SUB = [("rcsd", "recently sold"), ("fcls", "foreclosure"), ("nhms", "new plan")]
+APP_PAGE_VIEW_TYPE = "70"
+APP_IMPRESSION_TYPES = ["186", "202"]
+# Packed impression lists of app beacons and their list names.
+IMPRESSION_LISTS = [
+    ("params__querystring__basicoo_lid", "basic"),
+    ("params__querystring__advantage_lid", "advantage"),
+    ("params__querystring__turbo_active_lid", "turbo"),
+]
