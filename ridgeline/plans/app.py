@@ -16,7 +16,7 @@ from ridgeline.functions import rules
 from ridgeline.functions.columns import contract_select, digits_after, is_all_digits, norm
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.plans.lookups import calendar, lookup
-from ridgeline.plans.web import conditional_counts, visit_summary
+from ridgeline.plans.web import visit_summary
 from ridgeline.sources.tables import read_table
 
 Q = "params__querystring__"
@@ -172,8 +172,12 @@ def _list_items(col: str, name: str) -> Column:
     return F.coalesce(tagged, F.array().cast(f"array<{_ITEM}>"))
 
 
-def unpack_impressions(beacons: DataFrame) -> DataFrame:
-    """One row per listing shown in impression beacons; one bare row per other typed beacon."""
+def unpack_impressions(beacons: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per listing shown in impression beacons; one bare row per other typed beacon.
+
+    ``carry`` names extra beacon columns to keep next to the published ones.
+    """
+    carry = list(carry or [])
     p = F.trim(q("ptnid"))
     items = F.concat(*[_list_items(col, name) for col, name in rules.IMPRESSION_LISTS])
     items = F.filter(items, lambda s: s["item"] != "")
@@ -186,6 +190,7 @@ def unpack_impressions(beacons: DataFrame) -> DataFrame:
     turbo = F.regexp_replace(q("turbo_active_lid"), r"[\[\]]", "")
     staged = beacons.select(
         "etl_ztg_id",
+        *carry,
         p.alias("event_type_id"),
         F.coalesce(turbo != "", F.lit(False)).alias("__turbo"),
         F.explode(chosen).alias("__it"),
@@ -204,6 +209,7 @@ def unpack_impressions(beacons: DataFrame) -> DataFrame:
     roles = F.when(t186 | t202_5 | t202_4, part(n - 1))
     out = staged.select(
         "etl_ztg_id",
+        *carry,
         "event_type_id",
         F.col("__it.list_name").alias("list_name"),
         F.col("__it.item_position").alias("item_position"),
@@ -219,6 +225,8 @@ def unpack_impressions(beacons: DataFrame) -> DataFrame:
         digits_after("roles", "o").alias("office_id"),
         digits_after("roles", "b").alias("broker_id"),
     )
+    if carry:
+        return out
     return contract_select(out, IMPRESSION_COLUMNS)
 
 
