@@ -16,6 +16,7 @@ NULL never wins, whatever the direction.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,18 +26,26 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Order:
-    """One tie-breaker: an expression and a direction."""
+    """One tie-breaker: a column name or a builder of an expression, and a direction.
 
-    expr: Column
+    Expressions are built when a job runs, so orders can be module
+    constants without an active Spark session.
+    """
+
+    source: str | Callable[[], Column]
     descending: bool
 
+    @property
+    def expr(self) -> Column:
+        return F.col(self.source) if isinstance(self.source, str) else self.source()
+
 
-def desc(x: str | Column) -> Order:
-    return Order(F.col(x) if isinstance(x, str) else x, True)
+def desc(x: str | Callable[[], Column]) -> Order:
+    return Order(x, True)
 
 
-def asc(x: str | Column) -> Order:
-    return Order(F.col(x) if isinstance(x, str) else x, False)
+def asc(x: str | Callable[[], Column]) -> Order:
+    return Order(x, False)
 
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

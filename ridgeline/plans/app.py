@@ -132,18 +132,19 @@ def app_summary(spark: SparkSession, root: str) -> DataFrame:
     return app_summary_from(app_page_views(spark, root))
 
 
+# Page-view counters of an app visit: (name, column, accepted values).
 APP_VISIT_COUNTERS = [
-    ("srp_pageview_count", F.col("page_type_group") == "srp"),
-    ("ldp_pageview_count", F.col("page_type_group") == "ldp"),
-    ("pdp_pageview_count", F.col("property_status") == "not for sale"),
-    ("for_sale_pageview_count", F.col("property_status") == "for sale"),
-    ("for_rent_pageview_count", F.col("property_status") == "for rent"),
-    ("others_pageview_count", F.col("property_status") == "others"),
+    ("srp_pageview_count", "page_type_group", ["srp"]),
+    ("ldp_pageview_count", "page_type_group", ["ldp"]),
+    ("pdp_pageview_count", "property_status", ["not for sale"]),
+    ("for_sale_pageview_count", "property_status", ["for sale"]),
+    ("for_rent_pageview_count", "property_status", ["for rent"]),
+    ("others_pageview_count", "property_status", ["others"]),
 ]
 APP_VISIT_SUMMARY_COLUMNS = (
     "visitor_id string, visit_id string, visit_date date, week_start date, month_start date, "
     "visit_start_time timestamp, visit_end_time timestamp, event_count bigint, "
-    + ", ".join(f"{n} bigint" for n, _ in APP_VISIT_COUNTERS)
+    + ", ".join(f"{n} bigint" for n, _, _ in APP_VISIT_COUNTERS)
 )
 
 

@@ -105,10 +105,10 @@ IDENTITY_PARTS = [
 
 
 LEAD_ORDER = [
-    desc(F.col("etl_rd_arrival_year").try_cast("int")),
-    desc(F.col("etl_rd_arrival_month").try_cast("int")),
-    desc(F.col("etl_rd_arrival_day").try_cast("int")),
-    desc(F.col("etl_rd_arrival_hour").try_cast("int")),
+    desc(lambda: F.col("etl_rd_arrival_year").try_cast("int")),
+    desc(lambda: F.col("etl_rd_arrival_month").try_cast("int")),
+    desc(lambda: F.col("etl_rd_arrival_day").try_cast("int")),
+    desc(lambda: F.col("etl_rd_arrival_hour").try_cast("int")),
     desc("fulfillmentproductbitmaskid"),
     desc("hascobroke"),
     desc("recipientcustomerid"),
@@ -117,14 +117,15 @@ LEAD_ORDER = [
 ]
 
 
-def dedupe_leads(batch: DataFrame) -> DataFrame:
-    """One lead per identity (latest arrival) with repaired ids and product tier.
-
-    The identity decides which rows are copies; the published columns are
-    the winning row's own values.
-    """
+def latest_raw_leads(batch: DataFrame) -> DataFrame:
+    """The winning raw row of each identity (latest arrival), with the raw columns only."""
     ided = with_identity(batch)
-    cur = latest_per_key(ided, IDENTITY_PARTS, LEAD_ORDER)
+    return latest_per_key(ided, IDENTITY_PARTS, LEAD_ORDER).select(*batch.columns)
+
+
+def publish_leads(cur: DataFrame) -> DataFrame:
+    """Published lead columns of winning raw rows: repaired ids, product tier, parsed time."""
+    cur = cur.withColumn("identity_tier", identity_tier())
     sf = F.col("recipientcustomersalesforceaccountid")
     rc = F.col("recipientcustomerid")
     out = cur.select(
@@ -148,6 +149,15 @@ def dedupe_leads(batch: DataFrame) -> DataFrame:
     return contract_select(out, LEADS_COLUMNS)
 
 
+def dedupe_leads(batch: DataFrame) -> DataFrame:
+    """One lead per identity (latest arrival) with repaired ids and product tier.
+
+    The identity decides which rows are copies; the published columns are
+    the winning row's own values.
+    """
+    return publish_leads(latest_raw_leads(batch))
+
+
 def leads_dedupe_load(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated leads of the whole input taken as one batch."""
     return dedupe_leads(read_table(spark, root, "lead_events"))

@@ -364,29 +364,31 @@ def web_summary(spark: SparkSession, root: str) -> DataFrame:
     return web_summary_from(classified_hits(spark, root))
 
 
+# Page-view counters of a web visit: (name, column, accepted values).
 VISIT_COUNTERS = [
-    ("srp_pageview_count", F.col("page_type_group") == "srp"),
-    ("ldp_pageview_count", F.col("page_type_group") == "ldp"),
-    ("pdp_pageview_count", F.col("property_status") == "not for sale"),
-    ("for_sale_pageview_count", F.col("property_status") == "for sale"),
-    ("for_rent_pageview_count", F.col("property_status") == "for rent"),
-    ("local_pageview_count", F.col("site_section") == "local"),
-    ("newsinsights_pageview_count", F.col("site_section") == "news and insights"),
-    ("far_pageview_count", F.col("site_section") == "far"),
-    ("others_pageview_count", F.col("site_section").isin("others", "marketing", "advertising")),
+    ("srp_pageview_count", "page_type_group", ["srp"]),
+    ("ldp_pageview_count", "page_type_group", ["ldp"]),
+    ("pdp_pageview_count", "property_status", ["not for sale"]),
+    ("for_sale_pageview_count", "property_status", ["for sale"]),
+    ("for_rent_pageview_count", "property_status", ["for rent"]),
+    ("local_pageview_count", "site_section", ["local"]),
+    ("newsinsights_pageview_count", "site_section", ["news and insights"]),
+    ("far_pageview_count", "site_section", ["far"]),
+    ("others_pageview_count", "site_section", ["others", "marketing", "advertising"]),
 ]
 
 WEB_VISIT_SUMMARY_COLUMNS = (
     "visitor_id string, visit_id string, experience_type string, device_type string, visit_date date, "
     "week_start date, month_start date, visit_start_time timestamp, visit_end_time timestamp, "
-    "event_count bigint, " + ", ".join(f"{n} bigint" for n, _ in VISIT_COUNTERS)
+    "event_count bigint, " + ", ".join(f"{n} bigint" for n, _, _ in VISIT_COUNTERS)
 )
 
 
-def conditional_counts(cond_by_name: list[tuple[str, Column]], gate: Column | None = None) -> list[Column]:
-    """``count_if`` aggregates; groups with no passing row give 0."""
+def conditional_counts(counters: list[tuple[str, str, list[str]]], gate: Column | None = None) -> list[Column]:
+    """``count_if`` aggregates of (name, column, accepted values); groups with no passing row give 0."""
     out = []
-    for name, cond in cond_by_name:
+    for name, col, values in counters:
+        cond = F.col(col).isin(*values)
         full = cond if gate is None else (gate & cond)
         out.append(F.count_if(F.coalesce(full, F.lit(False))).alias(name))
     return out
