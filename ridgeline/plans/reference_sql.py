@@ -369,7 +369,11 @@ FROM (
         ORDER BY modified_created_datetime DESC, effective_to_datetime, etl_create_date DESC,
                  -- rows still tied: the greatest row wins, as in the job
                  listingid DESC NULLS LAST, listingdimkey DESC NULLS LAST, propertyid DESC NULLS LAST,
-                 listingstatus DESC NULLS LAST, listingtype DESC NULLS LAST, listingaddress DESC NULLS LAST) AS rn
+                 listingstatus DESC NULLS LAST, listingtype DESC NULLS LAST, listingaddress DESC NULLS LAST,
+                 listingcity DESC NULLS LAST, listingstate DESC NULLS LAST, listingpostalcode DESC NULLS LAST,
+                 listingsourcealiasid DESC NULLS LAST, listingagentofficedatasourceid DESC NULLS LAST,
+                 listingagentsourcealiasid DESC NULLS LAST, listingofficesourcealiasid DESC NULLS LAST,
+                 isdisplayed DESC NULLS LAST, isrental DESC NULLS LAST, listing_current_price_double DESC NULLS LAST) AS rn
     FROM listing_changes
     WHERE effective_to_datetime < TIMESTAMP '9999-01-01'
 ) WHERE rn = 1
