@@ -51,13 +51,16 @@ def asc(x: str | Callable[[], Column]) -> Order:
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def _kind(df: DataFrame, expr: Column) -> T.DataType:
-    return df.select(expr.alias("_k")).schema["_k"].dataType
+def _kinds(df: DataFrame, orders: list[Order]) -> list[T.DataType]:
+    """Data types of all order expressions, from one analysis of the plan."""
+    if not orders:
+        return []
+    schema = df.select(*[o.expr.alias(f"_k{i}") for i, o in enumerate(orders)]).schema
+    return [schema[f"_k{i}"].dataType for i in range(len(orders))]
 
 
-def _oriented(df: DataFrame, order: Order, want_max: bool) -> Column | None:
+def _oriented(order: Order, dt: T.DataType, want_max: bool) -> Column | None:
     """Expression that sorts so that the preferred row is the greatest (or least)."""
-    dt = _kind(df, order.expr)
     e = order.expr
     flip = order.descending != want_max
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
@@ -102,11 +105,12 @@ def latest_per_key(
         else:
             key_cols.append(k.alias(f"__k{i}"))
     columns = df.columns
+    kinds = _kinds(df, orders)
     for want_max in (True, False):
         parts = []
         ok = True
         for j, o in enumerate(orders):
-            e = _oriented(df, o, want_max)
+            e = _oriented(o, kinds[j], want_max)
             if e is None:
                 ok = False
                 break

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
 from ridgeline.functions.columns import contract_select, digits_after, is_all_digits, norm
-from ridgeline.operators.joins import bounded_broadcast
-from ridgeline.plans.lookups import calendar, lookup
+from ridgeline.plans.lookups import calendar, lookup, small_lookup
 from ridgeline.plans.web import visit_summary
 from ridgeline.sources.tables import read_table
 
@@ -42,11 +41,12 @@ def local_time(tm: Column) -> Column:
 
 def event_types(spark: SparkSession, root: str) -> DataFrame:
     et = lookup(spark, root, "event_type")
-    return et.select(
+    picked = et.select(
         F.col("col_00").alias("__et_id"),
         F.col("col_01").alias("event_type_group"),
         F.col("col_02").alias("event_type_description"),
     )
+    return small_lookup(spark, root, picked)
 
 
 def classify_beacons(beacons: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ APP_FACT_COLUMNS = (
 
 
 def app_fact(beacons: DataFrame, types: DataFrame) -> DataFrame:
-    out = classify_beacons(beacons).join(bounded_broadcast(types), F.col("event_type_id") == F.col("__et_id"), "left")
+    out = classify_beacons(beacons).join(types, F.col("event_type_id") == F.col("__et_id"), "left")
     return contract_select(out, APP_FACT_COLUMNS)
 
 

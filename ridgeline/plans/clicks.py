@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions import rules
 from ridgeline.functions.columns import contract_select
 from ridgeline.operators.joins import bounded_broadcast
-from ridgeline.plans.lookups import lookup
+from ridgeline.plans.lookups import lookup, small_lookup
 from ridgeline.sources.tables import read_table
 
 Q = "params__querystring__"
@@ -88,12 +88,17 @@ TAGGED_CLICKS_COLUMNS = (
 
 def click_patterns(spark: SparkSession, root: str) -> DataFrame:
     pats = lookup(spark, root, "click_pattern")
-    return pats.select(F.col("col_00").try_cast("int").alias("pattern_id"), F.col("col_01").alias("pattern"))
+    picked = pats.select(F.col("col_00").try_cast("int").alias("pattern_id"), F.col("col_01").alias("pattern"))
+    return small_lookup(spark, root, picked)
 
 
 def pattern_matches(tags: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Distinct tags times patterns, kept where the regex matches the tag anywhere."""
-    return tags.join(bounded_broadcast(patterns), F.expr("regexp_like(__tag, pattern)"), "inner").select(
+    """Distinct tags times patterns, kept where the regex matches the tag anywhere.
+
+    ``patterns`` is the small, broadcast side (see ``click_patterns``); the
+    distinct tags stream through a broadcast nested-loop join.
+    """
+    return tags.join(patterns, F.expr("regexp_like(__tag, pattern)"), "inner").select(
         "__tag", "pattern_id"
     )
 

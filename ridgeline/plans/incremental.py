@@ -21,7 +21,7 @@ from ridgeline.functions.columns import contract_select
 from ridgeline.functions import rules
 from ridgeline.operators.versions import asc, desc, latest_per_key
 from ridgeline.plans import customers, leads, listings, web
-from ridgeline.plans.lookups import lookup_rows
+from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
 from ridgeline.sources import readers, writers
 from ridgeline.sources.tables import fresh_dir, read_table
 
@@ -496,7 +496,9 @@ def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
     history_store(base).write.mode("overwrite").partitionBy("bucket", "year").parquet(hist_path)
     hist_keys = listings.listing_history(base).select("__key")
     props = read_table(spark, root, "property_changes")
-    cur = listings.listing_latest(base, hist_keys, listings.property_latest(props), listings.flatten_geography(lookup_rows(spark, root)))
+    bound = lookup_row_bound(spark, root)
+    geo = listings.flatten_geography(lookup_rows(spark, root), bound)
+    cur = listings.listing_latest(base, hist_keys, listings.property_latest(props), geo, geography_rows=bound)
     cur.select(*CURRENT_STORE_COLUMNS).write.mode("overwrite").parquet(cur_path)
     merge_history(spark, hist_path, delta)
     merged = merge_current(spark.read.parquet(cur_path), delta, spark.read.parquet(hist_path))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.columns import contract_select
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
-from ridgeline.plans.lookups import lookup_rows
+from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
 from ridgeline.sources.tables import read_table
 
 # Geography levels from the postal code up to the country.
@@ -21,12 +21,20 @@ GEOGRAPHY_COLUMNS = (
 )
 
 
-def geo_level(rows: DataFrame, level: str) -> DataFrame:
-    """One row per id of a level: latest creation time, then newest file (by id, never by name)."""
-    lv = rows.filter(F.col("lookup_name") == f"geo_{level}").withColumn(
+def geo_levels(rows: DataFrame) -> DataFrame:
+    """Current row per level and id: latest creation time, then newest file (by id, never by name).
+
+    All levels are deduplicated by one aggregate keyed on (level, id).
+    """
+    lv = rows.filter(F.col("lookup_name").startswith("geo_")).withColumn(
         "__created", F.try_to_timestamp("col_03", F.lit("yyyy-MM-dd HH:mm:ss"))
     )
-    cur = latest_per_key(lv, ["col_00"], [desc("__created"), desc("file_version")])
+    return latest_per_key(lv, ["lookup_name", "col_00"], [desc("__created"), desc("file_version")])
+
+
+def geo_level(levels: DataFrame, level: str) -> DataFrame:
+    """One level of the current geography rows, with columns prefixed by the level."""
+    cur = levels.filter(F.col("lookup_name") == f"geo_{level}")
     return cur.select(
         F.col("col_00").alias(f"{level}_id"),
         F.col("col_01").alias(f"{level}_name"),
@@ -35,12 +43,17 @@ def geo_level(rows: DataFrame, level: str) -> DataFrame:
     )
 
 
-def flatten_geography(rows: DataFrame) -> DataFrame:
-    """Postal codes joined up the chain; a broken link leaves that level and higher NULL."""
-    out = geo_level(rows, "postal")
+def flatten_geography(rows: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Postal codes joined up the chain; a broken link leaves that level and higher NULL.
+
+    ``row_bound`` bounds the rows of every level (the lookup table's size);
+    without it each level is counted before it is broadcast.
+    """
+    levels = geo_levels(rows)
+    out = geo_level(levels, "postal")
     for child, parent in zip(GEO_LEVELS, GEO_LEVELS[1:]):
         out = out.join(
-            bounded_broadcast(geo_level(rows, parent)),
+            bounded_broadcast(geo_level(levels, parent), known_rows=row_bound),
             F.col(f"{child}_parent") == F.col(f"{parent}_id"),
             "left",
         )
@@ -50,7 +63,7 @@ def flatten_geography(rows: DataFrame) -> DataFrame:
 
 def geography_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One row per postal code with county, metro, state, subregion, region and country."""
-    return flatten_geography(lookup_rows(spark, root))
+    return flatten_geography(lookup_rows(spark, root), lookup_row_bound(spark, root))
 
 
 # ---------------------------------------------------------------- deeds

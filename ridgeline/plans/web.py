@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions import rules
 from ridgeline.functions.columns import contract_select, digits_after, is_all_digits, norm, strict_concat, yn
 from ridgeline.operators.joins import bounded_broadcast
-from ridgeline.plans.lookups import calendar, lookup
+from ridgeline.plans.lookups import calendar, lookup, small_lookup
 from ridgeline.sources.tables import read_table
 
 
@@ -55,16 +55,21 @@ def with_keys(hits: DataFrame) -> DataFrame:
 def devices(spark: SparkSession, root: str) -> DataFrame:
     """Device lookup: newest file per mobile id, with device type and OS."""
     dev = lookup(spark, root, "mobile_attributes")
-    return dev.select(
+    picked = dev.select(
         F.col("col_00").alias("__device_id"),
         F.col("col_03").alias("__device_type"),
         F.col("col_04").alias("__device_os"),
     )
+    return small_lookup(spark, root, picked)
 
 
 def with_platform(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
-    """Experience, experience type, device type and app type of each hit."""
-    joined = hits.join(bounded_broadcast(device_lookup), F.col("mobile_id") == F.col("__device_id"), "left")
+    """Experience, experience type, device type and app type of each hit.
+
+    ``device_lookup`` comes from ``devices``, which marks it for broadcast
+    when its size is proven small.
+    """
+    joined = hits.join(device_lookup, F.col("mobile_id") == F.col("__device_id"), "left")
     e = norm("post_evar17")
     c = norm("post_channel")
     a = norm("post_mobileappid")
@@ -402,7 +407,7 @@ def visit_summary(hits: DataFrame, cal: DataFrame, keys: list[str], counters, ga
         F.count(F.lit(1)).alias("event_count"),
         *conditional_counts(counters, gate),
     )
-    return agg.join(bounded_broadcast(cal), F.col("visit_date") == F.col("cal_date"), "inner")
+    return agg.join(cal, F.col("visit_date") == F.col("cal_date"), "inner")
 
 
 def web_visit_summary_from(hits: DataFrame, cal: DataFrame) -> DataFrame:

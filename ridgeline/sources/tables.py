@@ -9,13 +9,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_SCANS: dict[tuple[str, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``root``.
+    """Read the Parquet input table ``name`` stored under ``root``.
 
     Tables are stored as ``<root>/<name>.parquet`` (a file or a folder).
     Column pruning and filter pushdown reach the scan through Catalyst.
+    Input tables do not change while an application runs, so the scan (its
+    file listing and schema) is built once per application and path.
     """
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    path = os.path.join(root, f"{name}.parquet")
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SCANS:
+        _SCANS[key] = spark.read.parquet(path)
+    return _SCANS[key]
 
 
 def shared_dir(spark: SparkSession) -> str:
