@@ -8,9 +8,9 @@ plan does not grow with the number of rounds.
 - ``resolve_roots``: follow parent pointers to the top of each chain by
   pointer doubling (O(log depth) rounds). Chains that never reach a root
   (cycles, or paths into cycles) get NULL.
-- ``connected_components``: minimum-label propagation over a bipartite
-  node/attribute edge list with label shortcutting; the label of each
-  component is its smallest node id.
+- ``connected_components``: root hooking with pointer jumping over a
+  bipartite node/attribute edge list; the label of each component is its
+  smallest node id.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from ridgeline.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -55,7 +53,9 @@ def resolve_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     resolved_before = state.filter(~F.col("open")).count()
-    for _ in range(MAX_ROUNDS):
+    # Each round doubles the distance covered; a round that resolves no new
+    # node means every open node sits on or behind a cycle.
+    while True:
         hop = state.select(
             F.col("node").alias("ptr"),
             F.col("ptr").alias("ptr2"),
@@ -80,31 +80,51 @@ def resolve_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _jump_to_roots(labels: DataFrame) -> DataFrame:
+    """Pointer jumping: replace each label by its label's label until every label is a root."""
+    while True:
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+        nxt = labels.join(hop, "label", "left").select("node", F.coalesce("label2", "label").alias("label"))
+        nxt = _cut(nxt)
+        moved = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
+        labels = nxt
+        if moved == 0:
+            return labels
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of nodes linked through shared attributes.
 
     ``links`` has ``node`` and ``attr`` (attr may be NULL: the node is then
     alone unless other links join it). Returns ``node`` and ``component``,
     the smallest node id of its component.
+
+    Each round hooks roots: every attribute proposes the smallest label of
+    its nodes to the roots of those nodes, a root adopts the smallest
+    proposal below its own id, and pointer jumping then flattens the trees.
+    Labels only decrease and always name a node of the same component, so
+    the rounds stop when no root moves; the number of rounds grows with the
+    logarithm of the component size, not with its diameter.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
     edges = _cut(links.filter(F.col("attr").isNotNull()).select("node", "attr").distinct())
     labels = _cut(links.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
-        attr_label = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("alabel"))
-        via = edges.join(attr_label, "attr").groupBy("node").agg(F.min("alabel").alias("vlabel"))
-        step = labels.join(via, "node", "left").select(
-            "node", F.least("label", F.coalesce("vlabel", "label")).alias("label")
+    while True:
+        with_label = edges.join(labels, "node")
+        attr_min = with_label.groupBy("attr").agg(F.min("label").alias("amin"))
+        proposals = (
+            with_label.join(attr_min, "attr")
+            .filter(F.col("amin") < F.col("label"))
+            .groupBy(F.col("label").alias("node"))
+            .agg(F.min("amin").alias("proposal"))
         )
-        # shortcut: adopt the label of the current label
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        step = step.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label")
+        hooked = labels.join(proposals, "node", "left").select(
+            "node", F.least("label", F.coalesce("proposal", "label")).alias("label")
         )
-        step = _cut(step)
-        changed = step.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
-        labels = step
+        hooked = _cut(hooked)
+        changed = hooked.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
+        labels = _jump_to_roots(hooked)
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
