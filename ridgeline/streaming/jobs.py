@@ -27,7 +27,9 @@ from ridgeline.plans import app, leads, web
 from ridgeline.plans.incremental import load_lead_batch
 
 LATENESS = "48 hours"
-SESSION_GAP = "1800000001 microseconds"  # a gap of more than 30 minutes opens a new session
+# Sessions merge when their windows touch, so hits exactly 30 minutes apart share a session
+# and any longer gap opens a new one.
+SESSION_GAP = "30 minutes"
 END_OF_INPUT = dt.datetime(9999, 1, 1)
 END_OF_INPUT_ID = "__end_of_input__"
 
