@@ -251,6 +251,8 @@ def web_hit_daily_load(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_dir(spark, "web-hit-fact")
     load_pending_web_days(spark, root, target)
     load_pending_web_days(spark, root, target)
+    if not writers.path_exists(spark, target):
+        return spark.createDataFrame([], DAILY_LOAD_COLUMNS)
     table = f"web_hit_fact_{uuid.uuid4().hex[:8]}"
     spark.catalog.createTable(table, path=target, source="parquet")
     spark.catalog.recoverPartitions(table)
@@ -266,6 +268,8 @@ def load_days_range(spark: SparkSession, root: str) -> DataFrame:
     """One run over days 20260305..20260326: the newest 9 pending complete days, with valid hit counts."""
     target = fresh_dir(spark, "web-hit-range")
     loaded = load_pending_web_days(spark, root, target, RANGE_FIRST, RANGE_LAST, RANGE_CAP)
+    if not loaded:
+        return spark.createDataFrame([], "source_day string, row_count bigint")
     fact = spark.read.option("basePath", target).parquet(target)
     out = fact.filter(F.col("event_date").cast("string").isin(*loaded)).groupBy(
         F.col("event_date").cast("string").alias("source_day")
