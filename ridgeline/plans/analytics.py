@@ -229,32 +229,35 @@ CRAWLER_HEAVY_SHARE = 0.05
 
 
 def visitor_behaviour(spark: SparkSession, root: str) -> DataFrame:
-    """Per visitor: hits, active hours, hits per active hour and distinct pages."""
+    """Per visitor: hits and distinct active event hours."""
     hits = web.with_keys(web.load_valid_hits(spark, root)).filter(F.col("visitor_id").isNotNull())
     return hits.groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct(F.date_trunc("hour", "mst_datetime")).alias("active_hours"),
-        F.approx_count_distinct("post_pagename", rsd=0.02).alias("pages"),
     )
 
 
 def crawler_visitor_flagging(spark: SparkSession, root: str) -> DataFrame:
     """Unsupervised machine-likeness score per visitor with a crawler flag.
 
-    Features are log volume and log rate (hits per active hour). Each is
-    turned into a robust z-score from the median and MAD over visitors
-    (quantile sketch, so the statistics are one aggregate pass); the score
-    is a logistic of their mean. The flag threshold is the larger of the
-    outlier cut and the 99.5th score percentile, lowered if needed so that
-    every visitor holding 5% of all hits is flagged.
+    Machines hit often and stay active around the clock, so the features
+    are log volume and log active hours. Each becomes a robust z-score from
+    the median and MAD over visitors (quantile sketch: one aggregate pass;
+    the standard deviation stands in when the MAD is 0),
+    and the score is a logistic of their mean. The flag threshold is the
+    larger of the outlier cut and the 99.5th score percentile, lowered if
+    needed so that every visitor holding 5% of all hits is flagged; flagged
+    visitors always score above unflagged ones.
     """
     beh = visitor_behaviour(spark, root)
     f1 = F.log1p(F.col("hits"))
-    f2 = F.log1p(F.col("hits") / F.greatest(F.col("active_hours"), F.lit(1)))
+    f2 = F.log1p(F.col("active_hours"))
     feats = beh.withColumn("f1", f1).withColumn("f2", f2)
     stats = feats.agg(
         F.percentile_approx("f1", 0.5, QUANTILE_ACCURACY).alias("m1"),
         F.percentile_approx("f2", 0.5, QUANTILE_ACCURACY).alias("m2"),
+        F.stddev_pop("f1").alias("s1"),
+        F.stddev_pop("f2").alias("s2"),
         F.sum("hits").alias("total"),
         F.count(F.lit(1)).alias("n"),
     ).first()
@@ -262,8 +265,9 @@ def crawler_visitor_flagging(spark: SparkSession, root: str) -> DataFrame:
         F.percentile_approx(F.abs(F.col("f1") - F.lit(stats["m1"])), 0.5, QUANTILE_ACCURACY).alias("d1"),
         F.percentile_approx(F.abs(F.col("f2") - F.lit(stats["m2"])), 0.5, QUANTILE_ACCURACY).alias("d2"),
     ).first()
-    d1 = max(float(dev["d1"] or 0.0), 1e-6) * 1.4826
-    d2 = max(float(dev["d2"] or 0.0), 1e-6) * 1.4826
+    # a feature most visitors share (MAD 0) falls back to its standard deviation as scale
+    d1 = max(float(dev["d1"] or 0.0) * 1.4826, float(stats["s1"] or 0.0), 1e-6)
+    d2 = max(float(dev["d2"] or 0.0) * 1.4826, float(stats["s2"] or 0.0), 1e-6)
     z = ((F.col("f1") - F.lit(stats["m1"])) / F.lit(d1) + (F.col("f2") - F.lit(stats["m2"])) / F.lit(d2)) / 2
     scored = feats.withColumn("z", z).withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("z") - F.lit(CRAWLER_Z_CUT)))))
     total = float(stats["total"] or 0)
