@@ -484,3 +484,214 @@ REFERENCE_SQL = {
     "geography_flatten": GEOGRAPHY_FLATTEN_SQL,
     "leads_dedupe_load": LEADS_DEDUPE_LOAD_SQL,
 }
+
+# Live-listing identity counts per customer MLS set (address or property identity, whichever is tighter).
+_LIVE_LISTINGS = """
+WITH conf AS (
+    SELECT *,
+        TRY_CAST(listingdimkey AS DECIMAL(38, 0)) AS k,
+        lower(listingaddress) AS listing_address,
+        upper('A-' || trim(listingagentofficedatasourceid) || '-' || trim(listingagentsourcealiasid)) AS agent_set,
+        upper('O-' || trim(listingagentofficedatasourceid) || '-' || trim(listingofficesourcealiasid)) AS office_set
+    FROM listing_changes
+),
+live AS (
+    SELECT * FROM conf
+    WHERE lower(listingstatus) IN ('for sale', 'for rent') AND isdisplayed = '1'
+      AND upper(listingcity) IS NOT NULL AND upper(listingcity) <> 'BINDER'
+      AND {start_test} AND TIMESTAMP '2026-03-01 00:00:00' <= effective_to_datetime
+),
+grp AS (
+    SELECT {address} AS addr, {second} AS second, propertyid, agent_set, office_set, max(k) AS k
+    FROM live GROUP BY ALL
+),
+credited AS (
+    SELECT agent_set AS customer, * FROM grp WHERE agent_set IS NOT NULL
+    UNION ALL
+    SELECT office_set AS customer, * FROM grp WHERE office_set IS NOT NULL
+),
+sizes AS (
+    SELECT customer, count(DISTINCT propertyid) AS a, count(DISTINCT addr || second) AS b FROM credited GROUP BY customer
+),
+ident AS (
+    SELECT c.customer, CASE WHEN s.a < s.b THEN c.propertyid ELSE c.addr || c.second END AS identity, max(c.k) AS k
+    FROM credited c JOIN sizes s USING (customer)
+    GROUP BY 1, 2
+),
+versions AS (
+    SELECT k, listingtype, listingpostalcode FROM (
+        SELECT TRY_CAST(listingdimkey AS DECIMAL(38, 0)) AS k, listingtype, listingpostalcode,
+               row_number() OVER (PARTITION BY TRY_CAST(listingdimkey AS DECIMAL(38, 0))
+                                  ORDER BY effective_to_datetime, etl_create_date DESC, modified_created_datetime DESC,
+                                           effective_from_datetime DESC, listingid) AS rn
+        FROM listing_changes
+    ) WHERE rn = 1
+),
+per_customer AS (
+    SELECT i.customer, v.listingtype AS listing_type, v.listingpostalcode AS listing_postal_code,
+           CAST(count(DISTINCT i.k) AS BIGINT) AS listing_count
+    FROM ident i LEFT JOIN versions v ON i.k = v.k
+    GROUP BY 1, 2, 3
+)
+"""
+
+CUSTOMER_LISTING_COUNTS_SQL = _LIVE_LISTINGS.format(
+    start_test="effective_from_datetime < TIMESTAMP '2026-03-01 00:00:00'",
+    address="coalesce(listing_address, '')",
+    second="listingsourcealiasid",
+) + """
+SELECT customer AS customer_mls_set_id, listing_type, listing_postal_code, listing_count FROM per_customer
+"""
+
+TOTAL_LISTING_COUNTS_SQL = _LIVE_LISTINGS.format(
+    start_test="effective_from_datetime <= TIMESTAMP '2026-03-01 00:00:00'",
+    address="listing_address",
+    second="listingagentofficedatasourceid",
+) + """
+SELECT substr(customer, 1, 1) AS customer_class, listing_type, listing_postal_code,
+       CAST(sum(listing_count) AS BIGINT) AS listing_count
+FROM per_customer GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_MAP_SNAPSHOT_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY orig_system_reference, orig_system, owner_table_id
+        ORDER BY last_update_date_mst DESC, etl_create_date DESC, orig_system_ref_id DESC) AS rn
+    FROM party_refs WHERE last_update_date_mst < TIMESTAMP '2026-03-02 00:00:00'
+),
+active AS (SELECT * FROM ranked WHERE rn = 1 AND status = 'A'),
+party AS (
+    SELECT owner_table_id AS party_id,
+        max(CASE WHEN orig_system = 'CRM' THEN orig_system_reference END) AS crm_account_id,
+        max(CASE WHEN orig_system IN ('LEGACY', 'LEGACY_OFFICE') THEN orig_system_reference END) AS legacy_customer_id,
+        max(CASE WHEN orig_system = 'BILLING' THEN orig_system_reference END) AS billing_id,
+        max(CASE WHEN orig_system = 'PROFILE' THEN orig_system_reference END) AS profile_id,
+        count(*) FILTER (WHERE orig_system = 'MLS') AS mls_rows,
+        greatest(max(last_update_date_mst), TIMESTAMP '1900-01-01') AS last_update_date_mst
+    FROM active GROUP BY 1
+),
+mls AS (
+    SELECT owner_table_id AS party_id, orig_system_reference AS mls_set_id, trim(attribute15) AS flag
+    FROM active WHERE orig_system = 'MLS'
+)
+SELECT DATE '2026-03-01' AS snapshot_date, p.party_id, m.mls_set_id,
+    CASE WHEN m.mls_set_id IS NULL THEN NULL
+         WHEN m.flag IS NOT NULL AND m.flag <> '' THEN m.flag
+         WHEN p.mls_rows = 1 THEN '1' ELSE '0' END AS is_primary,
+    p.crm_account_id, p.legacy_customer_id, p.billing_id, p.profile_id, p.last_update_date_mst
+FROM party p LEFT JOIN mls m USING (party_id)
+"""
+
+CUSTOMER_MLS_SETS_CURRENT_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY orig_system_reference
+            ORDER BY last_update_date_mst DESC NULLS LAST, etl_create_date DESC NULLS LAST,
+                     orig_system_ref_id DESC NULLS LAST, status DESC NULLS LAST, attribute20 DESC NULLS LAST) AS rn
+        FROM party_refs WHERE orig_system = 'MLS'
+    ) WHERE rn = 1
+)
+SELECT a.orig_system_reference AS mls_set_id, a.owner_table_id AS party_id,
+       CASE WHEN starts_with(a.orig_system_reference, 'A-') THEN 'agent'
+            WHEN starts_with(a.orig_system_reference, 'O-') THEN 'office' END AS mlsset_type,
+       a.status, a.attribute20 AS office_mls_set_id, o.owner_table_id AS office_party_id, a.last_update_date_mst
+FROM cur a LEFT JOIN cur o ON a.attribute20 = o.orig_system_reference
+"""
+
+VISITOR_AGGREGATE_SQL = (
+    _CLASSIFIED
+    + """,
+flagged AS (
+    SELECT *,
+        coalesce(pe IN ('0', '100'), false) AS gate,
+        list_transform(string_split(lower(trim(post_event_list)), ','), lambda x: trim(x)) AS codes
+    FROM classified
+)
+SELECT visit_date, visitor_id, visit_id, marketing_channel,
+    CAST(count(*) AS BIGINT) AS hit_count,
+    CAST(count(*) FILTER (WHERE pe = '0') AS BIGINT) AS page_view_count,
+    CAST(count(*) FILTER (WHERE pe = '100') AS BIGINT) AS click_count,
+    CAST(count(*) FILTER (WHERE pe = '0' AND page_type_group = 'ldp') AS BIGINT) AS ldp_view_count,
+    CAST(count(*) FILTER (WHERE pe = '0' AND page_type_group = 'srp') AS BIGINT) AS srp_view_count,
+    CAST(count(*) FILTER (WHERE gate AND len(list_intersect(codes, ['221', '224', '225', '226', '227', '228', '230', '20110'])) > 0) AS BIGINT) AS lead_hit_count,
+    CAST(count(*) FILTER (WHERE gate AND list_contains(codes, '240')) AS BIGINT) AS sign_in_count,
+    CAST(count(DISTINCT CASE WHEN gate AND list_contains(codes, '186') THEN lower(trim(post_evar87)) END) AS BIGINT) AS distinct_listing_count
+FROM flagged
+GROUP BY 1, 2, 3, 4
+"""
+)
+
+APP_HIT_FACT_LOAD_SQL = (
+    "WITH"
+    + _LOOKUPS
+    + """,
+b AS (
+    SELECT DISTINCT ON (etl_ztg_id) *,
+        lower(trim(params__querystring__page)) AS pg,
+        lower(trim(params__querystring__chnl)) AS ch
+    FROM app_beacons
+),
+types AS (SELECT col_00 AS et_id, col_01, col_02 FROM lookup_newest WHERE lookup_name = 'event_type')
+SELECT etl_ztg_id,
+    CAST(to_timestamp(floor(TRY_CAST(params__querystring__tm AS DECIMAL(38, 3)) / 1000)) AT TIME ZONE 'UTC' AS TIMESTAMP)
+        - INTERVAL 7 HOUR AS mst_datetime,
+    lower(trim(params__querystring__visitor)) AS visitor_id,
+    lower(trim(params__querystring__session)) AS visit_id,
+    CASE WHEN pg IN ('ldp', 'ldp-nhplan') THEN 'ldp' WHEN pg = 'srp' THEN 'srp'
+         WHEN pg = 'nfs' AND ch = 'rcsd' THEN 'ldp' ELSE 'others' END AS page_type_group,
+    CASE WHEN ch IN ('fah', 'nhms', 'fcls') AND pg IS NOT NULL AND pg <> 'nfs' THEN 'for sale'
+         WHEN ch = 'rnt' THEN 'for rent' WHEN ch = 'rcsd' THEN 'not for sale' ELSE 'others' END AS property_status,
+    CASE WHEN ch = 'rcsd' THEN 'recently sold' WHEN ch = 'fcls' THEN 'foreclosure' WHEN ch = 'nhms' THEN 'new plan'
+         ELSE 'not available' END AS property_status_sub,
+    CASE WHEN length(trim(params__querystring__lid)) = 9 THEN params__querystring__lid END AS listing_id,
+    CASE WHEN length(trim(params__querystring__lid)) = 10 THEN params__querystring__lid END AS mpr_id,
+    coalesce(nullif(regexp_extract(params__querystring__adtsid, 'a.([0-9]+)', 1), ''),
+             CASE WHEN regexp_full_match(trim(params__querystring__adtsid), '[0-9]+') THEN trim(params__querystring__adtsid) END
+    ) AS agent_advertiser_id,
+    params__querystring__ptnid AS event_type_id,
+    t.col_01 AS event_type_group,
+    t.col_02 AS event_type_description
+FROM b LEFT JOIN types t ON b.params__querystring__ptnid = t.et_id
+"""
+)
+
+TAGGED_CLICKS_SQL = (
+    "WITH"
+    + _LOOKUPS
+    + """,
+c AS (
+    SELECT DISTINCT ON (etl_ztg_id) *, lower(params__querystring__ptnid) AS g,
+        lower(params__querystring__pgvar) AS v, lower(params__querystring__chnl) AS h
+    FROM tag_clicks
+),
+p AS (SELECT TRY_CAST(col_00 AS INTEGER) AS pattern_id, col_01 AS pattern FROM lookup_newest WHERE lookup_name = 'click_pattern'),
+m AS (SELECT c.etl_ztg_id, p.pattern_id FROM c JOIN p ON regexp_matches(c.g, p.pattern))
+SELECT c.etl_ztg_id,
+    coalesce(
+        CASE WHEN regexp_matches(g, 'print_dtl_sell_sp') THEN 589
+             WHEN regexp_matches(g, 'result:photo|result:link') AND contains(v, 'srp-map') THEN 237
+             WHEN contains(g, 'map-view') OR contains(g, 'list-view') THEN 363
+             WHEN contains(g, 'srp_click') AND contains(h, 'new_community') THEN 508
+             WHEN contains(g, 'page_view') AND contains(v, 'rate_table') THEN 615 END,
+        m.pattern_id) AS ptnid,
+    params__querystring__ptnid AS raw_ptnid,
+    params__querystring__visitor AS visitor_id,
+    params__querystring__session AS visit_id,
+    strptime(year || '-' || month || '-' || day || ' ' || hour, '%Y-%m-%d %H') AS mst_datetime
+FROM c LEFT JOIN m USING (etl_ztg_id)
+"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "customer_listing_counts": CUSTOMER_LISTING_COUNTS_SQL,
+        "total_listing_counts": TOTAL_LISTING_COUNTS_SQL,
+        "customer_map_snapshot": CUSTOMER_MAP_SNAPSHOT_SQL,
+        "customer_mls_sets_current": CUSTOMER_MLS_SETS_CURRENT_SQL,
+        "visitor_aggregate": VISITOR_AGGREGATE_SQL,
+        "app_hit_fact_load": APP_HIT_FACT_LOAD_SQL,
+        "tagged_clicks": TAGGED_CLICKS_SQL,
+    }
+)
