@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from ridgeline.functions.columns import contract_select
 from ridgeline.functions import rules
 from ridgeline.operators.versions import asc, desc, latest_per_key
-from ridgeline.plans import customers, leads, listings, web
-from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
+from ridgeline.plans import app, customers, leads, listings, web
+from ridgeline.plans.lookups import (
+    DAILY_LOAD_DEPENDENCIES,
+    assert_dependencies,
+    dependency_counts,
+    lookup_row_bound,
+    lookup_rows,
+)
 from ridgeline.sources import readers, writers
 from ridgeline.sources.tables import fresh_dir, read_table
 
@@ -199,20 +205,23 @@ def load_days(
     return days
 
 
-def load_pending_web_days(
+def load_pending_days(
     spark: SparkSession,
-    root: str,
+    raw: DataFrame,
+    transform,
     target: str,
     first: str | None = None,
     last: str | None = None,
     cap: int | None = None,
 ) -> list[str]:
-    """Load complete source days of web hits missing from the target, newest first.
+    """Load complete source days of a feed that the target lacks, newest first; returns the days loaded.
 
-    ``first``/``last`` bound an inclusive day range (one date = a range from
-    it to itself); ``cap`` limits the number of days of one run.
+    ``transform`` builds the target rows (with ``event_date`` = source day)
+    from raw rows. ``first``/``last`` bound an inclusive day range (one date
+    = a range from it to itself); ``cap`` limits the days of one run. The
+    target's partitions are the cursor: a stopped run resumes with the days
+    still missing, and a rerun with no new source days writes nothing.
     """
-    raw = read_table(spark, root, "web_hits")
     days = source_days(raw).filter(F.col("hour_count") == HOURS_PER_DAY)
     if first is not None:
         days = days.filter(F.col("source_day") >= first)
@@ -225,8 +234,40 @@ def load_pending_web_days(
     if cap is not None:
         ordered = ordered.limit(cap)
     chosen = [r["source_day"] for r in ordered.collect()]
+    return load_days(spark, raw, transform, target, chosen)
+
+
+def require_daily_dependencies(spark: SparkSession, root: str) -> None:
+    """Refuse a daily load when a lookup it depends on is empty."""
+    assert_dependencies(dependency_counts(lookup_rows(spark, root), DAILY_LOAD_DEPENDENCIES))
+
+
+def load_pending_web_days(
+    spark: SparkSession,
+    root: str,
+    target: str,
+    first: str | None = None,
+    last: str | None = None,
+    cap: int | None = None,
+) -> list[str]:
+    """Load complete source days of web hits into the web hit fact (see ``load_pending_days``)."""
+    require_daily_dependencies(spark, root)
     devices = web.devices(spark, root)
-    return load_days(spark, raw, lambda df: web_hit_fact(df, devices), target, chosen)
+    raw = read_table(spark, root, "web_hits")
+    return load_pending_days(spark, raw, lambda df: web_hit_fact(df, devices), target, first, last, cap)
+
+
+def load_pending_app_days(spark: SparkSession, root: str, target: str) -> list[str]:
+    """Load complete source days of app beacons into the app beacon fact, one ``event_date`` partition per day."""
+    require_daily_dependencies(spark, root)
+    types = app.event_types(spark, root)
+
+    def build(raw: DataFrame) -> DataFrame:
+        fact = app.app_fact(raw.dropDuplicates(["etl_ztg_id"]), types)
+        days = raw.dropDuplicates(["etl_ztg_id"]).select("etl_ztg_id", source_day().alias("event_date"))
+        return fact.join(days, "etl_ztg_id")
+
+    return load_pending_days(spark, read_table(spark, root, "app_beacons"), build, target)
 
 
 DAILY_LOAD_COLUMNS = "event_date string, hit_count bigint, first_event timestamp, last_event timestamp"
@@ -292,23 +333,41 @@ def snapshot_cursor(spark: SparkSession, target: str, seed: dt.date) -> dt.date:
     return seed if newest is None else newest + dt.timedelta(days=1)
 
 
-def advance_snapshot_once(spark: SparkSession, refs: DataFrame, target: str, seed: dt.date, clock_utc: dt.datetime) -> dt.date | None:
-    """One run: write the snapshot for min(cursor, yesterday at UTC-7); None when it exists already."""
+def advance_snapshot_once(spark: SparkSession, build, target: str, seed: dt.date, clock_utc: dt.datetime) -> dt.date | None:
+    """One run: write the snapshot for min(cursor, yesterday at UTC-7); None when it exists already.
+
+    ``build(snapshot_date)`` returns the snapshot rows. The cursor is the
+    target's newest snapshot date plus one, so it moves only once the
+    snapshot partition has been written.
+    """
     yesterday = (clock_utc - WALL_CLOCK_OFFSET).date() - dt.timedelta(days=1)
     snap = min(snapshot_cursor(spark, target, seed), yesterday)
     if writers.path_exists(spark, target):
         have = spark.read.parquet(target).filter(F.col("snapshot_date") == F.lit(snap)).limit(1).count()
         if have:
             return None
-    writers.write_snapshot(customers.customer_map(refs, snap).drop("snapshot_date"), target, "snapshot_date", snap)
+    writers.write_snapshot(build(snap).drop("snapshot_date"), target, "snapshot_date", snap)
     return snap
 
 
+def advance_hierarchy_snapshots(spark: SparkSession, root: str, target: str, seed: dt.date, clock_utc: dt.datetime) -> list[dt.date]:
+    """Write customer hierarchy snapshots from the cursor up to yesterday; returns the dates written."""
+    refs = read_table(spark, root, "party_refs")
+    links = read_table(spark, root, "party_links")
+    parties = read_table(spark, root, "party_changes")
+    written = []
+    while (d := advance_snapshot_once(
+        spark, lambda day: customers.customer_hierarchy(refs, links, parties, day), target, seed, clock_utc
+    )) is not None:
+        written.append(d)
+    return written
+
+
 def advance_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Advance the customer-map snapshot from the seed up to yesterday; one row per snapshot written."""
     target = fresh_dir(spark, "customer-map")
     refs = read_table(spark, root, "party_refs")
-    while advance_snapshot_once(spark, refs, target, SNAPSHOT_SEED, SNAPSHOT_CLOCK) is not None:
+    while advance_snapshot_once(spark, lambda day: customers.customer_map(refs, day), target, SNAPSHOT_SEED, SNAPSHOT_CLOCK) is not None:
         pass
     snaps = spark.read.parquet(target)
     out = snaps.groupBy("snapshot_date").agg(
@@ -361,10 +420,24 @@ def load_lead_batch(spark: SparkSession, raw: DataFrame, target: str, batch: lis
 
 
 def run_ledger_batches(spark: SparkSession, root: str, target: str, ledger: str, full_refresh: bool = False) -> int:
-    """Process unrecorded lead partitions, oldest first, ``LEDGER_BATCH`` per run, recording each run."""
+    """Process unrecorded lead partitions, oldest first, ``LEDGER_BATCH`` per run, recording each run.
+
+    With ``full_refresh`` the ledger is ignored: every source partition is
+    deduplicated at once into a staged table that replaces the target, and
+    all partitions are recorded as one run.
+    """
     raw = read_table(spark, root, "lead_events")
     parts = raw.select("year", "month", "day").distinct()
-    done = None if full_refresh else _ledger_entries(spark, ledger)
+    if full_refresh:
+        everything = [tuple(r) for r in parts.orderBy("year", "month", "day").collect()]
+        winners = leads.latest_raw_leads(raw.drop("year", "month", "day"))
+        writers.publish_staged(winners, target, ["mstleadsubmitdate"])
+        last = _ledger_entries(spark, ledger)
+        start = 0 if last is None else (last.agg(F.max("batch_number")).first()[0] or 0)
+        touched = [r[0] for r in winners.select("mstleadsubmitdate").distinct().collect()]
+        record_batch(spark, ledger, start + 1, everything, touched)
+        return 1
+    done = _ledger_entries(spark, ledger)
     if done is not None:
         parts = parts.join(done.select("year", "month", "day"), ["year", "month", "day"], "left_anti")
     todo = [tuple(r) for r in parts.orderBy("year", "month", "day").collect()]

@@ -20,6 +20,7 @@ from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import asc, desc, latest_per_key
 from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
 from ridgeline.plans.places import flatten_geography
+from ridgeline.sources.writers import publish_staged
 from ridgeline.sources.tables import read_table
 
 HORIZON = dt.datetime(9999, 1, 1)
@@ -373,6 +374,21 @@ def listing_history_export(spark: SparkSession, root: str) -> DataFrame:
     return export_lines(listing_history(read_table(spark, root, "listing_changes")))
 
 
+def publish_listing_tables(spark: SparkSession, root: str, target: str) -> None:
+    """Publish the listing table: the whole history under ``bucket=historical`` and the
+    current rows under ``bucket=latest/year=9999``, each replaced through a staged folder."""
+    history = listings_history_build(spark, root)
+    publish_staged(history.drop("bucket"), f"{target}/bucket=historical", ["year"])
+    latest = listings_latest_build(spark, root)
+    publish_staged(latest.drop("bucket", "year"), f"{target}/bucket=latest/year=9999")
+
+
+def publish_property_tables(spark: SparkSession, root: str, target: str) -> None:
+    """Publish the property table with the same historical/latest layout as the listing table."""
+    publish_staged(properties_history_build(spark, root).drop("bucket"), f"{target}/bucket=historical", ["year"])
+    publish_staged(properties_latest_build(spark, root).drop("bucket", "year"), f"{target}/bucket=latest/year=9999")
+
+
 def write_export(lines: DataFrame, target: str) -> None:
     """Write the lines as text files partitioned by export year and month."""
     (
