@@ -39,6 +39,11 @@ def source_day() -> Column:
     return F.concat("year", "month", "day")
 
 
+def on_days(days: list[str]) -> Column:
+    """Rows of the given source days, as equalities on the bare partition columns (prunable)."""
+    return readers.selection_predicate([{"year": d[:4], "month": d[4:6], "day": d[6:8]} for d in days])
+
+
 def source_days(raw: DataFrame) -> DataFrame:
     """Per source day: distinct arrival hours and rows as delivered."""
     return raw.groupBy(source_day().alias("source_day")).agg(
@@ -200,7 +205,7 @@ def load_days(
     """Build the given source days in one scan and overwrite only their partitions."""
     if not days:
         return []
-    picked = raw.filter(source_day().isin(*days))
+    picked = raw.filter(on_days(days))
     writers.overwrite_partitions(transform(picked), target, [partition_col])
     return days
 

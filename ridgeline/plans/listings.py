@@ -393,7 +393,7 @@ def write_export(lines: DataFrame, target: str) -> None:
     """Write the lines as text files partitioned by export year and month."""
     (
         lines.select("line", "export_year", "export_month")
-        .repartition("export_year", "export_month")
+        .hint("rebalance", "export_year", "export_month")
         .write.mode("overwrite")
         .partitionBy("export_year", "export_month")
         .text(target)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import contract_select
 from ridgeline.plans import web
-from ridgeline.plans.incremental import FEEDS, source_day
+from ridgeline.plans.incremental import FEEDS, on_days, source_day
 from ridgeline.plans.lookups import calendar
 from ridgeline.sources import writers
 from ridgeline.sources.tables import fresh_dir, read_table
@@ -67,9 +67,8 @@ RECONCILE_COLUMNS = (
 
 def reconcile(raw: DataFrame, audit_date: dt.date, window_days: int) -> DataFrame:
     """Per raw source file: well-formed raw rows against processed (valid, once-each) rows."""
-    lo = (audit_date - dt.timedelta(days=window_days)).strftime("%Y%m%d")
-    hi = (audit_date + dt.timedelta(days=window_days)).strftime("%Y%m%d")
-    window = raw.filter(source_day().between(lo, hi))
+    days = [(audit_date + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(-window_days, window_days + 1)]
+    window = raw.filter(on_days(days))
     well = F.col("etl_ztg_id").isNotNull() & F.col("post_cust_hit_datetime_mst").isNotNull()
     raw_counts = window.groupBy("etl_source_filename").agg(
         F.first("hour", ignorenulls=True).alias("file_hour"),

@@ -27,11 +27,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay untouched.
 
-    With ``rebalance`` the rows are first hash-distributed by the partition
-    columns, so each output partition is written by few tasks and the
-    table does not fill with one small file per task and partition.
+    With ``rebalance`` the rows are grouped by the partition columns through
+    a rebalance hint: each output partition is written by few tasks (no
+    small file per task and partition), and adaptive execution splits an
+    oversized partition, such as a whole day of a large feed, over several
+    tasks instead of sending it to one.
     """
-    out = df.repartition(*partition_by) if rebalance else df
+    out = df.hint("rebalance", *partition_by) if rebalance else df
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
