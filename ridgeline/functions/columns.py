@@ -66,6 +66,11 @@ def is_all_digits(x: str | Column) -> Column:
     return _c(x).rlike("^[0-9]+$")
 
 
+def stamp_load(df: DataFrame, run_ts, job: str) -> DataFrame:
+    """Add the load time and the job name; the caller passes the clock."""
+    return df.withColumn("etl_load_time", F.lit(run_ts).cast("timestamp")).withColumn("etl_job_name", F.lit(job))
+
+
 def contract_select(df: DataFrame, spec: str) -> DataFrame:
     """Project ``df`` onto ``"name type, name type, ..."`` in that order.
 

@@ -2,8 +2,8 @@
 
 All readers return DataFrames and leave the work to executors: header
 files and per-day headers are a handful of lines and are joined by a
-size-checked broadcast; archives are opened inside tasks (one task per
-archive, since a gzipped tar cannot be split).
+size-checked broadcast; archives are opened inside tasks (each archive
+whole, since a gzipped tar cannot be split).
 """
 
 from __future__ import annotations
@@ -106,6 +106,18 @@ def read_with_daily_headers(
     return paired.select("source_file", F.map_from_arrays("__names", "__values").alias("fields"))
 
 
+def read_lookup_files(spark: SparkSession, path: str, n_fields: int = 5) -> DataFrame:
+    """Headerless tab-separated lookup files as positional text columns plus each row's file path.
+
+    Rows shorter than ``n_fields`` get NULL in the missing positions, the
+    same shape as the ``lookup_rows`` table.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), literal_split(F.col("value"), "\t").alias("__f")
+    )
+    return lines.select("file_path", *[F.get(F.col("__f"), i).alias(f"col_{i:02d}") for i in range(n_fields)])
+
+
 # ---------------------------------------------------------------- archives
 
 ARCHIVE_FIELDS = 5
@@ -151,8 +163,9 @@ def read_archive_members(spark: SparkSession, glob: str, member: str, n_fields:
     Fields are positional (``col_00``...), split on tab, NULL where a line is
     short. Archives without the member give no rows. An unreadable archive
     gives one row with ``error`` set instead of failing the job; see
-    ``archive_errors``. Each archive is one task, so the job scales with the
-    number of archives.
+    ``archive_errors``. An archive is never split (a gzip stream cannot be),
+    so the job spreads whole archives over tasks and scales with their
+    number.
     """
     files = spark.read.format("binaryFile").load(glob).select("path", "content")
     return files.mapInPandas(_extract_member(member, n_fields), archive_schema(n_fields))
@@ -162,6 +175,11 @@ def archive_rows(extracted: DataFrame) -> DataFrame:
     return extracted.filter(F.col("error").isNull()).drop("error")
 
 
+def archive_distinct_rows(extracted: DataFrame) -> DataFrame:
+    """The member's rows without archive path and member name, each distinct row once."""
+    return archive_rows(extracted).drop("archive_path", "member_name").distinct()
+
+
 def archive_errors(extracted: DataFrame) -> DataFrame:
     """Archives that could not be read, with the reason."""
     return extracted.filter(F.col("error").isNotNull()).select("archive_path", "error")

@@ -123,3 +123,40 @@ def test_refile_by_event_time_and_path(spark):
     assert got == {"h1": ("2026", "03", "09", "23"), "h2": ("2026", "03", "11", "05")}
     by_path = {r["id"]: (r["year"], r["month"], r["day"], r["hour"]) for r in writers.refile_by_source_path(df, "path").collect()}
     assert by_path == {"h1": ("2026", "03", "10", "00"), "h2": (None, None, "11", None), "h3": (None, None, None, None)}
+
+
+def test_lookup_files_and_distinct_archive_rows(spark, scratch_dir):
+    write_text(os.path.join(scratch_dir, "lookups", "browser", "browser_20260101-020000.tsv"), ["1\tOne", "2\tTwo\tx"])
+    df = readers.read_lookup_files(spark, os.path.join(scratch_dir, "lookups", "*", "*.tsv"), 3)
+    rows = sorted((r["file_path"].endswith("browser_20260101-020000.tsv"), r["col_00"], r["col_01"], r["col_02"]) for r in df.collect())
+    assert rows == [(True, "1", "One", None), (True, "2", "Two", "x")]
+
+    def tarball(name, text):
+        with tarfile.open(os.path.join(scratch_dir, name), "w:gz") as tar:
+            data = text.encode()
+            info = tarfile.TarInfo("browser.tsv")
+            info.size = len(data)
+            tar.addfile(info, io.BytesIO(data))
+
+    tarball("x1.tar.gz", "1\tOne\n2\tTwo\n")
+    tarball("x2.tar.gz", "1\tOne\n")
+    out = readers.read_archive_members(spark, os.path.join(scratch_dir, "x*.tar.gz"), "browser.tsv", n_fields=2)
+    assert sorted(map(tuple, readers.archive_distinct_rows(out).collect())) == [("1", "One"), ("2", "Two")]
+
+
+def test_external_table_registers_partitions(spark, scratch_dir):
+    df = spark.createDataFrame([("20260301", 1), ("20260302", 2)], "event_date string, v int")
+    name = f"t_{os.path.basename(scratch_dir).replace('-', '_')}"
+    writers.publish_external_table(df, name, os.path.join(scratch_dir, "ext"), ["event_date"])
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    assert parts == ["event_date=20260301", "event_date=20260302"]
+    assert spark.table(name).count() == 2
+
+
+def test_stamp_load(spark):
+    import datetime as dt
+
+    from ridgeline.functions.columns import stamp_load
+
+    out = stamp_load(spark.createDataFrame([(1,)], "v int"), dt.datetime(2026, 3, 1, 2, 3), "daily_load").first()
+    assert out["etl_job_name"] == "daily_load" and out["etl_load_time"] == dt.datetime(2026, 3, 1, 2, 3)
