@@ -66,6 +66,29 @@ def is_all_digits(x: str | Column) -> Column:
     return _c(x).rlike("^[0-9]+$")
 
 
+def conform_columns(df: DataFrame, spec: dict[str, tuple[str, str]], keep_raw: list[str] | None = None) -> DataFrame:
+    """One projection that renames and normalises columns.
+
+    ``spec`` maps an output name to (source column, rule), where the rule is
+    ``"keep"``, ``"lower"``, ``"trim"``, ``"lower_trim"`` or ``"flag"``
+    (``'1'`` gives ``'y'``, anything else, NULL included, ``'n'``). Columns
+    in ``keep_raw`` also keep their source value as ``<name>_raw``.
+    """
+    rules = {
+        "keep": lambda c: c,
+        "lower": F.lower,
+        "trim": F.trim,
+        "lower_trim": lambda c: F.lower(F.trim(c)),
+        "flag": lambda c: yn(c == "1"),
+    }
+    cols = []
+    for name, (src, rule) in spec.items():
+        cols.append(rules[rule](F.col(src)).alias(name))
+        if keep_raw and name in keep_raw:
+            cols.append(F.col(src).alias(f"{name}_raw"))
+    return df.select(*cols)
+
+
 def stamp_load(df: DataFrame, run_ts, job: str) -> DataFrame:
     """Add the load time and the job name; the caller passes the clock."""
     return df.withColumn("etl_load_time", F.lit(run_ts).cast("timestamp")).withColumn("etl_job_name", F.lit(job))

@@ -92,15 +92,20 @@ def click_patterns(spark: SparkSession, root: str) -> DataFrame:
     return small_lookup(spark, root, picked)
 
 
-def pattern_matches(tags: DataFrame, patterns: DataFrame) -> DataFrame:
+def pattern_matches(tags: DataFrame, patterns: DataFrame, mode: str = "all") -> DataFrame:
     """Distinct tags times patterns, kept where the regex matches the tag anywhere.
 
     ``patterns`` is the small, broadcast side (see ``click_patterns``); the
-    distinct tags stream through a broadcast nested-loop join.
+    distinct tags stream through a broadcast nested-loop join. ``mode``
+    ``"all"`` keeps every matching pattern (a tag matching two patterns
+    gives two rows); ``"first"`` keeps only the lowest matching pattern id.
     """
-    return tags.join(patterns, F.expr("regexp_like(__tag, pattern)"), "inner").select(
-        "__tag", "pattern_id"
-    )
+    found = tags.join(patterns, F.expr("regexp_like(__tag, pattern)"), "inner").select("__tag", "pattern_id")
+    if mode == "first":
+        return found.groupBy("__tag").agg(F.min("pattern_id").alias("pattern_id"))
+    if mode != "all":
+        raise ValueError(f"unknown match mode: {mode}")
+    return found
 
 
 def override_type(g: Column, v: Column, h: Column) -> Column:
@@ -120,10 +125,11 @@ def override_type(g: Column, v: Column, h: Column) -> Column:
     return out
 
 
-def regex_typed_clicks(clicks: DataFrame, patterns: DataFrame) -> DataFrame:
+def regex_typed_clicks(clicks: DataFrame, patterns: DataFrame, mode: str = "all") -> DataFrame:
+    """Clicks with their pattern id (one row per matching pattern, or per click with ``mode="first"``)."""
     staged = clicks.withColumn("__tag", F.lower(F.col(Q + "ptnid")))
     tags = staged.select("__tag").filter(F.col("__tag").isNotNull()).distinct()
-    matches = pattern_matches(tags, patterns)
+    matches = pattern_matches(tags, patterns, mode)
     joined = staged.join(bounded_broadcast(matches), "__tag", "left")
     g = F.col("__tag")
     v = F.lower(F.col(Q + "pgvar"))

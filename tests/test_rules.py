@@ -145,3 +145,18 @@ def test_lead_identity_tiers_and_tiers(spark):
     assert t2["recipient_salesforce_account_id"] is None
     assert t3["product_tier"] == "office showcase"
     assert t4["product_tier"] == "co-broke" and t4["mst_submit_datetime"] is None
+
+
+def test_pattern_modes_and_conforming(spark):
+    from ridgeline.functions.columns import conform_columns
+    from ridgeline.plans import clicks
+
+    tags = spark.createDataFrame([("ldp:contact:email",), ("nav:buy",), ("none",)], "__tag string")
+    pats = spark.createDataFrame([(410, "contact:email"), (412, "contact:"), (440, "nav:buy")], "pattern_id int, pattern string")
+    every = sorted(map(tuple, clicks.pattern_matches(tags, pats).collect()))
+    first = sorted(map(tuple, clicks.pattern_matches(tags, pats, "first").collect()))
+    assert every == [("ldp:contact:email", 410), ("ldp:contact:email", 412), ("nav:buy", 440)]
+    assert first == [("ldp:contact:email", 410), ("nav:buy", 440)]
+    df = spark.createDataFrame([(" For Sale ", "1"), (None, None)], "s string, d string")
+    out = conform_columns(df, {"status": ("s", "lower_trim"), "shown": ("d", "flag")}, keep_raw=["status"]).collect()
+    assert [tuple(r) for r in out] == [("for sale", " For Sale ", "y"), (None, None, "n")]
