@@ -119,10 +119,6 @@ def listing_latest(
     return cur.withColumn("bucket", F.lit("latest")).withColumn("year", F.lit("9999"))
 
 
-def listing_history_keys(history: DataFrame) -> DataFrame:
-    return history.select(numeric_key("listing_dim_key").alias("__key"))
-
-
 def listings_latest_from(log: DataFrame, prop_log: DataFrame, rows: DataFrame, row_bound: int | None = None) -> DataFrame:
     history = listing_history(log)
     props = property_latest(prop_log)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
 from ridgeline.functions.columns import contract_select, digits_after, is_all_digits, norm, strict_concat, yn
-from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.plans.lookups import calendar, lookup, small_lookup
 from ridgeline.sources.tables import read_table
 
