@@ -145,20 +145,33 @@ def daily_kpi_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate aggregates
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_SKETCH_RSD = 0.005
 # Accuracy of the quantile sketch: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 TOP_VIEWED_LIMIT = 100
 
 
+def daily_unique_visitors(hits: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct visitors per day and experience type.
+
+    Without ``rsd`` the count is exact in two aggregation steps: distinct
+    (day, type, visitor) triples first (combined map-side, so a busy visitor
+    is reduced in every task), then a count per (day, type); the shuffle
+    grows with daily uniques, not with hits. With ``rsd`` a HyperLogLog++
+    sketch of that relative standard deviation is used instead (bounded
+    state per group, mergeable across days).
+    """
+    if rsd is not None:
+        return hits.groupBy("visit_date", "experience_type").agg(
+            F.approx_count_distinct("visitor_id", rsd=rsd).alias("unique_visitors")
+        )
+    triples = hits.groupBy("visit_date", "experience_type", "visitor_id").agg(F.lit(1).alias("__one"))
+    return triples.groupBy("visit_date", "experience_type").agg(F.count("visitor_id").alias("unique_visitors"))
+
+
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct web visitors per day and experience type (mergeable sketch)."""
+    """Distinct web visitors per day and experience type (exact, which meets any error bound)."""
     hits = web.with_platform(web.with_keys(web.load_valid_hits(spark, root)), web.devices(spark, root))
-    out = hits.groupBy("visit_date", "experience_type").agg(
-        F.approx_count_distinct("visitor_id", rsd=DISTINCT_SKETCH_RSD).alias("unique_visitors")
-    )
-    return contract_select(out, "visit_date date, experience_type string, unique_visitors bigint")
+    return contract_select(daily_unique_visitors(hits), "visit_date date, experience_type string, unique_visitors bigint")
 
 
 def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:

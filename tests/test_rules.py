@@ -160,3 +160,14 @@ def test_pattern_modes_and_conforming(spark):
     df = spark.createDataFrame([(" For Sale ", "1"), (None, None)], "s string, d string")
     out = conform_columns(df, {"status": ("s", "lower_trim"), "shown": ("d", "flag")}, keep_raw=["status"]).collect()
     assert [tuple(r) for r in out] == [("for sale", " For Sale ", "y"), (None, None, "n")]
+
+
+def test_unique_visitors_exact_and_sketch_agree(spark):
+    from ridgeline.plans import analytics
+
+    rows = [("2026-03-01", "web", f"v{i % 40}") for i in range(400)] + [("2026-03-01", "web", None), ("2026-03-02", "app", None)]
+    hits = spark.createDataFrame(rows, "visit_date string, experience_type string, visitor_id string")
+    exact = {(r[0], r[1]): r[2] for r in analytics.daily_unique_visitors(hits).collect()}
+    sketch = {(r[0], r[1]): r[2] for r in analytics.daily_unique_visitors(hits, rsd=0.01).collect()}
+    assert exact == {("2026-03-01", "web"): 40, ("2026-03-02", "app"): 0}
+    assert abs(sketch[("2026-03-01", "web")] - 40) <= 1.2 and sketch[("2026-03-02", "app")] == 0
