@@ -51,12 +51,11 @@ def asc(x: str | Callable[[], Column]) -> Order:
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def _kinds(df: DataFrame, orders: list[Order]) -> list[T.DataType]:
-    """Data types of all order expressions, from one analysis of the plan."""
-    if not orders:
-        return []
-    schema = df.select(*[o.expr.alias(f"_k{i}") for i, o in enumerate(orders)]).schema
-    return [schema[f"_k{i}"].dataType for i in range(len(orders))]
+def _columns_and_kinds(df: DataFrame, orders: list[Order]) -> tuple[list[str], list[T.DataType]]:
+    """The frame's columns and the data types of all order expressions, from one analysis of the plan."""
+    schema = df.select("*", *[o.expr.alias(f"__kind{i}") for i, o in enumerate(orders)]).schema
+    n = len(schema.fields) - len(orders)
+    return [f.name for f in schema.fields[:n]], [f.dataType for f in schema.fields[n:]]
 
 
 def _oriented(order: Order, dt: T.DataType, want_max: bool) -> Column | None:
@@ -94,9 +93,12 @@ def latest_per_key(
     """One row per key: the row that ranks first by ``orders``.
 
     ``keys`` may be column names or expressions (for example a numeric key
-    cast from text). NULL key values form their own group. The output has the columns of ``df``.
-    Rows still tied on every order component are resolved by the full row,
-    so the result is deterministic.
+    cast from text). NULL key values form their own group. The output has
+    the columns of ``df``, all of which travel through the aggregation as
+    one struct that the optimizer cannot prune, so callers select the
+    columns they need first (long text in particular). Rows still tied on
+    every order component are resolved by the full row, so the result is
+    deterministic.
     """
     key_cols = []
     for i, k in enumerate(keys):
@@ -104,8 +106,7 @@ def latest_per_key(
             key_cols.append(F.col(k).alias(f"__k{i}"))
         else:
             key_cols.append(k.alias(f"__k{i}"))
-    columns = df.columns
-    kinds = _kinds(df, orders)
+    columns, kinds = _columns_and_kinds(df, orders)
     for want_max in (True, False):
         parts = []
         ok = True

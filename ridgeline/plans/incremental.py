@@ -409,9 +409,9 @@ def load_lead_batch(spark: SparkSession, raw: DataFrame, target: str, batch: lis
     cond = F.lit(False)
     for y, m, d in batch:
         cond = cond | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    new = raw.filter(cond)
+    new = leads.lead_fields(raw.filter(cond))
     touched = [r[0] for r in new.select("mstleadsubmitdate").distinct().collect()]
-    merged = new.drop("year", "month", "day")
+    merged = new
     if writers.path_exists(spark, target):
         schema = readers.partition_schema_as_text(spark, target, ["mstleadsubmitdate"])
         old = spark.read.schema(schema).parquet(target).filter(F.col("mstleadsubmitdate").isin(*touched))

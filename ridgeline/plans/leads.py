@@ -117,10 +117,38 @@ LEAD_ORDER = [
 ]
 
 
+# Raw lead columns the dedupe and the published lead need (long text such as the message is left out).
+LEAD_FIELDS = [
+    "leadid",
+    "leadidxleads",
+    "sessionid",
+    "listingid",
+    "advertiserid",
+    "contactvalue",
+    "listingagentagentid",
+    "listingofficeofficeid",
+    "etl_rd_arrival_year",
+    "etl_rd_arrival_month",
+    "etl_rd_arrival_day",
+    "etl_rd_arrival_hour",
+    "fulfillmentproductbitmaskid",
+    "hascobroke",
+    "recipientcustomerid",
+    "recipientcustomersalesforceaccountid",
+    "mstleadsubmitdate",
+    "mstleadsubmitdatetime",
+]
+
+
+def lead_fields(raw: DataFrame) -> DataFrame:
+    return raw.select(*LEAD_FIELDS)
+
+
 def latest_raw_leads(batch: DataFrame) -> DataFrame:
-    """The winning raw row of each identity (latest arrival), with the raw columns only."""
-    ided = with_identity(batch)
-    return latest_per_key(ided, IDENTITY_PARTS, LEAD_ORDER).select(*batch.columns)
+    """The winning raw row of each identity (latest arrival), with the lead fields only."""
+    fields = lead_fields(batch)
+    ided = with_identity(fields)
+    return latest_per_key(ided, IDENTITY_PARTS, LEAD_ORDER).select(*LEAD_FIELDS)
 
 
 def publish_leads(cur: DataFrame) -> DataFrame:

@@ -33,10 +33,25 @@ def mls_set(prefix: str, mls_id: str, alias: str) -> Column:
     return F.upper(F.concat(F.lit(prefix + "-"), F.trim(F.col(mls_id)), F.lit("-"), F.trim(F.col(alias))))
 
 
+# Raw listing columns kept next to the conformed ones: the ranking and filter inputs.
+RAW_LISTING_COLUMNS = [
+    "listingid",
+    "listingdimkey",
+    "listingstatus",
+    "listingcity",
+    "isdisplayed",
+    "isrental",
+    "effective_from_datetime",
+    "effective_to_datetime",
+    "modified_created_datetime",
+    "etl_create_date",
+]
+
+
 def conform_listings(log: DataFrame) -> DataFrame:
-    """Conformed listing columns next to the raw ones."""
+    """Conformed listing columns next to the raw ranking and filter columns (long text left out)."""
     return log.select(
-        "*",
+        *RAW_LISTING_COLUMNS,
         F.col("listingdimkey").alias("listing_dim_key"),
         F.col("listingid").alias("listing_id"),
         F.col("propertyid").alias("property_id"),
@@ -153,9 +168,21 @@ DEDUPE_ORDER = [
 ]
 
 
+VERSION_COLUMNS = [
+    "listingdimkey",
+    "listingid",
+    "listingtype",
+    "listingpostalcode",
+    "effective_from_datetime",
+    "effective_to_datetime",
+    "modified_created_datetime",
+    "etl_create_date",
+]
+
+
 def dedupe_versions(log: DataFrame) -> DataFrame:
     """One row per numeric surrogate key; the earliest end wins so a closed copy beats its open copy."""
-    keyed = log.withColumn("__key", numeric_key("listingdimkey"))
+    keyed = log.select(*VERSION_COLUMNS).withColumn("__key", numeric_key("listingdimkey"))
     return latest_per_key(keyed, ["__key"], DEDUPE_ORDER)
 
 
@@ -184,7 +211,11 @@ PROPERTY_COLUMNS = (
 
 def conform_properties(log: DataFrame) -> DataFrame:
     return log.select(
-        "*",
+        "propertyid",
+        "propertydimkey",
+        "effective_from_datetime_mst",
+        "effective_to_datetime_mst",
+        "etl_create_date",
         F.col("propertydimkey").alias("property_dim_key"),
         F.col("propertyid").alias("property_id"),
         F.col("latitude").try_cast("double").alias("__lat"),
