@@ -2,7 +2,7 @@
 
 from ridgeline.functions.columns import (
     blank_to_null,
-    contract_select,
+    typed_select,
     digits_after,
     extract_or_null,
     is_all_digits,
@@ -15,7 +15,7 @@ from ridgeline.functions.columns import (
 
 __all__ = [
     "blank_to_null",
-    "contract_select",
+    "typed_select",
     "digits_after",
     "extract_or_null",
     "is_all_digits",

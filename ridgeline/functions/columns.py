@@ -94,7 +94,7 @@ def stamp_load(df: DataFrame, run_ts, job: str) -> DataFrame:
     return df.withColumn("etl_load_time", F.lit(run_ts).cast("timestamp")).withColumn("etl_job_name", F.lit(job))
 
 
-def contract_select(df: DataFrame, spec: str) -> DataFrame:
+def typed_select(df: DataFrame, spec: str) -> DataFrame:
     """Project ``df`` onto ``"name type, name type, ..."`` in that order.
 
     Each column is cast to its declared type so every job publishes a stable

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select, norm
+from ridgeline.functions.columns import typed_select, norm
 from ridgeline.operators.graph import connected_components
 from ridgeline.plans import app, customers, leads, listings, web
 
@@ -70,7 +70,7 @@ def listing_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
         F.col("listing_id").alias("__cur_id"), F.col("listing_status").alias("current_status")
     )
     out = per.join(current, F.col("listing_id") == F.col("__cur_id"), "left")
-    return contract_select(out, LISTING_ENGAGEMENT_COLUMNS)
+    return typed_select(out, LISTING_ENGAGEMENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- agent performance
@@ -106,7 +106,7 @@ def agent_performance_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("leads", F.lit(0)).alias("leads"),
         F.coalesce("web_views", F.lit(0)).alias("web_views"),
     )
-    return contract_select(out, AGENT_PERFORMANCE_COLUMNS)
+    return typed_select(out, AGENT_PERFORMANCE_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily KPIs
@@ -140,7 +140,7 @@ def daily_kpi_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
     allc = allc.filter(F.col("day").between(F.lit(KPI_FIRST_DAY), F.lit(KPI_LAST_DAY)))
     out = allc.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["web_visits", "web_visitors", "web_page_views", "app_page_views", "leads"]])
-    return contract_select(out, DAILY_KPI_COLUMNS)
+    return typed_select(out, DAILY_KPI_COLUMNS)
 
 
 # ---------------------------------------------------------------- approximate aggregates
@@ -171,7 +171,7 @@ def daily_unique_visitors(hits: DataFrame, rsd: float | None = None) -> DataFram
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Distinct web visitors per day and experience type (exact, which meets any error bound)."""
     hits = web.with_platform(web.with_keys(web.load_valid_hits(spark, root)), web.devices(spark, root))
-    return contract_select(daily_unique_visitors(hits), "visit_date date, experience_type string, unique_visitors bigint")
+    return typed_select(daily_unique_visitors(hits), "visit_date date, experience_type string, unique_visitors bigint")
 
 
 def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +187,7 @@ def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame
         F.col("__q")[1].alias("p90_seconds"),
         F.col("__q")[2].alias("p99_seconds"),
     )
-    return contract_select(
+    return typed_select(
         out, "visit_date date, visit_count bigint, p50_seconds double, p90_seconds double, p99_seconds double"
     )
 
@@ -208,7 +208,7 @@ def approx_top_viewed_listings(spark: SparkSession, root: str) -> DataFrame:
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("view_count").desc(), F.col("listing_id").asc()))
     )
-    return contract_select(ranked, "listing_id string, view_count bigint, rank int")
+    return typed_select(ranked, "listing_id string, view_count bigint, rank int")
 
 
 # ---------------------------------------------------------------- visitor identity
@@ -228,7 +228,7 @@ def visitor_identity_components(spark: SparkSession, root: str) -> DataFrame:
         "component_size",
         F.coalesce("member_count", F.lit(0)).alias("member_count"),
     )
-    return contract_select(out, "visitor_id string, component_id string, component_size bigint, member_count bigint")
+    return typed_select(out, "visitor_id string, component_id string, component_size bigint, member_count bigint")
 
 
 # ---------------------------------------------------------------- crawler scoring
@@ -290,4 +290,4 @@ def crawler_visitor_flagging(spark: SparkSession, root: str) -> DataFrame:
     if heavy_min is not None and heavy_min <= cut:
         cut = float(heavy_min) - 1e-12
     out = scored.withColumn("is_crawler", F.col("score") > F.lit(cut))
-    return contract_select(out, "visitor_id string, hits bigint, active_hours bigint, score double, is_crawler boolean")
+    return typed_select(out, "visitor_id string, hits bigint, active_hours bigint, score double, is_crawler boolean")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
-from ridgeline.functions.columns import contract_select, digits_after, is_all_digits, norm
+from ridgeline.functions.columns import typed_select, digits_after, is_all_digits, norm
 from ridgeline.plans.lookups import calendar, lookup, small_lookup
 from ridgeline.plans.web import visit_summary
 from ridgeline.sources.tables import read_table
@@ -97,7 +97,7 @@ APP_FACT_COLUMNS = (
 
 def app_fact(beacons: DataFrame, types: DataFrame) -> DataFrame:
     out = classify_beacons(beacons).join(types, F.col("event_type_id") == F.col("__et_id"), "left")
-    return contract_select(out, APP_FACT_COLUMNS)
+    return typed_select(out, APP_FACT_COLUMNS)
 
 
 def app_hit_fact_load(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def app_summary_from(beacons: DataFrame) -> DataFrame:
     out = pv.groupBy("visit_date", "visitor_id", "visit_id", "page_type_group", "property_status").agg(
         F.count(F.lit(1)).alias("page_view_count")
     )
-    return contract_select(out, APP_SUMMARY_COLUMNS)
+    return typed_select(out, APP_SUMMARY_COLUMNS)
 
 
 def app_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +152,7 @@ def app_visit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each app visit per day: start, end, beacon count and six page-view counters."""
     b = app_page_views(spark, root)
     out = visit_summary(b, calendar(spark, root), ["visitor_id", "visit_id", "visit_date"], APP_VISIT_COUNTERS, F.col("__pv"))
-    return contract_select(out, APP_VISIT_SUMMARY_COLUMNS)
+    return typed_select(out, APP_VISIT_SUMMARY_COLUMNS)
 
 
 # ---------------------------------------------------------------- impressions
@@ -228,7 +228,7 @@ def unpack_impressions(beacons: DataFrame, carry: list[str] | None = None) -> Da
     )
     if carry:
         return out
-    return contract_select(out, IMPRESSION_COLUMNS)
+    return typed_select(out, IMPRESSION_COLUMNS)
 
 
 def listing_impressions(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.plans.lookups import lookup, small_lookup
 from ridgeline.sources.tables import read_table
@@ -73,7 +73,7 @@ def type_clicks(clicks: DataFrame) -> DataFrame:
         F.col(Q + "lid").alias("listing_id"),
         partition_hour().alias("mst_datetime"),
     )
-    return contract_select(out, TAGGED_EVENTS_COLUMNS)
+    return typed_select(out, TAGGED_EVENTS_COLUMNS)
 
 
 def tagged_events(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def regex_typed_clicks(clicks: DataFrame, patterns: DataFrame, mode: str = "all"
         F.col(Q + "session").alias("visit_id"),
         partition_hour().alias("mst_datetime"),
     )
-    return contract_select(out, TAGGED_CLICKS_COLUMNS)
+    return typed_select(out, TAGGED_CLICKS_COLUMNS)
 
 
 def tagged_clicks(spark: SparkSession, root: str) -> DataFrame:

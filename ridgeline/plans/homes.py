@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select, numeric_key
+from ridgeline.functions.columns import typed_select, numeric_key
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
 
@@ -39,7 +39,7 @@ def builders(log: DataFrame) -> DataFrame:
         parse_text_time("created_text").alias("created_datetime"),
         F.col("__mod").alias("modified_datetime"),
     )
-    return contract_select(
+    return typed_select(
         out, "builder_id string, builder_dim_key string, builder_name string, created_datetime timestamp, modified_datetime timestamp"
     )
 
@@ -68,7 +68,7 @@ def new_home_dimensions(plans: DataFrame, subdivisions: DataFrame) -> DataFrame:
         F.col("subdivision_name").alias("name"),
         parse_text_time("modified_text").alias("modified_datetime"),
     )
-    return contract_select(
+    return typed_select(
         p.unionByName(s),
         "dimension string, master_id string, dim_key string, subdivision_id string, name string, modified_datetime timestamp",
     )
@@ -123,7 +123,7 @@ def communities(rental: DataFrame, phones: DataFrame, senior: DataFrame, contact
         "created_datetime",
         "modified_datetime",
     )
-    return contract_select(r.unionByName(s), COMMUNITY_COLUMNS)
+    return typed_select(r.unionByName(s), COMMUNITY_COLUMNS)
 
 
 def community_managers(rental: DataFrame, senior: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def community_managers(rental: DataFrame, senior: DataFrame) -> DataFrame:
                 "modified_datetime",
             )
         )
-    return contract_select(
+    return typed_select(
         parts[0].unionByName(parts[1]),
         "source string, manager_id string, manager_name string, created_datetime timestamp, modified_datetime timestamp",
     )

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.functions import rules
 from ridgeline.operators.versions import asc, desc, latest_per_key
 from ridgeline.plans import app, customers, leads, listings, web
@@ -92,7 +92,7 @@ def pending_report(spark: SparkSession, root: str, today: dt.date, lookback_days
         allp = allp.unionByName(f)
     # a handful of days per feed: ranking them is cheap
     ranked = allp.withColumn("recency_rank", F.row_number().over(Window.partitionBy("feed").orderBy(F.col("source_day").desc())))
-    return contract_select(ranked, PENDING_COLUMNS)
+    return typed_select(ranked, PENDING_COLUMNS)
 
 
 def pending_source_days(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +285,7 @@ def loaded_partitions(spark: SparkSession, target: str) -> DataFrame:
         F.min("mst_datetime").alias("first_event"),
         F.max("mst_datetime").alias("last_event"),
     )
-    return contract_select(out, DAILY_LOAD_COLUMNS)
+    return typed_select(out, DAILY_LOAD_COLUMNS)
 
 
 def web_hit_daily_load(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +320,7 @@ def load_days_range(spark: SparkSession, root: str) -> DataFrame:
     out = fact.filter(F.col("event_date").cast("string").isin(*loaded)).groupBy(
         F.col("event_date").cast("string").alias("source_day")
     ).agg(F.count(F.lit(1)).alias("row_count"))
-    return contract_select(out, "source_day string, row_count bigint")
+    return typed_select(out, "source_day string, row_count bigint")
 
 
 # ---------------------------------------------------------------- daily snapshot
@@ -380,7 +380,7 @@ def advance_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("party_id").alias("active_party_count"),
     )
     out = out.withColumn("cutoff", F.to_timestamp(F.date_add("snapshot_date", 1)))
-    return contract_select(out, "snapshot_date date, cutoff timestamp, row_count bigint, active_party_count bigint")
+    return typed_select(out, "snapshot_date date, cutoff timestamp, row_count bigint, active_party_count bigint")
 
 
 # ---------------------------------------------------------------- lead ledger
@@ -470,7 +470,7 @@ def ledger_partition_batches(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "lead_events")
     touched = raw.groupBy("year", "month", "day").agg(F.count_distinct("mstleadsubmitdate").alias("touched_submit_dates"))
     out = entries.join(touched, ["year", "month", "day"], "left")
-    return contract_select(out, "year string, month string, day string, batch_number int, touched_submit_dates bigint")
+    return typed_select(out, "year string, month string, day string, batch_number int, touched_submit_dates bigint")
 
 
 # ---------------------------------------------------------------- listing merges
@@ -544,7 +544,7 @@ def merge_listing_history(spark: SparkSession, root: str) -> DataFrame:
     history_store(base).write.mode("overwrite").partitionBy("bucket", "year").parquet(path)
     merge_history(spark, path, delta)
     back = spark.read.parquet(path)
-    return contract_select(
+    return typed_select(
         back.withColumn("year", F.col("year").cast("string")),
         "listing_dim_key string, year string, listing_id string, mst_effective_to_datetime timestamp, "
         "mst_modified_created_datetime timestamp",
@@ -586,4 +586,4 @@ def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
     merged = merge_current(spark.read.parquet(cur_path), delta, spark.read.parquet(hist_path))
     writers.publish_staged(merged, cur_path)
     back = spark.read.parquet(cur_path)
-    return contract_select(back, "listing_id string, listing_dim_key string, listing_status string, mst_effective_to_datetime timestamp")
+    return typed_select(back, "listing_id string, listing_dim_key string, listing_status string, mst_effective_to_datetime timestamp")

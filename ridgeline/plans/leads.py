@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.operators.versions import desc, latest_per_key
 from ridgeline.sources.tables import read_table
 
@@ -174,7 +174,7 @@ def publish_leads(cur: DataFrame) -> DataFrame:
         ).alias("mst_submit_datetime"),
         F.col("mstleadsubmitdate").alias("mst_submit_date"),
     )
-    return contract_select(out, LEADS_COLUMNS)
+    return typed_select(out, LEADS_COLUMNS)
 
 
 def dedupe_leads(batch: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select, numeric_key, yn
+from ridgeline.functions.columns import typed_select, numeric_key, yn
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import asc, desc, latest_per_key
 from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
@@ -102,7 +102,7 @@ def listing_history(log: DataFrame, horizon: dt.datetime = HORIZON) -> DataFrame
 
 def listings_history_build(spark: SparkSession, root: str) -> DataFrame:
     """Closed-version listing history, one row per surrogate key and end year."""
-    return contract_select(listing_history(read_table(spark, root, "listing_changes")), LISTING_HISTORY_COLUMNS)
+    return typed_select(listing_history(read_table(spark, root, "listing_changes")), LISTING_HISTORY_COLUMNS)
 
 
 LATEST_ORDER = [
@@ -139,7 +139,7 @@ def listings_latest_from(log: DataFrame, prop_log: DataFrame, rows: DataFrame, r
     props = property_latest(prop_log)
     geo = flatten_geography(rows, row_bound)
     out = listing_latest(log, history.select("__key"), props, geo, geography_rows=row_bound)
-    return contract_select(out, LISTING_LATEST_COLUMNS)
+    return typed_select(out, LISTING_LATEST_COLUMNS)
 
 
 def listings_latest_build(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def listing_version_dedupe(spark: SparkSession, root: str) -> DataFrame:
         F.col("modified_created_datetime").alias("mst_modified_created_datetime"),
         "etl_create_date",
     )
-    return contract_select(out, LISTING_DEDUPE_COLUMNS)
+    return typed_select(out, LISTING_DEDUPE_COLUMNS)
 
 
 # ---------------------------------------------------------------- properties
@@ -248,12 +248,12 @@ def property_latest(log: DataFrame, horizon: dt.datetime = HORIZON) -> DataFrame
 
 def properties_history_build(spark: SparkSession, root: str) -> DataFrame:
     """Closed-version property history, one row per surrogate key and end year."""
-    return contract_select(property_history(read_table(spark, root, "property_changes")), PROPERTY_COLUMNS)
+    return typed_select(property_history(read_table(spark, root, "property_changes")), PROPERTY_COLUMNS)
 
 
 def properties_latest_build(spark: SparkSession, root: str) -> DataFrame:
     """Current properties: newest version per property if open and not in history."""
-    return contract_select(property_latest(read_table(spark, root, "property_changes")), PROPERTY_COLUMNS)
+    return typed_select(property_latest(read_table(spark, root, "property_changes")), PROPERTY_COLUMNS)
 
 
 # ---------------------------------------------------------------- listing counts
@@ -324,7 +324,7 @@ def listing_counts(log: DataFrame, t: dt.datetime = COUNT_INSTANT, excluded_city
     out = out.groupBy(F.col("customer").alias("customer_mls_set_id"), "listing_type", "listing_postal_code").agg(
         F.count_distinct("__key").alias("listing_count")
     )
-    return contract_select(out, CLC_COLUMNS)
+    return typed_select(out, CLC_COLUMNS)
 
 
 def customer_listing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +342,7 @@ def total_counts(log: DataFrame, t: dt.datetime = COUNT_INSTANT, excluded_city:
     out = per.groupBy(F.substring("customer", 1, 1).alias("customer_class"), "listing_type", "listing_postal_code").agg(
         F.sum("n").alias("listing_count")
     )
-    return contract_select(out, TOTAL_CLC_COLUMNS)
+    return typed_select(out, TOTAL_CLC_COLUMNS)
 
 
 def total_listing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -393,7 +393,7 @@ def export_lines(history: DataFrame) -> DataFrame:
         F.date_format(stamp, "yyyy").alias("export_year"),
         F.date_format(stamp, "MM").alias("export_month"),
     )
-    return contract_select(out, EXPORT_COLUMNS)
+    return typed_select(out, EXPORT_COLUMNS)
 
 
 def listing_history_export(spark: SparkSession, root: str) -> DataFrame:

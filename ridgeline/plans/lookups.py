@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
 from ridgeline.sources.tables import read_table
@@ -109,7 +109,7 @@ LOOKUP_REFRESH_COLUMNS = (
 
 def lookup_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Every clickstream lookup rebuilt from its dated files (newest file per id)."""
-    return contract_select(clickstream_lookups(lookup_rows(spark, root)), LOOKUP_REFRESH_COLUMNS)
+    return typed_select(clickstream_lookups(lookup_rows(spark, root)), LOOKUP_REFRESH_COLUMNS)
 
 
 def publish_lookups(refreshed: DataFrame, target: str, expected: list[str]) -> list[str]:
@@ -149,7 +149,7 @@ def dependency_counts(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def require_nonempty_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the lookups the daily loads depend on, with an ok flag."""
-    return contract_select(dependency_counts(lookup_rows(spark, root), DAILY_LOAD_DEPENDENCIES), REQUIRE_NONEMPTY_COLUMNS)
+    return typed_select(dependency_counts(lookup_rows(spark, root), DAILY_LOAD_DEPENDENCIES), REQUIRE_NONEMPTY_COLUMNS)
 
 
 def assert_dependencies(report: DataFrame) -> None:

@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.operators.versions import desc, latest_per_key
 from ridgeline.plans import listings, web
 from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
@@ -83,7 +83,7 @@ def listing_price_model(spark: SparkSession, root: str) -> DataFrame:
     reg = LinearRegression(featuresCol="features", labelCol="label", regParam=PRICE_REGULARISATION, elasticNetParam=0.0)
     model = Pipeline(stages=[*stages, assembler, reg]).fit(train)
     scored = model.transform(test).withColumn("predicted_price", F.exp("prediction"))
-    return contract_select(scored, "listing_id string, actual_price double, predicted_price double")
+    return typed_select(scored, "listing_id string, actual_price double, predicted_price double")
 
 
 # ---------------------------------------------------------------- lead propensity
@@ -131,7 +131,7 @@ def lead_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     model = Pipeline(stages=[*stages, nums, scaler, assembler, clf]).fit(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     scored = scored.withColumn("label", F.col("label_flag"))
-    return contract_select(
+    return typed_select(
         scored,
         "visit_date date, visitor_id string, visit_id string, marketing_channel string, score double, label boolean",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
 from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
@@ -58,7 +58,7 @@ def flatten_geography(rows: DataFrame, row_bound: int | None = None) -> DataFram
             "left",
         )
     out = out.withColumnRenamed("postal_id", "postal_code").withColumnRenamed("postal_tz", "time_zone")
-    return contract_select(out, GEOGRAPHY_COLUMNS)
+    return typed_select(out, GEOGRAPHY_COLUMNS)
 
 
 def geography_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +111,7 @@ def clean_deeds(deeds: DataFrame) -> DataFrame:
         F.substring("property_zipcode", 1, 5).alias("zip5"),
         transfer_date("sale_date", "recording_date").alias("transfer_date"),
     )
-    return contract_select(out, DEEDS_COLUMNS)
+    return typed_select(out, DEEDS_COLUMNS)
 
 
 def deeds_clean(spark: SparkSession, root: str) -> DataFrame:

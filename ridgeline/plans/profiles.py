@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.operators.versions import desc, latest_as_of
 from ridgeline.plans.customers import cutoff_of
 
@@ -89,4 +89,4 @@ def agent_profiles(
     for child in (mail, phone, page, member_list, primary):
         out = out.join(child, F.col("profile_version_id") == F.col("etl_parent_ztg_id"), "left").drop("etl_parent_ztg_id")
     out = out.withColumn("snapshot_date", F.lit(snapshot_date))
-    return contract_select(out, AGENT_PROFILE_COLUMNS)
+    return typed_select(out, AGENT_PROFILE_COLUMNS)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import contract_select
+from ridgeline.functions.columns import typed_select
 from ridgeline.plans import web
 from ridgeline.plans.incremental import FEEDS, on_days, source_day
 from ridgeline.plans.lookups import calendar
@@ -49,7 +49,7 @@ def completeness(spark: SparkSession, root: str, first: dt.date, today: dt.date)
     for f in frames[1:]:
         out = out.unionByName(f)
     out = out.withColumn("complete", F.col("hour_count") == 24)
-    return contract_select(out, COMPLETENESS_COLUMNS)
+    return typed_select(out, COMPLETENESS_COLUMNS)
 
 
 def hourly_completeness_report(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def reconcile(raw: DataFrame, audit_date: dt.date, window_days: int) -> DataFram
     out = out.withColumn("raw_gap", F.try_divide(gap, F.col("raw_count").cast("double"))).withColumn(
         "processed_gap", F.when(F.col("processed_count") > 0, gap / F.col("processed_count"))
     )
-    return contract_select(out, RECONCILE_COLUMNS)
+    return typed_select(out, RECONCILE_COLUMNS)
 
 
 def reconcile_raw_to_processed(spark: SparkSession, root: str) -> DataFrame:

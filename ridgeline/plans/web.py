@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
-from ridgeline.functions.columns import contract_select, digits_after, is_all_digits, norm, strict_concat, yn
+from ridgeline.functions.columns import typed_select, digits_after, is_all_digits, norm, strict_concat, yn
 from ridgeline.plans.lookups import calendar, lookup, small_lookup
 from ridgeline.sources.tables import read_table
 
@@ -272,25 +272,25 @@ HIT_VALIDITY_KEYS_COLUMNS = (
 
 def hit_validity_keys(spark: SparkSession, root: str) -> DataFrame:
     """Valid web hits once each, with visitor, visit and date keys."""
-    return contract_select(with_keys(load_valid_hits(spark, root)), HIT_VALIDITY_KEYS_COLUMNS)
+    return typed_select(with_keys(load_valid_hits(spark, root)), HIT_VALIDITY_KEYS_COLUMNS)
 
 
 def hit_platform_classes(spark: SparkSession, root: str) -> DataFrame:
     """Experience and device type of each valid hit."""
     hits = with_platform(load_valid_hits(spark, root), devices(spark, root))
-    return contract_select(hits, "etl_ztg_id string, experience string, experience_type string, device_type string")
+    return typed_select(hits, "etl_ztg_id string, experience string, experience_type string, device_type string")
 
 
 def hit_property_status(spark: SparkSession, root: str) -> DataFrame:
     """Property status and sub-status of each valid hit."""
     hits = with_property_status(load_valid_hits(spark, root))
-    return contract_select(hits, "etl_ztg_id string, property_status string, property_status_sub string")
+    return typed_select(hits, "etl_ztg_id string, property_status string, property_status_sub string")
 
 
 def hit_page_classes(spark: SparkSession, root: str) -> DataFrame:
     """Page type group and site section of each valid hit."""
     hits = with_page_classes(load_valid_hits(spark, root))
-    return contract_select(hits, "etl_ztg_id string, page_type string, page_type_group string, site_section string")
+    return typed_select(hits, "etl_ztg_id string, page_type string, page_type_group string, site_section string")
 
 
 HIT_CHANNEL_COLUMNS = (
@@ -301,7 +301,7 @@ HIT_CHANNEL_COLUMNS = (
 
 def hit_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Last- and first-touch channel of each valid hit, with four groupings."""
-    return contract_select(with_channels(load_valid_hits(spark, root)), HIT_CHANNEL_COLUMNS)
+    return typed_select(with_channels(load_valid_hits(spark, root)), HIT_CHANNEL_COLUMNS)
 
 
 HIT_EVENT_FLAG_COLUMNS = (
@@ -313,13 +313,13 @@ HIT_EVENT_FLAG_COLUMNS = (
 
 def hit_event_flags(spark: SparkSession, root: str) -> DataFrame:
     """Activity flags and gated listing ids of each valid hit."""
-    return contract_select(with_event_flags(load_valid_hits(spark, root)), HIT_EVENT_FLAG_COLUMNS)
+    return typed_select(with_event_flags(load_valid_hits(spark, root)), HIT_EVENT_FLAG_COLUMNS)
 
 
 def hit_role_ids(spark: SparkSession, root: str) -> DataFrame:
     """Agent, broker and office advertiser ids of each valid hit."""
     hits = with_role_ids(load_valid_hits(spark, root))
-    return contract_select(
+    return typed_select(
         hits,
         "etl_ztg_id string, advertiser_id_raw string, agent_advertiser_id string, broker_advertiser_id string, office_advertiser_id string",
     )
@@ -334,7 +334,7 @@ DISTINCT_HITS_COLUMNS = (
 def distinct_hits(spark: SparkSession, root: str) -> DataFrame:
     """Web hits with re-delivered copies removed (one row per etl_ztg_id)."""
     raw = read_table(spark, root, "web_hits")
-    return contract_select(raw.dropDuplicates(["etl_ztg_id"]), DISTINCT_HITS_COLUMNS)
+    return typed_select(raw.dropDuplicates(["etl_ztg_id"]), DISTINCT_HITS_COLUMNS)
 
 
 # ---------------------------------------------------------------- summaries
@@ -360,7 +360,7 @@ WEB_SUMMARY_KEYS = [
 def web_summary_from(hits: DataFrame) -> DataFrame:
     pv = hits.filter(is_page_view())
     out = pv.groupBy(*WEB_SUMMARY_KEYS).agg(F.count(F.lit(1)).alias("page_view_count"))
-    return contract_select(out, WEB_SUMMARY_COLUMNS)
+    return typed_select(out, WEB_SUMMARY_COLUMNS)
 
 
 def web_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -412,7 +412,7 @@ def visit_summary(hits: DataFrame, cal: DataFrame, keys: list[str], counters, ga
 def web_visit_summary_from(hits: DataFrame, cal: DataFrame) -> DataFrame:
     keys = ["visitor_id", "visit_id", "experience_type", "device_type", "visit_date"]
     out = visit_summary(hits, cal, keys, VISIT_COUNTERS, is_page_view())
-    return contract_select(out, WEB_VISIT_SUMMARY_COLUMNS)
+    return typed_select(out, WEB_VISIT_SUMMARY_COLUMNS)
 
 
 def web_visit_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -445,7 +445,7 @@ def visitor_aggregate_from(hits: DataFrame) -> DataFrame:
         F.count_if(F.col("sign_in") == "y").alias("sign_in_count"),
         F.count_distinct("listing_id").alias("distinct_listing_count"),
     )
-    return contract_select(out, VISITOR_AGGREGATE_COLUMNS)
+    return typed_select(out, VISITOR_AGGREGATE_COLUMNS)
 
 
 def visitor_aggregate_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -472,4 +472,4 @@ def channel_lead_attribution(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("lead_hit_count") > 0).alias("converting_visits"),
     )
     out = out.withColumn("conversion_rate", F.try_divide(F.col("converting_visits").cast("double"), F.col("visits")))
-    return contract_select(out, CHANNEL_LEAD_COLUMNS)
+    return typed_select(out, CHANNEL_LEAD_COLUMNS)
