@@ -695,3 +695,201 @@ REFERENCE_SQL.update(
         "tagged_clicks": TAGGED_CLICKS_SQL,
     }
 )
+
+_APP_BEACONS = (
+    "WITH"
+    + _LOOKUPS
+    + """,
+b AS (
+    SELECT DISTINCT ON (etl_ztg_id) *,
+        lower(trim(params__querystring__page)) AS pg,
+        lower(trim(params__querystring__chnl)) AS ch,
+        lower(trim(params__querystring__ptnid)) AS pt,
+        CAST(to_timestamp(floor(TRY_CAST(params__querystring__tm AS DECIMAL(38, 3)) / 1000)) AT TIME ZONE 'UTC' AS TIMESTAMP)
+            - INTERVAL 7 HOUR AS mst_datetime
+    FROM app_beacons
+),
+classified AS (
+    SELECT *, CAST(mst_datetime AS DATE) AS visit_date,
+        lower(trim(params__querystring__visitor)) AS visitor_id,
+        lower(trim(params__querystring__session)) AS visit_id,
+        CASE WHEN pg IN ('ldp', 'ldp-nhplan') THEN 'ldp' WHEN pg = 'srp' THEN 'srp'
+             WHEN pg = 'nfs' AND ch = 'rcsd' THEN 'ldp' ELSE 'others' END AS page_type_group,
+        CASE WHEN ch IN ('fah', 'nhms', 'fcls') AND pg IS NOT NULL AND pg <> 'nfs' THEN 'for sale'
+             WHEN ch = 'rnt' THEN 'for rent' WHEN ch = 'rcsd' THEN 'not for sale' ELSE 'others' END AS property_status
+    FROM b WHERE mst_datetime IS NOT NULL
+)
+"""
+)
+
+APP_SUMMARY_SQL = _APP_BEACONS + """
+SELECT visit_date, visitor_id, visit_id, page_type_group, property_status, CAST(count(*) AS BIGINT) AS page_view_count
+FROM classified WHERE pt = '70'
+GROUP BY ALL
+"""
+
+APP_VISIT_SUMMARY_SQL = _APP_BEACONS + """,
+cal AS (
+    SELECT CAST(col_00 AS DATE) AS cal_date, CAST(col_01 AS DATE) AS week_start, CAST(col_02 AS DATE) AS month_start
+    FROM lookup_newest WHERE lookup_name = 'calendar'
+)
+SELECT visitor_id, visit_id, visit_date, week_start, month_start,
+    min(mst_datetime) AS visit_start_time, max(mst_datetime) AS visit_end_time, CAST(count(*) AS BIGINT) AS event_count,
+    CAST(count(*) FILTER (WHERE pt = '70' AND page_type_group = 'srp') AS BIGINT) AS srp_pageview_count,
+    CAST(count(*) FILTER (WHERE pt = '70' AND page_type_group = 'ldp') AS BIGINT) AS ldp_pageview_count,
+    CAST(count(*) FILTER (WHERE pt = '70' AND property_status = 'not for sale') AS BIGINT) AS pdp_pageview_count,
+    CAST(count(*) FILTER (WHERE pt = '70' AND property_status = 'for sale') AS BIGINT) AS for_sale_pageview_count,
+    CAST(count(*) FILTER (WHERE pt = '70' AND property_status = 'for rent') AS BIGINT) AS for_rent_pageview_count,
+    CAST(count(*) FILTER (WHERE pt = '70' AND property_status = 'others') AS BIGINT) AS others_pageview_count
+FROM classified JOIN cal ON visit_date = cal_date
+GROUP BY visitor_id, visit_id, visit_date, week_start, month_start
+"""
+
+CHANNEL_LEAD_ATTRIBUTION_SQL = "WITH va AS (" + VISITOR_AGGREGATE_SQL + """)
+SELECT visit_date, marketing_channel, CAST(count(*) AS BIGINT) AS visits,
+       CAST(count(*) FILTER (WHERE lead_hit_count > 0) AS BIGINT) AS converting_visits,
+       CAST(count(*) FILTER (WHERE lead_hit_count > 0) AS DOUBLE) / count(*) AS conversion_rate
+FROM va GROUP BY 1, 2
+"""
+
+PRODUCTS_CURRENT_SQL = (
+    "WITH"
+    + _LOOKUPS
+    + """,
+prod AS (
+    SELECT *, try_strptime(col_04, '%Y-%m-%dT%H:%M:%S.%g%z') AS stamp
+    FROM lookup_versions WHERE lookup_name = 'product'
+),
+newest_file AS (SELECT max(file_version) AS v FROM prod)
+SELECT col_00 AS product_id, col_01 AS product_code,
+    CASE WHEN lower(trim(col_02)) = 'true' THEN 'y' ELSE 'n' END AS is_active,
+    CASE WHEN lower(trim(col_03)) = 'true' THEN 'y' ELSE 'n' END AS is_deleted,
+    CASE WHEN file_version = (SELECT v FROM newest_file) THEN 'y' ELSE 'n' END AS is_current_file,
+    CAST(stamp AT TIME ZONE 'UTC' AS TIMESTAMP) AS systemmodstamp
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY col_00 ORDER BY stamp DESC NULLS LAST, file_version DESC) AS rn FROM prod
+) WHERE rn = 1
+"""
+)
+
+CONTRACTS_CURRENT_SQL = (
+    "WITH products AS ("
+    + PRODUCTS_CURRENT_SQL
+    + "), accounts AS ("
+    + ACCOUNTS_CURRENT_SQL
+    + """),
+cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id
+            ORDER BY systemmodstamp_mst DESC NULLS LAST, etl_create_date DESC NULLS LAST, status DESC NULLS LAST,
+                     price DESC NULLS LAST, quantity DESC NULLS LAST) AS rn
+        FROM contract_assets
+    ) WHERE rn = 1
+)
+SELECT c.id AS asset_id, c.accountid AS account_id, c.product2id AS product_id, p.product_code,
+    c.parent_asset__c AS parent_asset_id, c.status, c.quantity, c.price, c.systemmodstamp_mst AS systemmodstamp,
+    a.account_name AS fulfill_to_account_name, a.cdh_party_id AS fulfill_to_party_id,
+    CASE WHEN c.parent_asset__c IS NULL THEN c.accountid END AS sold_to_account_id,
+    CASE WHEN c.parent_asset__c IS NULL THEN a.account_name END AS sold_to_account_name
+FROM cur c LEFT JOIN accounts a ON c.accountid = a.account_id LEFT JOIN products p ON c.product2id = p.product_id
+"""
+)
+
+DISTINCT_HITS_SQL = """
+SELECT DISTINCT ON (etl_ztg_id) etl_ztg_id, post_cust_hit_datetime_mst, post_visid_high, post_visid_low, visit_num,
+    etl_source_filename, year, month, day, hour
+FROM web_hits
+"""
+
+APPROX_TOP_VIEWED_LISTINGS_SQL = (
+    _CLASSIFIED
+    + """,
+counts AS (
+    SELECT lower(trim(post_evar87)) AS listing_id, CAST(count(*) AS BIGINT) AS view_count
+    FROM classified
+    WHERE pe = '0' AND page_type_group = 'ldp' AND lower(trim(post_evar87)) IS NOT NULL AND lower(trim(post_evar87)) <> ''
+    GROUP BY 1
+)
+SELECT listing_id, view_count, CAST(row_number() OVER (ORDER BY view_count DESC, listing_id) AS INTEGER) AS rank
+FROM counts ORDER BY view_count DESC, listing_id LIMIT 100
+"""
+)
+
+LISTING_IMPRESSIONS_SQL = r"""
+WITH b AS (
+    SELECT DISTINCT ON (etl_ztg_id) *, trim(params__querystring__ptnid) AS p,
+        coalesce(replace(replace(params__querystring__turbo_active_lid, '[', ''), ']', '') <> '', false) AS turbo
+    FROM app_beacons
+),
+items AS (
+    SELECT etl_ztg_id, p, turbo, 'basic' AS list_name, unnest(string_split(replace(replace(params__querystring__basicoo_lid, '[', ''), ']', ''), ',')) AS item,
+        generate_subscripts(string_split(replace(replace(params__querystring__basicoo_lid, '[', ''), ']', ''), ','), 1) AS item_position
+    FROM b WHERE p IN ('186', '202') AND params__querystring__basicoo_lid IS NOT NULL
+    UNION ALL
+    SELECT etl_ztg_id, p, turbo, 'advantage', unnest(string_split(replace(replace(params__querystring__advantage_lid, '[', ''), ']', ''), ',')),
+        generate_subscripts(string_split(replace(replace(params__querystring__advantage_lid, '[', ''), ']', ''), ','), 1)
+    FROM b WHERE p IN ('186', '202') AND params__querystring__advantage_lid IS NOT NULL
+    UNION ALL
+    SELECT etl_ztg_id, p, turbo, 'turbo', unnest(string_split(replace(replace(params__querystring__turbo_active_lid, '[', ''), ']', ''), ',')),
+        generate_subscripts(string_split(replace(replace(params__querystring__turbo_active_lid, '[', ''), ']', ''), ','), 1)
+    FROM b WHERE p IN ('186', '202') AND params__querystring__turbo_active_lid IS NOT NULL
+),
+parsed AS (
+    SELECT *, string_split(item, ':') AS f, len(string_split(item, ':')) AS n FROM items WHERE item <> ''
+),
+shaped AS (
+    SELECT etl_ztg_id, p AS event_type_id, list_name, CAST(item_position AS INTEGER) AS item_position,
+        CASE WHEN (p = '186' AND n = 4) OR (p = '202' AND turbo AND n IN (4, 5)) THEN f[1] END AS listing_id,
+        CASE WHEN (p = '186' AND n = 4) OR (p = '202' AND turbo AND n IN (4, 5)) THEN f[2] END AS listing_rank,
+        CASE WHEN (p = '186' AND n = 4) OR (p = '202' AND turbo AND n = 5) THEN f[3] END AS ad_types,
+        CASE WHEN p = '202' AND turbo AND n = 5 THEN f[4] WHEN p = '202' AND turbo AND n = 4 THEN f[3] END AS campaign_id,
+        CASE WHEN (p = '186' AND n = 4) OR (p = '202' AND turbo AND n IN (4, 5)) THEN f[n] END AS roles
+    FROM parsed
+    UNION ALL
+    SELECT etl_ztg_id, p, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM b WHERE p IS NOT NULL AND p NOT IN ('186', '202')
+)
+SELECT *, nullif(regexp_extract(roles, 'a.([0-9]+)', 1), '') AS agent_id,
+    nullif(regexp_extract(roles, 'o.([0-9]+)', 1), '') AS office_id,
+    nullif(regexp_extract(roles, 'b.([0-9]+)', 1), '') AS broker_id
+FROM shaped
+"""
+
+PARTY_HIERARCHY_CLOSURE_SQL = """
+WITH RECURSIVE child AS (SELECT * FROM party_links WHERE relationship_code = 'CHILD_OF'),
+cur AS (
+    SELECT subject_id AS node, object_id AS parent FROM (
+        SELECT *, row_number() OVER (PARTITION BY subject_id
+            ORDER BY last_update_date_mst DESC, etl_create_date DESC, relationship_id DESC) AS rn FROM child
+    ) WHERE rn = 1 AND status = 'A'
+),
+nodes AS (SELECT subject_id AS node FROM child UNION SELECT object_id FROM child),
+walk(start, node, depth, seen, cyc) AS (
+    SELECT node, node, 0, [node], false FROM nodes
+    UNION ALL
+    SELECT w.start, c.parent, w.depth + 1, list_append(w.seen, c.parent), list_contains(w.seen, c.parent)
+    FROM walk w JOIN cur c ON w.node = c.node
+    WHERE NOT w.cyc
+),
+ends AS (
+    SELECT start, max(depth) AS depth, bool_or(cyc) AS cyc FROM walk GROUP BY start
+)
+SELECT e.start AS party_id,
+    CASE WHEN e.cyc THEN NULL ELSE w.node END AS top_ancestor_id,
+    CASE WHEN e.cyc THEN NULL ELSE CAST(e.depth AS INTEGER) END AS depth
+FROM ends e JOIN walk w ON w.start = e.start AND w.depth = e.depth
+"""
+
+REFERENCE_SQL.update(
+    {
+        "app_summary": APP_SUMMARY_SQL,
+        "app_visit_summary": APP_VISIT_SUMMARY_SQL,
+        "channel_lead_attribution": CHANNEL_LEAD_ATTRIBUTION_SQL,
+        "products_current": PRODUCTS_CURRENT_SQL,
+        "contracts_current": CONTRACTS_CURRENT_SQL,
+        "distinct_hits": DISTINCT_HITS_SQL,
+        "approx_top_viewed_listings": APPROX_TOP_VIEWED_LISTINGS_SQL,
+        "listing_impressions": LISTING_IMPRESSIONS_SQL,
+        "party_hierarchy_closure": PARTY_HIERARCHY_CLOSURE_SQL,
+    }
+)
