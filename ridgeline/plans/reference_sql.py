@@ -893,3 +893,231 @@ REFERENCE_SQL.update(
         "party_hierarchy_closure": PARTY_HIERARCHY_CLOSURE_SQL,
     }
 )
+
+CUSTOMER_HIERARCHY_SNAPSHOT_SQL = """
+WITH refs AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY orig_system_reference, orig_system, owner_table_id
+            ORDER BY last_update_date_mst DESC, etl_create_date DESC, orig_system_ref_id DESC) AS rn
+        FROM party_refs WHERE orig_system = 'MLS' AND last_update_date_mst < TIMESTAMP '2026-03-02 00:00:00'
+    ) WHERE rn = 1 AND status = 'A'
+),
+links AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY subject_id ORDER BY last_update_date_mst DESC, etl_create_date DESC, relationship_id DESC) AS rn
+        FROM party_links WHERE relationship_code = 'CHILD_OF' AND last_update_date_mst < TIMESTAMP '2026-03-02 00:00:00'
+    ) WHERE rn = 1 AND status = 'A'
+),
+parties AS (
+    SELECT party_id, split_part(advertiser_id, '.', 1) AS adv, customer_type, last_update_date_mst AS t FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY party_id
+            ORDER BY last_update_date_mst DESC NULLS LAST, etl_create_date DESC NULLS LAST, party_name NULLS LAST,
+                     advertiser_id NULLS LAST, sf_account_id NULLS LAST, status NULLS LAST) AS rn
+        FROM party_changes WHERE last_update_date_mst < TIMESTAMP '2026-03-02 00:00:00'
+    ) WHERE rn = 1
+),
+agents AS (SELECT * FROM refs WHERE starts_with(orig_system_reference, 'A-')),
+offices AS (SELECT * FROM refs WHERE starts_with(orig_system_reference, 'O-')),
+rows_ AS (
+    SELECT a.orig_system_reference AS agent_mls_set_id, a.owner_table_id AS agent_party_id,
+        o.orig_system_reference AS office_mls_set_id, o.owner_table_id AS office_party_id,
+        l.object_id AS broker_party_id,
+        a.last_update_date_mst AS t_agent, o.last_update_date_mst AS t_office, l.last_update_date_mst AS t_link
+    FROM offices o LEFT JOIN agents a ON a.attribute20 = o.orig_system_reference
+    LEFT JOIN links l ON l.subject_id = o.owner_table_id
+    WHERE a.owner_table_id IS NOT NULL OR l.object_id IS NOT NULL
+)
+SELECT DATE '2026-03-01' AS snapshot_date, r.agent_mls_set_id, r.agent_party_id, pa.adv AS agent_advertiser_id,
+    r.office_mls_set_id, r.office_party_id, po.adv AS office_advertiser_id, r.broker_party_id, pb.adv AS broker_advertiser_id,
+    pb.customer_type AS broker_type,
+    max(greatest(coalesce(r.t_agent, TIMESTAMP '1900-01-01'), coalesce(r.t_office, TIMESTAMP '1900-01-01'),
+                 coalesce(r.t_link, TIMESTAMP '1900-01-01'), coalesce(pa.t, TIMESTAMP '1900-01-01'),
+                 coalesce(po.t, TIMESTAMP '1900-01-01'), coalesce(pb.t, TIMESTAMP '1900-01-01'))) AS last_update_date_mst
+FROM rows_ r
+LEFT JOIN parties pa ON pa.party_id = r.agent_party_id
+LEFT JOIN parties po ON po.party_id = r.office_party_id
+LEFT JOIN parties pb ON pb.party_id = r.broker_party_id
+GROUP BY ALL
+"""
+
+PROPERTIES_LATEST_BUILD_SQL = """
+WITH hist AS (
+    SELECT DISTINCT TRY_CAST(propertydimkey AS DECIMAL(38, 0)) AS k FROM property_changes
+    WHERE effective_to_datetime_mst < TIMESTAMP '9999-01-01'
+),
+ranked AS (
+    SELECT * FROM (
+        SELECT *, TRY_CAST(propertydimkey AS DECIMAL(38, 0)) AS k, row_number() OVER (
+            PARTITION BY propertyid ORDER BY TRY_CAST(propertydimkey AS DECIMAL(38, 0)) DESC NULLS LAST,
+                                             etl_create_date DESC NULLS LAST) AS rn
+        FROM property_changes
+    ) WHERE rn = 1
+)
+SELECT propertydimkey AS property_dim_key, propertyid AS property_id,
+    TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude,
+    propertypostalcode AS property_postal_code, effective_from_datetime_mst AS mst_effective_from_datetime,
+    effective_to_datetime_mst AS mst_effective_to_datetime, 'latest' AS bucket, '9999' AS year
+FROM ranked WHERE effective_to_datetime_mst >= TIMESTAMP '9999-01-01' AND k NOT IN (SELECT k FROM hist WHERE k IS NOT NULL)
+"""
+
+LISTINGS_LATEST_BUILD_SQL = (
+    "WITH props AS ("
+    + PROPERTIES_LATEST_BUILD_SQL
+    + "), geo AS ("
+    + GEOGRAPHY_FLATTEN_SQL
+    + """),
+hist AS (
+    SELECT DISTINCT TRY_CAST(listingdimkey AS DECIMAL(38, 0)) AS k FROM listing_changes
+    WHERE effective_to_datetime < TIMESTAMP '9999-01-01'
+),
+ranked AS (
+    SELECT * FROM (
+        SELECT *, TRY_CAST(listingdimkey AS DECIMAL(38, 0)) AS k, row_number() OVER (
+            PARTITION BY listingid ORDER BY TRY_CAST(listingdimkey AS DECIMAL(38, 0)) DESC NULLS LAST,
+                modified_created_datetime DESC, etl_create_date DESC, effective_to_datetime) AS rn
+        FROM listing_changes
+    ) WHERE rn = 1
+)
+SELECT listingdimkey AS listing_dim_key, listingid AS listing_id, propertyid AS property_id,
+    lower(listingstatus) AS listing_status, listingtype AS listing_type, lower(listingaddress) AS listing_address,
+    listingcity AS listing_city, listingpostalcode AS listing_postal_code,
+    listingagentofficedatasourceid AS mls_id, listingsourcealiasid AS mls_property_id,
+    upper('A-' || trim(listingagentofficedatasourceid) || '-' || trim(listingagentsourcealiasid)) AS listing_agent_mls_set_id,
+    upper('O-' || trim(listingagentofficedatasourceid) || '-' || trim(listingofficesourcealiasid)) AS listing_office_mls_set_id,
+    CASE WHEN isdisplayed = '1' THEN 'y' ELSE 'n' END AS is_displayed,
+    listing_current_price_double AS listing_current_price,
+    effective_from_datetime AS mst_effective_from_datetime, effective_to_datetime AS mst_effective_to_datetime,
+    modified_created_datetime AS mst_modified_created_datetime,
+    p.latitude, p.longitude, g.county_name, g.state_name, 'latest' AS bucket, '9999' AS year
+FROM ranked r
+LEFT JOIN props p ON r.propertyid = p.property_id
+LEFT JOIN geo g ON r.listingpostalcode = g.postal_code
+WHERE r.effective_to_datetime >= TIMESTAMP '9999-01-01' AND r.k NOT IN (SELECT k FROM hist WHERE k IS NOT NULL)
+"""
+)
+
+DAILY_KPI_ROLLUP_SQL = (
+    "WITH web AS ("
+    + HIT_VALIDITY_KEYS_SQL.replace("visit_page_num AS visit_page_number,", "visit_page_num AS visit_page_number, post_page_event,")
+    + "), app AS ("
+    + APP_SUMMARY_SQL
+    + "), leads AS ("
+    + LEADS_DEDUPE_LOAD_SQL
+    + """),
+w AS (
+    SELECT visit_date AS day, count(DISTINCT visit_id) AS web_visits, count(DISTINCT visitor_id) AS web_visitors,
+        count(*) FILTER (WHERE trim(lower(post_page_event)) = '0') AS web_page_views
+    FROM web GROUP BY 1
+),
+a AS (SELECT visit_date AS day, sum(page_view_count) AS app_page_views FROM app GROUP BY 1),
+l AS (SELECT try_strptime(mst_submit_date, '%Y%m%d')::DATE AS day, count(*) AS leads FROM leads GROUP BY 1),
+days AS (SELECT day FROM w UNION SELECT day FROM a UNION SELECT day FROM l)
+SELECT d.day, CAST(coalesce(w.web_visits, 0) AS BIGINT) AS web_visits, CAST(coalesce(w.web_visitors, 0) AS BIGINT) AS web_visitors,
+    CAST(coalesce(w.web_page_views, 0) AS BIGINT) AS web_page_views, CAST(coalesce(a.app_page_views, 0) AS BIGINT) AS app_page_views,
+    CAST(coalesce(l.leads, 0) AS BIGINT) AS leads
+FROM days d LEFT JOIN w USING (day) LEFT JOIN a USING (day) LEFT JOIN l USING (day)
+WHERE d.day BETWEEN DATE '2026-02-20' AND DATE '2026-04-10'
+"""
+)
+
+PENDING_SOURCE_DAYS_SQL = """
+WITH days AS (
+    SELECT 'web_hits' AS feed, year || month || day AS source_day, count(DISTINCT hour) AS hour_count, count(*) AS row_count FROM web_hits GROUP BY 1, 2
+    UNION ALL
+    SELECT 'app_beacons', year || month || day, count(DISTINCT hour), count(*) FROM app_beacons GROUP BY 1, 2
+    UNION ALL
+    SELECT 'tag_clicks', year || month || day, count(DISTINCT hour), count(*) FROM tag_clicks GROUP BY 1, 2
+),
+pending AS (
+    SELECT * FROM days
+    WHERE hour_count = 24 AND source_day >= '20260209' AND source_day < '20260410'
+      AND source_day NOT BETWEEN '20260301' AND '20260307'
+)
+SELECT feed, source_day, CAST(hour_count AS BIGINT) AS hour_count, CAST(row_count AS BIGINT) AS row_count,
+    CAST(row_number() OVER (PARTITION BY feed ORDER BY source_day DESC) AS INTEGER) AS recency_rank
+FROM pending
+"""
+
+HOURLY_COMPLETENESS_REPORT_SQL = (
+    "WITH"
+    + _LOOKUPS
+    + """,
+cal AS (
+    SELECT CAST(col_00 AS DATE) AS day FROM lookup_newest
+    WHERE lookup_name = 'calendar' AND CAST(col_00 AS DATE) BETWEEN DATE '2026-03-01' AND DATE '2026-03-30'
+    UNION
+    SELECT CAST(range AS DATE) FROM range(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY)
+),
+feeds AS (
+    SELECT 'web_hits' AS feed, strptime(year || month || day, '%Y%m%d')::DATE AS day, count(DISTINCT hour) AS h, count(*) AS n FROM web_hits GROUP BY 1, 2
+    UNION ALL
+    SELECT 'app_beacons', strptime(year || month || day, '%Y%m%d')::DATE, count(DISTINCT hour), count(*) FROM app_beacons GROUP BY 1, 2
+    UNION ALL
+    SELECT 'tag_clicks', strptime(year || month || day, '%Y%m%d')::DATE, count(DISTINCT hour), count(*) FROM tag_clicks GROUP BY 1, 2
+),
+names AS (SELECT unnest(['web_hits', 'app_beacons', 'tag_clicks']) AS feed)
+SELECT n.feed, c.day, CAST(coalesce(f.h, 0) AS BIGINT) AS hour_count, CAST(coalesce(f.n, 0) AS BIGINT) AS row_count,
+    coalesce(f.h, 0) = 24 AS complete
+FROM names n CROSS JOIN cal c LEFT JOIN feeds f ON f.feed = n.feed AND f.day = c.day
+"""
+)
+
+RECONCILE_RAW_TO_PROCESSED_SQL = """
+WITH w AS (SELECT * FROM web_hits WHERE year || month || day BETWEEN '20260313' AND '20260317'),
+raw AS (
+    SELECT etl_source_filename, any_value(hour) AS file_hour,
+        count(*) FILTER (WHERE etl_ztg_id IS NOT NULL AND post_cust_hit_datetime_mst IS NOT NULL) AS raw_count
+    FROM w GROUP BY 1
+),
+proc AS (
+    SELECT etl_source_filename, count(*) AS processed_count FROM (
+        SELECT DISTINCT ON (etl_ztg_id) * FROM w WHERE exclude_hit = '0' AND hit_source IN ('1', '2')
+    ) GROUP BY 1
+)
+SELECT r.etl_source_filename, r.file_hour, CAST(r.raw_count AS BIGINT) AS raw_count,
+    CAST(coalesce(p.processed_count, 0) AS BIGINT) AS processed_count,
+    CAST(r.raw_count - coalesce(p.processed_count, 0) AS DOUBLE) / nullif(r.raw_count, 0) AS raw_gap,
+    CASE WHEN coalesce(p.processed_count, 0) > 0 THEN CAST(r.raw_count - p.processed_count AS DOUBLE) / p.processed_count END AS processed_gap
+FROM raw r LEFT JOIN proc p USING (etl_source_filename)
+"""
+
+ASSET_ROOT_RESOLUTION_SQL = """
+WITH RECURSIVE cur AS (
+    SELECT id AS node, parent_asset__c AS parent FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id ORDER BY systemmodstamp_mst DESC NULLS LAST, etl_create_date DESC NULLS LAST,
+                status DESC NULLS LAST, price DESC NULLS LAST, quantity DESC NULLS LAST) AS rn
+        FROM contract_assets
+    ) WHERE rn = 1
+),
+edges AS (SELECT c.node, c.parent FROM cur c JOIN cur p ON c.parent = p.node),
+walk(start, node, depth, seen, cyc) AS (
+    SELECT node, node, 0, [node], false FROM cur
+    UNION ALL
+    SELECT w.start, e.parent, w.depth + 1, list_append(w.seen, e.parent), list_contains(w.seen, e.parent)
+    FROM walk w JOIN edges e ON w.node = e.node WHERE NOT w.cyc
+),
+ends AS (SELECT start, max(depth) AS depth, bool_or(cyc) AS cyc FROM walk GROUP BY start),
+tops AS (SELECT e.start, w.node AS root, e.depth, e.cyc FROM ends e JOIN walk w ON w.start = e.start AND w.depth = e.depth)
+SELECT t.start AS asset_id,
+    CASE WHEN t.cyc THEN NULL ELSE t.root END AS root_asset_id,
+    CASE WHEN t.cyc THEN NULL ELSE CAST(t.depth AS INTEGER) END AS depth,
+    CASE WHEN NOT t.cyc AND c.parent IS NOT NULL AND c.parent NOT IN (SELECT node FROM cur) THEN 'y' ELSE 'n' END AS orphan
+FROM tops t JOIN cur c ON c.node = t.root
+"""
+
+REFERENCE_SQL.update(
+    {
+        "customer_hierarchy_snapshot": CUSTOMER_HIERARCHY_SNAPSHOT_SQL,
+        "properties_latest_build": PROPERTIES_LATEST_BUILD_SQL,
+        "listings_latest_build": LISTINGS_LATEST_BUILD_SQL,
+        "daily_kpi_rollup": DAILY_KPI_ROLLUP_SQL,
+        "pending_source_days": PENDING_SOURCE_DAYS_SQL,
+        "hourly_completeness_report": HOURLY_COMPLETENESS_REPORT_SQL,
+        "reconcile_raw_to_processed": RECONCILE_RAW_TO_PROCESSED_SQL,
+        "asset_root_resolution": ASSET_ROOT_RESOLUTION_SQL,
+    }
+)
