@@ -1121,3 +1121,138 @@ REFERENCE_SQL.update(
         "asset_root_resolution": ASSET_ROOT_RESOLUTION_SQL,
     }
 )
+
+LISTING_ENGAGEMENT_DAILY_SQL = (
+    "WITH flags AS ("
+    + HIT_EVENT_FLAGS_SQL
+    + "), keys AS ("
+    + HIT_VALIDITY_KEYS_SQL.replace("visit_page_num AS visit_page_number,", "visit_page_num AS visit_page_number, post_page_event,")
+    + "), imps AS ("
+    + LISTING_IMPRESSIONS_SQL
+    + "), fact AS ("
+    + APP_HIT_FACT_LOAD_SQL
+    + "), leads AS ("
+    + LEADS_DEDUPE_LOAD_SQL
+    + "), cur AS ("
+    + LISTINGS_LATEST_BUILD_SQL
+    + """),
+w AS (
+    SELECT f.persist_listing_id AS listing_id, k.visit_date AS day, count(*) AS web_views
+    FROM keys k JOIN flags f USING (etl_ztg_id)
+    WHERE trim(lower(k.post_page_event)) = '0' AND f.persist_listing_id IS NOT NULL GROUP BY 1, 2
+),
+a AS (
+    SELECT i.listing_id, CAST(fa.mst_datetime AS DATE) AS day, count(*) AS app_impressions
+    FROM imps i JOIN fact fa USING (etl_ztg_id)
+    WHERE i.listing_id IS NOT NULL AND fa.mst_datetime IS NOT NULL GROUP BY 1, 2
+),
+l AS (
+    SELECT listing_id, try_strptime(mst_submit_date, '%Y%m%d')::DATE AS day, count(*) AS leads
+    FROM leads WHERE listing_id IS NOT NULL AND try_strptime(mst_submit_date, '%Y%m%d') IS NOT NULL GROUP BY 1, 2
+),
+k AS (SELECT listing_id, day FROM w UNION SELECT listing_id, day FROM a UNION SELECT listing_id, day FROM l)
+SELECT k.listing_id, k.day, CAST(coalesce(w.web_views, 0) AS BIGINT) AS web_views,
+    CAST(coalesce(a.app_impressions, 0) AS BIGINT) AS app_impressions, CAST(coalesce(l.leads, 0) AS BIGINT) AS leads,
+    c.listing_status AS current_status
+FROM k LEFT JOIN w USING (listing_id, day) LEFT JOIN a USING (listing_id, day) LEFT JOIN l USING (listing_id, day)
+LEFT JOIN cur c ON c.listing_id = k.listing_id
+"""
+)
+
+AGENT_PERFORMANCE_SUMMARY_SQL = (
+    "WITH hier AS ("
+    + CUSTOMER_HIERARCHY_SNAPSHOT_SQL
+    + "), clc AS ("
+    + CUSTOMER_LISTING_COUNTS_SQL
+    + "), leads AS ("
+    + LEADS_DEDUPE_LOAD_SQL
+    + "), roles AS ("
+    + HIT_ROLE_IDS_SQL
+    + "), keys AS ("
+    + HIT_VALIDITY_KEYS_SQL.replace("visit_page_num AS visit_page_number,", "visit_page_num AS visit_page_number, post_page_event,")
+    + """),
+agents AS (SELECT DISTINCT agent_mls_set_id, agent_advertiser_id FROM hier WHERE agent_mls_set_id IS NOT NULL),
+live AS (SELECT customer_mls_set_id, sum(listing_count) AS n FROM clc GROUP BY 1),
+lc AS (SELECT agent_id, count(*) AS n FROM leads WHERE agent_id IS NOT NULL GROUP BY 1),
+views AS (
+    SELECT r.agent_advertiser_id, count(*) AS n FROM roles r JOIN keys k USING (etl_ztg_id)
+    WHERE trim(lower(k.post_page_event)) = '0' AND r.agent_advertiser_id IS NOT NULL GROUP BY 1
+)
+SELECT a.agent_mls_set_id, a.agent_advertiser_id,
+    CAST(coalesce(live.n, 0) AS BIGINT) AS live_listings, CAST(coalesce(lc.n, 0) AS BIGINT) AS leads,
+    CAST(coalesce(views.n, 0) AS BIGINT) AS web_views
+FROM agents a
+LEFT JOIN live ON live.customer_mls_set_id = a.agent_mls_set_id
+LEFT JOIN lc ON lc.agent_id = a.agent_advertiser_id
+LEFT JOIN views ON views.agent_advertiser_id = a.agent_advertiser_id
+"""
+)
+
+
+def _like_any(col: str, subs) -> str:
+    return "(" + " OR ".join(f"{col} LIKE '%{s}%'" for s in subs) + ")"
+
+
+def _click_type_case() -> str:
+    from ridgeline.functions.rules import CLICK_TYPE_RULES
+
+    branches = []
+    for type_id, tags, pgvars, adtyps, chnls in CLICK_TYPE_RULES:
+        parts = [_like_any("g", tags)]
+        if pgvars:
+            parts.append(_like_any("v", pgvars))
+        if adtyps:
+            parts.append(_like_any("t", adtyps))
+        if chnls:
+            parts.append(_like_any("h", chnls))
+        branches.append(f"WHEN {' AND '.join(parts)} THEN {type_id}")
+    return "CASE " + " ".join(branches) + " END"
+
+
+TAGGED_EVENTS_SQL = f"""
+WITH c AS (
+    SELECT DISTINCT ON (etl_ztg_id) *, lower(params__querystring__ptnid) AS g, lower(params__querystring__pgvar) AS v,
+        lower(params__querystring__adtyp) AS t, lower(params__querystring__chnl) AS h
+    FROM tag_clicks
+)
+SELECT etl_ztg_id, CAST({_click_type_case()} AS INTEGER) AS ptnid, params__querystring__ptnid AS raw_ptnid,
+    params__querystring__visitor AS visitor_id, params__querystring__session AS visit_id,
+    params__querystring__page AS page_type, params__querystring__pgvar AS page_variance_id,
+    params__querystring__chnl AS channel_id, params__querystring__adtyp AS ad_type, params__querystring__lid AS listing_id,
+    strptime(year || '-' || month || '-' || day || ' ' || hour, '%Y-%m-%d %H') AS mst_datetime
+FROM c
+"""
+
+WEB_HIT_DAILY_LOAD_SQL = """
+WITH complete AS (SELECT year, month, day FROM web_hits GROUP BY ALL HAVING count(DISTINCT hour) = 24),
+v AS (
+    SELECT DISTINCT ON (etl_ztg_id) * FROM web_hits JOIN complete USING (year, month, day)
+    WHERE exclude_hit = '0' AND hit_source IN ('1', '2')
+)
+SELECT year || month || day AS event_date, CAST(count(*) AS BIGINT) AS hit_count,
+    min(post_cust_hit_datetime_mst) AS first_event, max(post_cust_hit_datetime_mst) AS last_event
+FROM v GROUP BY 1
+"""
+
+LOAD_DAYS_RANGE_SQL = """
+WITH complete AS (
+    SELECT year || month || day AS source_day FROM web_hits
+    WHERE year || month || day BETWEEN '20260305' AND '20260326'
+    GROUP BY 1 HAVING count(DISTINCT hour) = 24 ORDER BY 1 DESC LIMIT 9
+),
+v AS (
+    SELECT DISTINCT ON (etl_ztg_id) *, year || month || day AS source_day FROM web_hits
+    WHERE exclude_hit = '0' AND hit_source IN ('1', '2') AND year || month || day IN (SELECT source_day FROM complete)
+)
+SELECT source_day, CAST(count(*) AS BIGINT) AS row_count FROM v GROUP BY 1
+"""
+
+REFERENCE_SQL.update(
+    {
+        "listing_engagement_daily": LISTING_ENGAGEMENT_DAILY_SQL,
+        "agent_performance_summary": AGENT_PERFORMANCE_SUMMARY_SQL,
+        "tagged_events": TAGGED_EVENTS_SQL,
+        "web_hit_daily_load": WEB_HIT_DAILY_LOAD_SQL,
+        "load_days_range": LOAD_DAYS_RANGE_SQL,
+    }
+)
