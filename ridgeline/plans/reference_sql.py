@@ -1256,3 +1256,31 @@ REFERENCE_SQL.update(
         "load_days_range": LOAD_DAYS_RANGE_SQL,
     }
 )
+
+VISITOR_IDENTITY_COMPONENTS_SQL = (
+    "WITH RECURSIVE"
+    + _VALID
+    + """,
+links AS (
+    SELECT DISTINCT post_visid_high || '-' || post_visid_low AS node, nullif(trim(post_evar68), '') AS attr
+    FROM valid WHERE post_visid_high || '-' || post_visid_low IS NOT NULL
+),
+edges AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM links a JOIN links b ON a.attr = b.attr),
+reach(node, other) AS (
+    SELECT DISTINCT node, node FROM links
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+),
+comp AS (SELECT node, min(other) AS component_id FROM reach GROUP BY node),
+sizes AS (SELECT component_id, count(*) AS component_size FROM comp GROUP BY 1),
+members AS (
+    SELECT c.component_id, count(DISTINCT l.attr) AS member_count
+    FROM comp c JOIN links l ON l.node = c.node WHERE l.attr IS NOT NULL GROUP BY 1
+)
+SELECT c.node AS visitor_id, c.component_id, CAST(s.component_size AS BIGINT) AS component_size,
+    CAST(coalesce(m.member_count, 0) AS BIGINT) AS member_count
+FROM comp c JOIN sizes s USING (component_id) LEFT JOIN members m USING (component_id)
+"""
+)
+
+REFERENCE_SQL["visitor_identity_components"] = VISITOR_IDENTITY_COMPONENTS_SQL
