@@ -1284,3 +1284,28 @@ FROM comp c JOIN sizes s USING (component_id) LEFT JOIN members m USING (compone
 )
 
 REFERENCE_SQL["visitor_identity_components"] = VISITOR_IDENTITY_COMPONENTS_SQL
+
+REPARTITION_BY_EVENT_TIME_SQL = """
+SELECT etl_ztg_id, post_cust_hit_datetime_mst,
+    strftime(post_cust_hit_datetime_mst, '%Y') AS year, strftime(post_cust_hit_datetime_mst, '%m') AS month,
+    strftime(post_cust_hit_datetime_mst, '%d') AS day, strftime(post_cust_hit_datetime_mst, '%H') AS hour
+FROM web_hits
+WHERE strptime(year || '-' || month || '-' || day || ' ' || hour, '%Y-%m-%d %H') >= TIMESTAMP '2026-03-10 00:00:00'
+  AND strptime(year || '-' || month || '-' || day || ' ' || hour, '%Y-%m-%d %H') < TIMESTAMP '2026-03-12 00:00:00'
+"""
+
+REPARTITION_BY_SOURCE_PATH_SQL = """
+SELECT etl_ztg_id, etl_source_filename,
+    CASE WHEN regexp_matches(etl_source_filename, '(^|/)year=') THEN regexp_extract(etl_source_filename, '(^|/)year=([^/]*)', 2) END AS year,
+    CASE WHEN regexp_matches(etl_source_filename, '(^|/)month=') THEN regexp_extract(etl_source_filename, '(^|/)month=([^/]*)', 2) END AS month,
+    CASE WHEN regexp_matches(etl_source_filename, '(^|/)day=') THEN regexp_extract(etl_source_filename, '(^|/)day=([^/]*)', 2) END AS day,
+    CASE WHEN regexp_matches(etl_source_filename, '(^|/)hour=') THEN regexp_extract(etl_source_filename, '(^|/)hour=([^/]*)', 2) END AS hour
+FROM web_hits
+"""
+
+REFERENCE_SQL.update(
+    {
+        "repartition_by_event_time": REPARTITION_BY_EVENT_TIME_SQL,
+        "repartition_by_source_path": REPARTITION_BY_SOURCE_PATH_SQL,
+    }
+)
