@@ -153,25 +153,3 @@ def latest_as_of(
     """
     ranked = latest_per_key(df.filter(F.col(cutoff_col) < F.lit(cutoff)), keys, orders)
     return ranked.filter(keep) if keep is not None else ranked
-
-
-def active_at(df: DataFrame, t, start: str, end: str, closed_start: bool = False) -> DataFrame:
-    """Versions valid at instant ``t``: ``start < t <= end`` (or ``start <= t``)."""
-    lo = F.col(start) <= F.lit(t) if closed_start else F.col(start) < F.lit(t)
-    return df.filter(lo & (F.lit(t) <= F.col(end)))
-
-
-def flag_primary(df: DataFrame, owner: list[str], explicit: Column, only_when: Column | None = None) -> Column:
-    """A non-blank explicit flag wins; else ``'1'`` for an owner's only row; else ``'0'``.
-
-    Returns an expression; the owner count is a window count, which Spark
-    evaluates per owner group after one shuffle on the owner.
-    """
-    cnt = F.count(F.lit(1)).over(Window.partitionBy(*owner))
-    flag = F.trim(explicit)
-    out = (
-        F.when(flag.isNotNull() & (flag != ""), flag)
-        .when(cnt == 1, F.lit("1"))
-        .otherwise(F.lit("0"))
-    )
-    return F.when(only_when, out) if only_when is not None else out

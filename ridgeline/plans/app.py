@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
 from ridgeline.functions.columns import typed_select, digits_after, is_all_digits, norm
-from ridgeline.plans.lookups import calendar, lookup, small_lookup
+from ridgeline.plans.lookups import calendar, lookup
 from ridgeline.plans.web import visit_summary
 from ridgeline.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def event_types(spark: SparkSession, root: str) -> DataFrame:
         F.col("col_01").alias("event_type_group"),
         F.col("col_02").alias("event_type_description"),
     )
-    return small_lookup(spark, root, picked)
+    return picked
 
 
 def classify_beacons(beacons: DataFrame) -> DataFrame:

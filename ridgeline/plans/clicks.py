@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
 from ridgeline.functions.columns import typed_select
-from ridgeline.operators.joins import bounded_broadcast
-from ridgeline.plans.lookups import lookup, small_lookup
+from ridgeline.plans.lookups import lookup
 from ridgeline.sources.tables import read_table
 
 Q = "params__querystring__"
@@ -89,7 +88,7 @@ TAGGED_CLICKS_COLUMNS = (
 def click_patterns(spark: SparkSession, root: str) -> DataFrame:
     pats = lookup(spark, root, "click_pattern")
     picked = pats.select(F.col("col_00").try_cast("int").alias("pattern_id"), F.col("col_01").alias("pattern"))
-    return small_lookup(spark, root, picked)
+    return picked
 
 
 def pattern_matches(tags: DataFrame, patterns: DataFrame, mode: str = "all") -> DataFrame:
@@ -130,7 +129,7 @@ def regex_typed_clicks(clicks: DataFrame, patterns: DataFrame, mode: str = "all"
     staged = clicks.withColumn("__tag", F.lower(F.col(Q + "ptnid")))
     tags = staged.select("__tag").filter(F.col("__tag").isNotNull()).distinct()
     matches = pattern_matches(tags, patterns, mode)
-    joined = staged.join(bounded_broadcast(matches), "__tag", "left")
+    joined = staged.join(matches, "__tag", "left")
     g = F.col("__tag")
     v = F.lower(F.col(Q + "pgvar"))
     h = F.lower(F.col(Q + "chnl"))

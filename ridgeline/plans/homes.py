@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import typed_select, numeric_key
-from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
 
 # Text timestamp layouts seen in the logs, tried in order.
@@ -23,9 +22,9 @@ CONTACT_TYPES = {"1": "phone", "2": "fax", "3": "email"}
 
 
 def parse_text_time(x: str | Column) -> Column:
-    """A text timestamp in any known layout; long values are cut to milliseconds (23 characters)."""
-    c = F.substring(F.trim(F.col(x) if isinstance(x, str) else x), 1, 23)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TEXT_TIME_FORMATS])
+    """A text timestamp in any known layout, to the microsecond; an offset is applied."""
+    c = F.trim(F.col(x) if isinstance(x, str) else x)
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TEXT_TIME_FORMATS], c.try_cast("timestamp"))
 
 
 def builders(log: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def communities(rental: DataFrame, phones: DataFrame, senior: DataFrame, contact
         *[F.max(F.when(t == k, F.col("value"))).alias(v) for k, v in CONTACT_TYPES.items()]
     )
     city = cities.select(F.col("cityid"), F.col("city"), F.col("state"))
-    s = s.join(pivot, "propid", "left").join(bounded_broadcast(city), "cityid", "left").select(
+    s = s.join(pivot, "propid", "left").join(city, "cityid", "left").select(
         F.lit("senior").alias("source"),
         F.col("propid").alias("community_id"),
         F.col("name").alias("community_name"),

@@ -25,7 +25,6 @@ from ridgeline.plans.lookups import (
     DAILY_LOAD_DEPENDENCIES,
     assert_dependencies,
     dependency_counts,
-    lookup_row_bound,
     lookup_rows,
 )
 from ridgeline.sources import readers, writers
@@ -405,22 +404,36 @@ def record_batch(spark: SparkSession, ledger: str, batch_number: int, source: li
 
 
 def load_lead_batch(spark: SparkSession, raw: DataFrame, target: str, batch: list[tuple]) -> list[str]:
-    """Deduplicate a batch together with the target partitions it touches; overwrite only those partitions."""
+    """Deduplicate a batch together with the stored leads it touches; overwrite only their partitions.
+
+    Touched are the submit dates of the batch and those under which its
+    identities are stored already, so a lead has one row in the whole table.
+    """
     cond = F.lit(False)
     for y, m, d in batch:
         cond = cond | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
     new = leads.lead_fields(raw.filter(cond))
-    touched = [r[0] for r in new.select("mstleadsubmitdate").distinct().collect()]
+    dates = new.select("mstleadsubmitdate")
     merged = new
     if writers.path_exists(spark, target):
         schema = readers.partition_schema_as_text(spark, target, ["mstleadsubmitdate"])
-        old = spark.read.schema(schema).parquet(target).filter(F.col("mstleadsubmitdate").isin(*touched))
+        stored = leads.with_identity(spark.read.schema(schema).parquet(target))
+        same = [stored[c].eqNullSafe(F.col(f"new.{c}")) for c in leads.IDENTITY_PARTS]
+        again = stored.join(leads.with_identity(new).select(*leads.IDENTITY_PARTS).distinct().alias("new"), same, "left_semi")
+        touched = [r[0] for r in dates.union(again.select("mstleadsubmitdate")).distinct().collect()]
+        old = stored.filter(F.col("mstleadsubmitdate").isin(*touched))
         merged = merged.unionByName(old.select(*merged.columns))
+    else:
+        touched = [r[0] for r in dates.distinct().collect()]
     winners = leads.latest_raw_leads(merged)
     # stage before replacing partitions that were read to build the merge
     staging = fresh_dir(spark, "lead-stage")
     winners.write.mode("overwrite").parquet(staging)
-    writers.overwrite_partitions(spark.read.parquet(staging), target, ["mstleadsubmitdate"])
+    staged = spark.read.schema(winners.schema).parquet(staging)
+    writers.overwrite_partitions(staged, target, ["mstleadsubmitdate"])
+    left = {r[0] for r in staged.select("mstleadsubmitdate").distinct().collect()}
+    for date in set(touched) - left:  # all its leads were submitted again on another day
+        staged.limit(0).drop("mstleadsubmitdate").write.mode("overwrite").parquet(f"{target}/mstleadsubmitdate={date}")
     return touched
 
 
@@ -578,9 +591,8 @@ def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
     history_store(base).write.mode("overwrite").partitionBy("bucket", "year").parquet(hist_path)
     hist_keys = listings.listing_history(base).select("__key")
     props = read_table(spark, root, "property_changes")
-    bound = lookup_row_bound(spark, root)
-    geo = listings.flatten_geography(lookup_rows(spark, root), bound)
-    cur = listings.listing_latest(base, hist_keys, listings.property_latest(props), geo, geography_rows=bound)
+    geo = listings.flatten_geography(lookup_rows(spark, root))
+    cur = listings.listing_latest(base, hist_keys, listings.property_latest(props), geo)
     cur.select(*CURRENT_STORE_COLUMNS).write.mode("overwrite").parquet(cur_path)
     merge_history(spark, hist_path, delta)
     merged = merge_current(spark.read.parquet(cur_path), delta, spark.read.parquet(hist_path))

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import typed_select, numeric_key, yn
-from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import asc, desc, latest_per_key
-from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
+from ridgeline.plans.lookups import lookup_rows
 from ridgeline.plans.places import flatten_geography
 from ridgeline.sources.writers import publish_staged
 from ridgeline.sources.tables import read_table
@@ -119,7 +118,6 @@ def listing_latest(
     properties: DataFrame,
     geography: DataFrame,
     horizon: dt.datetime = HORIZON,
-    geography_rows: int | None = None,
 ) -> DataFrame:
     """Newest version per listing, kept if open and its key is not in history."""
     ranked = latest_per_key(conform_listings(log), ["listingid"], LATEST_ORDER)
@@ -130,15 +128,15 @@ def listing_latest(
     )
     geo = geography.select(F.col("postal_code").alias("__postal"), "county_name", "state_name")
     cur = cur.join(props, F.col("property_id") == F.col("__pid"), "left")
-    cur = cur.join(bounded_broadcast(geo, known_rows=geography_rows), F.col("listing_postal_code") == F.col("__postal"), "left")
+    cur = cur.join(geo, F.col("listing_postal_code") == F.col("__postal"), "left")
     return cur.withColumn("bucket", F.lit("latest")).withColumn("year", F.lit("9999"))
 
 
-def listings_latest_from(log: DataFrame, prop_log: DataFrame, rows: DataFrame, row_bound: int | None = None) -> DataFrame:
+def listings_latest_from(log: DataFrame, prop_log: DataFrame, rows: DataFrame) -> DataFrame:
     history = listing_history(log)
     props = property_latest(prop_log)
-    geo = flatten_geography(rows, row_bound)
-    out = listing_latest(log, history.select("__key"), props, geo, geography_rows=row_bound)
+    geo = flatten_geography(rows)
+    out = listing_latest(log, history.select("__key"), props, geo)
     return typed_select(out, LISTING_LATEST_COLUMNS)
 
 
@@ -148,7 +146,6 @@ def listings_latest_build(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "listing_changes"),
         read_table(spark, root, "property_changes"),
         lookup_rows(spark, root),
-        lookup_row_bound(spark, root),
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import typed_select
-from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
 from ridgeline.sources.tables import read_table
 
@@ -53,25 +52,6 @@ def lookup_rows(spark: SparkSession, root: str) -> DataFrame:
     return with_file_version(read_table(spark, root, "lookup_rows"))
 
 
-_LOOKUP_SIZES: dict[str, int] = {}
-
-
-def lookup_row_bound(spark: SparkSession, root: str) -> int:
-    """Rows of the whole lookup table: a bound on every lookup derived from it.
-
-    Counting a Parquet table reads only file footers; the result is kept per
-    folder for the life of the process.
-    """
-    if root not in _LOOKUP_SIZES:
-        _LOOKUP_SIZES[root] = read_table(spark, root, "lookup_rows").count()
-    return _LOOKUP_SIZES[root]
-
-
-def small_lookup(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Broadcast a frame derived from the lookup table when the table is within the broadcast bound."""
-    return bounded_broadcast(df, known_rows=lookup_row_bound(spark, root))
-
-
 def newest_by_id(rows: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per (lookup_name, col_00) from the newest file holding that id."""
     if names is not None:
@@ -167,4 +147,4 @@ def calendar(spark: SparkSession, root: str) -> DataFrame:
         F.to_date("col_01").alias("week_start"),
         F.to_date("col_02").alias("month_start"),
     )
-    return small_lookup(spark, root, dates)
+    return dates

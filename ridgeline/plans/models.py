@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.columns import typed_select
 from ridgeline.operators.versions import desc, latest_per_key
 from ridgeline.plans import listings, web
-from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
+from ridgeline.plans.lookups import lookup_rows
 from ridgeline.sources.tables import read_table
 
 HOLDOUT_MODULUS = 5
@@ -54,7 +54,7 @@ def price_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current listings with a positive price and the rental flag of their version."""
     log = read_table(spark, root, "listing_changes")
     cur = listings.listings_latest_from(
-        log, read_table(spark, root, "property_changes"), lookup_rows(spark, root), lookup_row_bound(spark, root)
+        log, read_table(spark, root, "property_changes"), lookup_rows(spark, root)
     )
     flags = latest_per_key(
         log.select("listingid", "listingdimkey", "isrental", "etl_create_date"),

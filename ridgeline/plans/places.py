@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.columns import typed_select
-from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.operators.versions import desc, latest_per_key
-from ridgeline.plans.lookups import lookup_row_bound, lookup_rows
+from ridgeline.plans.lookups import lookup_rows
 from ridgeline.sources.tables import read_table
 
 # Geography levels from the postal code up to the country.
@@ -43,17 +42,13 @@ def geo_level(levels: DataFrame, level: str) -> DataFrame:
     )
 
 
-def flatten_geography(rows: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Postal codes joined up the chain; a broken link leaves that level and higher NULL.
-
-    ``row_bound`` bounds the rows of every level (the lookup table's size);
-    without it each level is counted before it is broadcast.
-    """
+def flatten_geography(rows: DataFrame) -> DataFrame:
+    """Postal codes joined up the chain; a broken link leaves that level and higher NULL."""
     levels = geo_levels(rows)
     out = geo_level(levels, "postal")
     for child, parent in zip(GEO_LEVELS, GEO_LEVELS[1:]):
         out = out.join(
-            bounded_broadcast(geo_level(levels, parent), known_rows=row_bound),
+            geo_level(levels, parent),
             F.col(f"{child}_parent") == F.col(f"{parent}_id"),
             "left",
         )
@@ -63,7 +58,7 @@ def flatten_geography(rows: DataFrame, row_bound: int | None = None) -> DataFram
 
 def geography_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One row per postal code with county, metro, state, subregion, region and country."""
-    return flatten_geography(lookup_rows(spark, root), lookup_row_bound(spark, root))
+    return flatten_geography(lookup_rows(spark, root))
 
 
 # ---------------------------------------------------------------- deeds

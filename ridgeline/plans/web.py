@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
 from ridgeline.functions.columns import typed_select, digits_after, is_all_digits, norm, strict_concat, yn
-from ridgeline.plans.lookups import calendar, lookup, small_lookup
+from ridgeline.plans.lookups import calendar, lookup
 from ridgeline.sources.tables import read_table
 
 
@@ -59,7 +59,7 @@ def devices(spark: SparkSession, root: str) -> DataFrame:
         F.col("col_03").alias("__device_type"),
         F.col("col_04").alias("__device_os"),
     )
-    return small_lookup(spark, root, picked)
+    return picked
 
 
 def with_platform(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _legacy_tokens() -> Column:
 
     def toks(col: str) -> Column:
         parts = F.split(F.regexp_replace(norm(col), "-", "_"), ":")
-        return F.coalesce(F.slice(parts, 2, 1_000_000), F.array().cast("array<string>"))
+        return F.coalesce(F.filter(parts, lambda _, i: i > 0), F.array().cast("array<string>"))
 
     return F.concat(toks("post_prop31"), toks("post_prop32"))
 

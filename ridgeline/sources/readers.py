@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.operators.joins import bounded_broadcast
 
 
 def read_parquet_merged(spark: SparkSession, *paths: str) -> DataFrame:
@@ -99,44 +98,46 @@ def read_with_daily_headers(
     )
     headers = headers.withColumn("__hwidth", F.size("__names")).dropDuplicates(["__hday", "__hwidth"])
     paired = lines.join(
-        bounded_broadcast(headers),
+        headers,
         (F.col("__day") == F.col("__hday")) & (F.col("__width") == F.col("__hwidth")),
         "inner",
     )
     return paired.select("source_file", F.map_from_arrays("__names", "__values").alias("fields"))
 
 
-def read_lookup_files(spark: SparkSession, path: str, n_fields: int = 5) -> DataFrame:
+def _positional(df: DataFrame, fields: str, width: int | None) -> list:
+    """``col_00``... for each position of an array column; without ``width``, as many as its longest array has."""
+    if width is None:
+        width = df.agg(F.max(F.size(fields))).first()[0] or 0
+    return [F.get(F.col(fields), i).alias(f"col_{i:02d}") for i in range(width)]
+
+
+def read_lookup_files(spark: SparkSession, path: str, n_fields: int | None = None) -> DataFrame:
     """Headerless tab-separated lookup files as positional text columns plus each row's file path.
 
-    Rows shorter than ``n_fields`` get NULL in the missing positions, the
-    same shape as the ``lookup_rows`` table.
+    There are as many columns as the widest row has fields, unless
+    ``n_fields`` asks for fewer; shorter rows get NULL.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"), literal_split(F.col("value"), "\t").alias("__f")
     )
-    return lines.select("file_path", *[F.get(F.col("__f"), i).alias(f"col_{i:02d}") for i in range(n_fields)])
+    return lines.select("file_path", *_positional(lines, "__f", n_fields))
 
 
 # ---------------------------------------------------------------- archives
 
-ARCHIVE_FIELDS = 5
+ARCHIVE_SCHEMA = "archive_path string, member_name string, fields array<string>, error string"
 
 
-def archive_schema(n_fields: int = ARCHIVE_FIELDS) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("archive_path", T.StringType()),
-            T.StructField("member_name", T.StringType()),
-            *[T.StructField(f"col_{i:02d}", T.StringType()) for i in range(n_fields)],
-            T.StructField("error", T.StringType()),
-        ]
-    )
-
+def member_lines(data: str) -> list[str]:
+    """Lines end at a line feed, with or without a carriage return before it; other separators are text."""
+    lines = data.split("\n")
+    if lines[-1] == "":
+        lines.pop()
+    return [line.removesuffix("\r") for line in lines]
 
-def _extract_member(member: str, n_fields: int):
-    cols = [f"col_{i:02d}" for i in range(n_fields)]
 
+def _extract_member(member: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -146,29 +147,28 @@ def _extract_member(member: str, n_fields: int):
                         names = [m for m in tar.getmembers() if m.isfile() and m.name.rsplit("/", 1)[-1] == member]
                         for m in names:
                             data = tar.extractfile(m).read().decode("utf-8", errors="replace")
-                            for line in data.splitlines():
-                                parts = line.split("\t")
-                                vals = [parts[i] if i < len(parts) else None for i in range(n_fields)]
-                                rows.append([path, m.name, *vals, None])
+                            rows += [[path, m.name, line.split("\t"), None] for line in member_lines(data)]
                 except (tarfile.TarError, OSError, EOFError, ValueError) as exc:
-                    rows.append([path, None, *([None] * n_fields), f"{type(exc).__name__}: {exc}"])
-            yield pd.DataFrame(rows, columns=["archive_path", "member_name", *cols, "error"])
+                    rows.append([path, None, None, f"{type(exc).__name__}: {exc}"])
+            yield pd.DataFrame(rows, columns=["archive_path", "member_name", "fields", "error"])
 
     return run
 
 
-def read_archive_members(spark: SparkSession, glob: str, member: str, n_fields: int = ARCHIVE_FIELDS) -> DataFrame:
+def read_archive_members(spark: SparkSession, glob: str, member: str, n_fields: int | None = None) -> DataFrame:
     """One row per line of ``member`` in every ``.tar.gz`` matching ``glob``.
 
     Fields are positional (``col_00``...), split on tab, NULL where a line is
-    short. Archives without the member give no rows. An unreadable archive
+    short. There are as many as the widest line has, unless ``n_fields`` is
+    given. Archives without the member give no rows. An unreadable archive
     gives one row with ``error`` set instead of failing the job; see
     ``archive_errors``. An archive is never split (a gzip stream cannot be),
     so the job spreads whole archives over tasks and scales with their
     number.
     """
     files = spark.read.format("binaryFile").load(glob).select("path", "content")
-    return files.mapInPandas(_extract_member(member, n_fields), archive_schema(n_fields))
+    found = files.mapInPandas(_extract_member(member), ARCHIVE_SCHEMA)
+    return found.select("archive_path", "member_name", *_positional(found, "fields", n_fields), "error")
 
 
 def archive_rows(extracted: DataFrame) -> DataFrame:

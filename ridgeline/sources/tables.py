@@ -3,28 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-_SCANS: dict[tuple[str, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet input table ``name`` stored under ``root``.
 
     Tables are stored as ``<root>/<name>.parquet`` (a file or a folder).
-    Column pruning and filter pushdown reach the scan through Catalyst.
-    Input tables do not change while an application runs, so the scan (its
-    file listing and schema) is built once per application and path.
+    Column pruning and filter pushdown reach the scan through Catalyst. The
+    folder is listed anew on each call, so files that arrived since are read.
     """
-    path = os.path.join(root, f"{name}.parquet")
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _SCANS:
-        _SCANS[key] = spark.read.parquet(path)
-    return _SCANS[key]
+    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,8 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that stage files or cut lineage write below the folder named by
     ``spark.checkpoint.dir``; on a cluster that is a shared store every
-    executor can reach. Only when the session names none (a local run or a
-    test) does this pick a fresh local folder and register it.
+    executor can reach. Only when a local session names none does this pick
+    a fresh local folder and register it; a cluster session without one is an
+    error, because its executors could not read such a folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -41,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.match(r"local(\[[^\]]*\])?$", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="ridgeline-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -78,22 +78,24 @@ def publish_staged(df: DataFrame, target: str, partition_by: list[str] | None =
     """Write ``df`` to a staging folder next to ``target``, then promote it.
 
     Promotion is two renames: the current target moves aside to a sibling
-    folder named ``<target>.previous-<id>`` and the staging folder takes the
-    target's name. Readers see either the old table or the new one, never a
-    mix, and the staging folder no longer exists afterwards. Returns the
+    folder named ``_previous-<id>`` and the staging folder takes the
+    target's name. Names that begin with ``_`` are not read as data, so both
+    may lie inside a partitioned table. The staging folder no longer exists
+    afterwards. Returns the
     path of the previous table (kept for the caller to retire), or None if
     there was none. Renames are atomic on HDFS-like stores; on object stores
     they are copies, so a single writer is assumed.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
-    staging = f"{target.rstrip('/')}.staging-{token}"
+    parent = target.rstrip("/").rsplit("/", 1)[0]
+    staging = f"{parent}/_staging-{token}"
     write_table(df, staging, "overwrite", partition_by)
     fs, tpath = _fs(spark, target)
     _, spath = _fs(spark, staging)
     previous = None
     if fs.exists(tpath):
-        previous = f"{target.rstrip('/')}.previous-{token}"
+        previous = f"{parent}/_previous-{token}"
         _, ppath = _fs(spark, previous)
         if not fs.rename(tpath, ppath):
             raise OSError(f"could not move {target} aside")

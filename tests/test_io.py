@@ -87,7 +87,7 @@ def test_publish_staged_replaces_target(spark, scratch_dir):
     previous = writers.publish_staged(spark.createDataFrame([(7, "a"), (8, "b")], "k int, v string"), target)
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [(7, "a"), (8, "b")]
     assert not os.path.exists(os.path.join(target, "stray"))
-    assert not [p for p in os.listdir(scratch_dir) if ".staging-" in p]
+    assert not [p for p in os.listdir(scratch_dir) if "staging" in p]
     assert previous is not None and os.path.exists(previous.replace("file:", ""))
 
 
@@ -160,3 +160,13 @@ def test_stamp_load(spark):
 
     out = stamp_load(spark.createDataFrame([(1,)], "v int"), dt.datetime(2026, 3, 1, 2, 3), "daily_load").first()
     assert out["etl_job_name"] == "daily_load" and out["etl_load_time"] == dt.datetime(2026, 3, 1, 2, 3)
+
+
+def test_archive_lines_end_only_at_line_feeds():
+    assert readers.member_lines("a\u2028b\tc\r\nd\x0ce\n") == ["a\u2028b\tc", "d\x0ce"]
+
+
+def test_lookup_files_keep_every_field(spark, scratch_dir):
+    write_text(os.path.join(scratch_dir, "wide", "a.tsv"), ["1\t2\t3\t4\t5\t6", "7"])
+    back = readers.read_lookup_files(spark, os.path.join(scratch_dir, "wide"))
+    assert sorted(map(tuple, back.drop("file_path").collect())) == [("1", "2", "3", "4", "5", "6"), ("7", None, None, None, None, None)]

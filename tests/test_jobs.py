@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.plans import incremental, listings, lookups
 from ridgeline.sources import readers
+from ridgeline.sources.tables import read_table
 
 
 def root():
@@ -60,11 +61,12 @@ def test_full_refresh_equals_batched_ledger_load(spark, scratch_dir):
 
 def test_listing_tables_publish_history_and_latest(spark, scratch_dir):
     target = os.path.join(scratch_dir, "listings")
-    listings.publish_listing_tables(spark, root(), target)
-    listings.publish_listing_tables(spark, root(), target)
+    for _ in range(3):
+        listings.publish_listing_tables(spark, root(), target)
     back = spark.read.parquet(target)
     hist = listings.listings_history_build(spark, root()).count()
     latest = listings.listings_latest_build(spark, root()).count()
+    assert back.count() == hist + latest
     assert back.filter("bucket = 'historical'").count() == hist
     assert back.filter("bucket = 'latest' AND CAST(year AS STRING) = '9999'").count() == latest
 
@@ -77,3 +79,24 @@ def test_lookup_publish_refuses_empty(spark, scratch_dir):
     with pytest.raises(ValueError):
         lookups.publish_lookups(refreshed.filter("lookup_name <> 'country'"), os.path.join(scratch_dir, "lk2"), ["country"])
     assert not os.path.exists(os.path.join(scratch_dir, "lk2"))
+
+
+def test_a_lead_submitted_again_on_another_day_has_one_row(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "leads-again")
+    raw = spark.read.parquet(os.path.join(root(), "lead_events.parquet")).limit(1).drop("year", "month", "day", "leadid", "etl_rd_arrival_day", "mstleadsubmitdate")
+
+    def delivery(day):
+        return raw.selectExpr("*", "'made-up-lead' AS leadid", f"'{day}' AS etl_rd_arrival_day", f"'202603{day}' AS mstleadsubmitdate", "'2026' AS year", "'03' AS month", f"'{day}' AS day")
+
+    for day in ("04", "05"):
+        incremental.load_lead_batch(spark, delivery(day), target, [("2026", "03", day)])
+    back = spark.read.parquet(target)
+    assert [str(r.mstleadsubmitdate) for r in back.collect()] == ["20260305"]
+
+
+def test_rows_that_arrive_later_are_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "late.parquet")
+    spark.range(5).write.parquet(path)
+    assert read_table(spark, scratch_dir, "late").count() == 5
+    spark.range(5).write.mode("append").parquet(path)
+    assert read_table(spark, scratch_dir, "late").count() == 10
