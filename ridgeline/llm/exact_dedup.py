@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from ridgeline.llm.store import written
 
 TABLE_BYTES = 128 << 20
-ROWS_OUT = 10_000
 
 
 class ContentTable:
@@ -69,7 +68,7 @@ class ContentTable:
 
 
 _FOLDED = "doc_id long, first_id long, text_sha256 string, text binary"
-_PLACED = "first_id long, keep_id long, group_size long, text binary, top_id long, copies long"
+_PLACED = "first_id long, root_id long, text binary"
 
 
 def _fold(room: int):
@@ -93,35 +92,18 @@ def _fold(room: int):
 
 
 def _place(room: int):
-    names = ["first_id", "keep_id", "group_size", "text", "top_id", "copies"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-
-    def rows(columns: list[list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, firsts, tops, copies = ContentTable(room), [], [], []
+        table, roots = ContentTable(room), []
         for batch in batches:
-            spilled = []
-            for first, text, top, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            firsts, found, spilled = batch.column(0).to_pylist(), [], []
+            for first, text in zip(firsts, batch.column(1)):
+                text = text.as_buffer().to_pybytes()
                 i = table.place(text)
-                if i < 0:
-                    spilled.append((first, None, None, text, top, n))
-                elif i == len(firsts):
-                    firsts.append([first]), tops.append(top), copies.append(n)
-                else:
-                    firsts[i].append(first)
-                    tops[i], copies[i] = max(tops[i], top), copies[i] + n
-            if spilled:
-                yield rows(list(zip(*spilled)))
-        done: list[tuple] = []
-        for ids, top, n in zip(firsts, tops, copies):
-            done.extend((first, top, n, None, None, None) for first in ids)
-            if len(done) >= ROWS_OUT:
-                yield rows(list(zip(*done)))
-                done = []
-        if done:
-            yield rows(list(zip(*done)))
+                if i == len(roots):
+                    roots.append(first)
+                found.append(None if i < 0 else roots[i])
+                spilled.append(text if i < 0 else None)
+            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), pa.array(found, pa.int64()), pa.array(spilled, pa.binary())], ["first_id", "root_id", "text"])
 
     return place
 
@@ -137,15 +119,17 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     folded = written(texts.mapInArrow(_fold(table_bytes), _FOLDED), "folded")
-    counted = folded.groupBy("first_id").agg(F.max("doc_id").alias("top_id"), F.count("*").alias("copies"))
-    rest = folded.where("text is not null").select("first_id", "text").join(counted, "first_id").select("first_id", "text", "top_id", "copies")
+    rest = folded.where("text is not null").select("first_id", "text")
     levels = []
     while True:
         dealt = rest.repartition(F.xxhash64("text", F.lit(len(levels))))
         level = written(dealt.mapInArrow(_place(table_bytes), _PLACED), "bucket")
-        levels.append(level.where("text is null").select("first_id", "keep_id", "group_size"))
-        rest = level.where("text is not null").select("first_id", "text", "top_id", "copies")
+        levels.append(level.where("text is null").select("first_id", "root_id"))
+        rest = level.where("text is not null").select("first_id", "text")
         if rest.isEmpty():
             break
-    groups = reduce(DataFrame.union, levels)
-    return folded.select("doc_id", "first_id", "text_sha256").join(groups, "first_id").select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    roots = reduce(DataFrame.union, levels)
+    counted = folded.groupBy("first_id").agg(F.max("doc_id").alias("top_id"), F.count("*").alias("copies"))
+    groups = counted.join(roots, "first_id").groupBy("root_id").agg(F.max("top_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    members = folded.select("doc_id", "first_id", "text_sha256").join(roots.join(groups, "root_id"), "first_id")
+    return members.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
