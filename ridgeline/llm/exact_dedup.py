@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.store import written
+from ridgeline.llm.store import remove, stored, written
+from ridgeline.sources.tables import fresh_dir
 
 TABLE_BYTES = 128 << 20
 
@@ -118,7 +119,8 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     bounds the texts that one task holds in memory.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    folded = written(texts.mapInArrow(_fold(table_bytes), _FOLDED), "folded")
+    folder = fresh_dir(docs.sparkSession, "folded")
+    folded = stored(texts.mapInArrow(_fold(table_bytes), _FOLDED), folder)
     rest = folded.where("text is not null").select("first_id", "text")
     levels = []
     while True:
@@ -128,6 +130,9 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
         rest = level.where("text is not null").select("first_id", "text")
         if rest.isEmpty():
             break
+    # every text has found its place: its copy need not outlast this call
+    folded = written(folded.drop("text"), "first-ids")
+    remove(docs.sparkSession, folder)
     roots = reduce(DataFrame.union, levels)
     counted = folded.groupBy("first_id").agg(F.max("doc_id").alias("top_id"), F.count("*").alias("copies"))
     groups = counted.join(roots, "first_id").groupBy("root_id").agg(F.max("top_id").alias("keep_id"), F.sum("copies").alias("group_size"))
