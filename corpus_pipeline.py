@@ -15,9 +15,15 @@ from ridgeline.llm.store import table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a recognisable language: those whose text is null or has no letters."""
-    found = language.identify(docs, language.prototypes(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drops documents without text or letters, and labels the others that have no ``lang`` with the one identified.
+
+    Languages are learned from the labels there are. Without any, nothing is
+    identified: documents stay, and their ``lang`` stays null.
+    """
+    found = language.identify(docs, language.prototypes(docs))
+    found = found.select("doc_id", F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred")).alias("lang_pred"))
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return docs.where(F.col("text").rlike(r"\p{L}")).join(found, "doc_id").select([lang if c == "lang" else c for c in docs.columns])
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

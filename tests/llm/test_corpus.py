@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridgeline.llm import decontaminate, exact_dedup, html_text, language, licences, line_dedup, mixing, near_dedup, personal_data, url_rules
 
 DOCS = "doc_id long, text string, source string, size string"  # the last name clashes with a result's
@@ -117,6 +119,15 @@ def test_terms_that_disclose_an_identifier(spark):
     assert len(spans) == len(texts) and {"Quillon", "q@x.example"} <= spans[0] and not spans[100]
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(1, "some text", None)]
+    pick = random.Random(9)
+    docs = [(i, " ".join(pick.choices(words.split(), k=12)), lang if i > 1 else None) for i, (lang, words) in enumerate([("aa", "the and of that with"), ("bb", "der die und nicht ein")] * 9)]
+    got = result(corpus_pipeline.known_language(spark, spark.createDataFrame(docs, "doc_id long, text string, lang string"), ""), "doc_id", "lang")
+    assert got == {i: (["aa", "bb"][i % 2],) for i in range(18)}
+
+
 def test_repeated_lines_go(spark):
     line = " ".join(made_up_words(6, 120))
     docs = [(1, f"{line}\nfirst"), (2, f"second\n{line.upper()}!"), (3, None), (4, ""), (5, "---\n---")]
