@@ -1,11 +1,11 @@
 """Personal data in texts: identifiers, and the terms that give them away.
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by
-their form. Other terms can reveal whose they are: a name that mostly stands
-beside one address discloses it. How strongly is measured over the whole
-corpus, as the information a term carries about an identifier: a term is
-disclosing if it stands near the identifier in several documents, and the
-identifier is near in most documents that have the term. Such terms are
+their form. Other terms can reveal whose they are: a name that mostly occurs
+in documents with one address discloses it, wherever in them it stands. How
+strongly is measured over the whole corpus, as the information a term carries
+about an identifier: a term is disclosing if several documents have both, and
+most documents that have the term have the identifier. Such terms are
 reported like the identifiers, and ``sanitise`` replaces both.
 """
 
@@ -27,12 +27,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SOLID = re.compile(r"\S+")
 TERM = re.compile(r"[^\W\d_]{3,}")
 KINDS = ("email", "ip", "card", "phone")
-NEAR = 60  # characters on either side in which terms count as near
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_FOUND = f"doc_id long, spans {_SPANS}, near array<struct<identifier:string,term:string>>"
+_FOUND = f"doc_id long, spans {_SPANS}, identifiers array<string>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_NEAR_TYPE = pa.list_(pa.struct([("identifier", pa.string()), ("term", pa.string())]))
 
 
 def luhn(digits: str) -> bool:
@@ -65,17 +63,27 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans, near = [], []
-        for text in batch.column(1).to_pylist():
-            text = text or ""
-            found = identifiers(text)
-            pairs = set()
-            for _, start, end in found:
-                for side in (text[max(0, start - NEAR) : start], text[end : end + NEAR]):
-                    pairs.update((text[start:end].lower(), term.lower()) for term in TERM.findall(side))
-            spans.append(found)
-            near.append(sorted(pairs))
-        yield pa.RecordBatch.from_arrays([batch.column(0), _structs(spans, _SPAN_TYPE), _structs(near, _NEAR_TYPE)], ["doc_id", "spans", "near"])
+        texts = [text or "" for text in batch.column(1).to_pylist()]
+        spans = [identifiers(text) for text in texts]
+        found = [sorted({text[start:end].lower() for _, start, end in of}) for text, of in zip(texts, spans)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), _structs(spans, _SPAN_TYPE), pa.array(found, pa.list_(pa.string()))], ["doc_id", "spans", "identifiers"])
+
+
+def other_terms(text: str, spans: list[tuple[int, int]]) -> set[str]:
+    """The lower-cased terms of a text that are not part of an identifier; ``spans`` are the identifiers' (start, end)."""
+    out, done = set(), 0
+    for start, end in [*sorted(spans), (len(text), len(text))]:
+        if start > done:
+            out.update(m[0].lower() for m in TERM.finditer(text, done, start))
+        done = max(done, end)
+    return out
+
+
+def _terms_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+        terms = [sorted(other_terms(text, [(s["start"], s["end"]) for s in spans])) for text, spans in rows]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.list_(pa.string()))], ["identifiers", "terms"])
 
 
 def _structs(rows: list[list[tuple]], kind: pa.DataType) -> pa.Array:
@@ -92,21 +100,33 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), _structs(spans, _SPAN_TYPE)], ["doc_id", "terms"])
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, documents: int, share: float) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, documents: int, share: float) -> DataFrame:
     """Terms that reveal an identifier: ``term``, ``identifier`` and ``bits``, the information gained.
 
-    ``near`` has ``doc_id``, ``identifier`` and ``term``. The pair must occur
-    in ``documents`` documents at least, and in ``share`` of those that
-    have the term anywhere. Texts are counted once however often copied.
+    ``docs`` has ``doc_id``, ``text`` and ``content`` (equal for equal texts),
+    ``found`` has ``doc_id``, ``spans`` and ``identifiers``. The two must
+    occur together in ``documents`` texts at least, and in ``share`` of those
+    that have the term. Texts are counted once however often copied.
+    Identifiers in fewer texts cannot qualify, so terms are counted only for
+    the others.
     """
-    together = near.groupBy("identifier", "term").agg(F.count_distinct("content").alias("both")).where(F.col("both") >= documents)
-    together = written(together, "together")
-    words = docs.select("content", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    having = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count_distinct("content").alias("having"))
-    spread = near.join(together.select("identifier").distinct(), "identifier", "left_semi").groupBy("identifier").agg(F.count_distinct("content").alias("carrying"))
+    hashes = docs.select("doc_id", "content")
+    firsts = hashes.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    copies = written(hashes.join(firsts, "content").where("doc_id > first").select("doc_id"), "copies")
+    found = found.join(copies, "doc_id", "left_anti")
+    carried = found.select("doc_id", F.explode("identifiers").alias("identifier"))
+    spread = carried.groupBy("identifier").agg(F.count("*").alias("carrying")).where(F.col("carrying") >= documents)
+    spread = written(spread, "carrying")
+    wanted = carried.join(spread, "identifier", "left_semi").groupBy("doc_id").agg(F.collect_list("identifier").alias("wanted"))
+    wanted = written(wanted.join(found.select("doc_id", "spans"), "doc_id"), "wanted")
+    beside = docs.join(wanted, "doc_id").select("wanted", "text", "spans").mapInArrow(_terms_beside, "identifiers array<string>, terms array<string>")
+    pairs = beside.select("terms", F.explode("identifiers").alias("identifier")).select("identifier", F.explode("terms").alias("term"))
+    together = written(pairs.groupBy("identifier", "term").agg(F.count("*").alias("both")).where(F.col("both") >= documents), "together")
+    words = docs.join(copies, "doc_id", "left_anti").select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    having = words.groupBy("term").agg(F.count("*").alias("having"))
     total = docs.select(F.count("*").alias("all"))
-    found = together.join(having, "term").join(spread, "identifier").where(F.col("both") >= share * F.col("having"))
-    return found.join(F.broadcast(total)).select("term", "identifier", F.log2(F.col("both") / F.col("having") * F.col("all") / F.col("carrying")).alias("bits"))
+    told = together.join(having, "term").join(spread, "identifier").where(F.col("both") >= share * F.col("having"))
+    return told.join(F.broadcast(total)).select("term", "identifier", F.log2(F.col("both") / F.col("having") * F.col("all") / F.col("carrying")).alias("bits"))
 
 
 def find_personal_data(docs: DataFrame, documents: int = 3, share: float = 0.5, bits: float = 3.0) -> DataFrame:
@@ -121,13 +141,12 @@ def find_personal_data(docs: DataFrame, documents: int = 3, share: float = 0.5,
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = written(docs.mapInArrow(_find, _FOUND), "identifiers")
     texts = docs.withColumn("content", F.xxhash64("text"))
-    near = found.where(F.size("near") > 0).select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    near = near.join(texts.select("doc_id", "content"), "doc_id")
-    flagged = written(disclosing_terms(texts, near, documents, share).where(F.col("bits") >= bits).select("term").distinct(), "disclosing")
+    flagged = written(disclosing_terms(texts, found, documents, share).where(F.col("bits") >= bits).select("term").distinct(), "disclosing")
     if flagged.isEmpty():
         return found.select("doc_id", "spans")
     words = docs.select("doc_id", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
     having = words.join(flagged, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    having = written(having, "having")  # texts are not shuffled if few have such terms
     located = docs.join(having, "doc_id").select("doc_id", "text", "terms").mapInArrow(_locate, f"doc_id long, terms {_SPANS}")
     return found.join(located, "doc_id", "left").select("doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))).alias("spans"))
 

@@ -119,6 +119,13 @@ def test_terms_that_disclose_an_identifier(spark):
     assert len(spans) == len(texts) and {"Quillon", "q@x.example"} <= spans[0] and not spans[100]
 
 
+def test_terms_far_from_the_identifier(spark):
+    texts = [f"Quillon {' '.join(made_up_words(20 + i, 60))} quill@x.example" for i in range(4)] + made_up_words(5, 200)  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans} for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[0] == {"Quillon", "quill@x.example"} and not spans[100]
+
+
 def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(1, "some text", None)]
