@@ -5,9 +5,10 @@ line per block element. Parts that are never content (menus, footers,
 adverts, scripts and the like, told by their tag, role or class) are left
 out as they pass. Over the remaining lines, the ratio of text to tags is
 smoothed with a Gaussian, so short lines between long ones share their
-neighbours' weight, and lines above the threshold mark the content. The
-region that holds them, an ``article`` or ``main`` element if the page has
-one, is returned whole: a heading or a short paragraph is part of the text.
+neighbours' weight, and lines above the threshold mark the content. Every
+container is a region. The smallest one that holds nearly all of the
+content's weight is returned whole: a heading, a list or a short paragraph is
+part of the text.
 """
 
 from __future__ import annotations
@@ -26,25 +27,39 @@ DROPPED = frozenset("head title script style noscript template nav header footer
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|comment-?list|respond|disqus)(?:$|[\s_-])", re.I)
+QUALIFIED = re.compile(r"(?<![^\s_-])(?:has|no|with)[_-]\S*", re.I)  # says what an element holds or lacks, not what it is
+CONTAINERS = frozenset("article div main section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def is_noise(names: str) -> bool:
+    """Whether class names or an id tell a part that is never content."""
+    return bool(NOISE.search(names) and NOISE.search(QUALIFIED.sub("", names)))
+
+
 class Lines(HTMLParser):
-    """Collects ``lines`` of (text, tags inside, region): the region is the innermost ``article`` or ``main``, or 0."""
+    """Collects ``lines`` of (text, tags inside, region) and the tree of regions.
+
+    A line's region is its innermost container, or 0 for the page. ``parents``
+    has the region around each region. Those in ``whole`` are not divided:
+    ``article`` and ``main`` elements, and containers with a heading of their own.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.dropped_at = 0  # depth at which a dropped part began
-        self.regions = [0]
-        self.region_count = 0
+        self.regions = [(0, 0)]  # depth and number of the open ones
+        self.parents = [0]
+        self.whole: set[int] = set()
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, self.regions[-1]))
+            self.lines.append((text, self.tags, self.regions[-1][1]))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -62,12 +77,14 @@ class Lines(HTMLParser):
             return
         self.open.append(tag)
         told = dict(attrs)
-        if tag in DROPPED or "hidden" in told or told.get("role") in ROLES or tag not in ("html", "body", "article", "main") and NOISE.search(f"{told.get('class') or ''} {told.get('id') or ''}"):
+        if tag in DROPPED or "hidden" in told or told.get("role") in ROLES or tag not in ("html", "body", "article", "main") and is_noise(f"{told.get('class') or ''} {told.get('id') or ''}"):
             self.end_line()
             self.dropped_at = len(self.open)
-        elif tag in ("article", "main"):
-            self.region_count += 1
-            self.regions.append(self.region_count)
+        elif tag in CONTAINERS:
+            self.parents.append(self.regions[-1][1])
+            self.regions.append((len(self.open), len(self.parents) - 1))
+        if tag in ("article", "main", *HEADINGS) and not self.dropped_at:
+            self.whole.add(self.regions[-1][1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in self.open:
@@ -77,20 +94,16 @@ class Lines(HTMLParser):
             if at > self.dropped_at:
                 del self.open[at - 1 :]
             elif tag == self.open[self.dropped_at - 1] or tag in BLOCKS:
-                del self.open[at - 1 :]
                 self.dropped_at = 0
-                if tag in ("article", "main"):
-                    self.end_region()
+                self.close_from(at)
             return
         if tag in BLOCKS:
             self.end_line()
-        for closed in self.open[at - 1 :]:
-            if closed in ("article", "main"):
-                self.end_region()
-        del self.open[at - 1 :]
+        self.close_from(at)
 
-    def end_region(self) -> None:
-        if len(self.regions) > 1:
+    def close_from(self, depth: int) -> None:
+        del self.open[depth - 1 :]
+        while self.regions[-1][0] >= depth:
             self.regions.pop()
 
     def handle_data(self, data: str) -> None:
@@ -107,7 +120,26 @@ def content_lines(ratios: np.ndarray, width: float) -> np.ndarray:
     return smooth >= smooth.mean() / 2
 
 
-def main_text(html: str | None, width: float = 1.5) -> str:
+def content_region(weights: np.ndarray, parents: list[int], whole: set[int], share: float) -> np.ndarray:
+    """Which regions make up the smallest one with ``share`` of the weight, itself and all inside it.
+
+    ``weights`` are those of the regions' own lines. Regions in ``whole`` are not divided further.
+    """
+    total = weights.copy()
+    for region in range(len(parents) - 1, 0, -1):  # parents come before what is inside them
+        total[parents[region]] += total[region]
+    chosen = 0
+    for region in range(1, len(parents)):
+        if parents[region] == chosen and chosen not in whole and total[region] >= share * total[0]:
+            chosen = region
+    inside = np.zeros(len(parents), bool)
+    inside[chosen] = True
+    for region in range(chosen + 1, len(parents)):
+        inside[region] = inside[parents[region]]
+    return inside
+
+
+def main_text(html: str | None, width: float = 1.5, share: float = 0.9) -> str:
     """The page's main text, one line per block; empty if there is none."""
     parser = Lines()
     parser.feed(html or "")
@@ -118,12 +150,9 @@ def main_text(html: str | None, width: float = 1.5) -> str:
     ratios = np.array([len(text) / (1 + tags) for text, tags, _ in parser.lines])
     content = content_lines(ratios, width)
     regions = np.array([region for _, _, region in parser.lines])
-    weight = np.bincount(regions[content], ratios[content], parser.region_count + 1)
-    if weight[1:].sum() > 0:  # the page marks its content
-        kept = regions > 0
-    else:
-        kept = content
-    return "\n".join(text for (text, _, _), keep in zip(parser.lines, kept) if keep)
+    weights = np.bincount(regions[content], ratios[content], len(parser.parents))
+    kept = content_region(weights, parser.parents, parser.whole, share)
+    return "\n".join(text for text, _, region in parser.lines if kept[region])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

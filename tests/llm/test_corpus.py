@@ -89,6 +89,15 @@ def test_html_main_text():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_html_keeps_the_long_text_beside_an_article():
+    long = [f"{i} " + "word " * 300 for i in range(4)]
+    items = [f"item {i} of a list with some short text" for i in range(12)]
+    text = "".join(f"<p>{p}</p>" for p in long[:2]) + "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>" + "".join(f"<p>{p}</p>" for p in long[2:])
+    page = f"<body class='layout has-sidebar'><div class='page with-nav'><div>{text}</div><article><h3>Other</h3><p>A teaser of some other page.</p></article></div></body>"
+    assert html_text.main_text(page).split("\n") == [p.strip() for p in [*long[:2], *items, *long[2:]]]
+    assert html_text.main_text("<div><p>Text</p><div class='no-border sidebar'>Aside</div></div>") == "Text"
+
+
 def test_licences(spark):
     docs = [(1, "Some text.\nReleased under the MIT licence!"), (2, "Copyright 2020 Somebody\n" + licences.KNOWN[-1][1].upper()), (3, None), (4, "a licence")]
     got = licences.scan_licences(spark.createDataFrame(docs, "doc_id long, text string"), licences.known_licences(spark))
