@@ -1,17 +1,25 @@
 """Licence scans by canonical digests.
 
-Texts are brought to a canonical form: lower case, no punctuation, no
-copyright lines, and one spelling where several are equivalent. The digest
+Texts are brought to a canonical form: lower case, no punctuation, no title
+or copyright lines, and one spelling where several are equivalent. The digest
 of a whole canonical text, or of a whole line of it, is then joined with the
-digests of known licences.
+digests of known licences: short notices, and the full texts in
+``licence_texts``, one file per SPDX identifier.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence texts and notices, by SPDX identifier.
+TEXTS = Path(__file__).parent / "licence_texts"
+#: What follows the licence itself in a full text, such as how to apply it, is often left out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+#: Short licence texts and notices, by SPDX identifier.
 KNOWN = (
     ("MIT", "Released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -48,6 +56,18 @@ SPELLINGS = (
     (r"\b(?:version|v) ?(?=\d)", ""),
 )
 
+#: Canonical lines that name a licence and its version, as above its text.
+TITLE = (
+    r"(?:the )?(?:mit|expat|isc|apache|mozilla public|gnu (?:lesser |affero )?general public|(?:(?:new|modified|revised|simplified) )?bsd(?: [23] clause)?|[23] clause bsd) license(?: (?:mit|expat|isc))?(?: [\d ]+)?"
+    r"|version [\d ]+(?:january|june|november) \d{4}|https? www apache org licenses"
+    r"|creative commons legal code|cc0 1 0 universal|attribution(?: \w+)* 4 0 international"
+)
+#: Canonical lines that say whose the copyright is. Lines of a licence's own text can begin with the word too.
+COPYRIGHT = (
+    r"(?:copyright )*c \d{4}\b.*|copyright c .*|all rights reserved"
+    r"|copyright (?!(?:also|and|are|as|disclaimer|doctrines|holders?|if|in|interests?|is|laws?|licenses?|like|line|notices?|on|or|owners?|ownership|patent|permission|rights?|statement|those|to|treaty|the (?:software|library|program))\b).+"
+)
+
 
 def canonical(text: Column) -> Column:
     """Lower case, single spaces for everything but letters and digits, one spelling of equivalents."""
@@ -59,14 +79,17 @@ def canonical(text: Column) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical lines of a text, without blank and copyright lines."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\n"), canonical)
-    return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^(?:copyright|c) (?:c )?\d{4}\b|^all rights reserved$"))
+    """The canonical lines of a text, without blank, title and copyright lines."""
+    lines = F.transform(F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("©"), F.lit("(c)")), r"\n"), canonical)
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(f"^(?:{TITLE}|{COPYRIGHT})$"))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in texts: ``licence`` and ``text``."""
-    return spark.createDataFrame(list(KNOWN), "licence string, text string")
+    """The built-in notices and full texts: ``licence`` and ``text``."""
+    full = [(file.stem, file.read_text("utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    terms = [(name, text[: text.index(TERMS_END) + shown]) for name, text in full if TERMS_END in text for shown in (0, len(TERMS_END))]
+    plain = [(name, re.sub(r"(?m)^ *\d\. ", "", text)) for name, text in full]  # bullets instead of numbers
+    return spark.createDataFrame([*KNOWN, *full, *terms, *plain], "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -98,6 +98,18 @@ def test_html_keeps_the_long_text_beside_an_article():
     assert html_text.main_text("<div><p>Text</p><div class='no-border sidebar'>Aside</div></div>") == "Text"
 
 
+def test_full_licence_texts(spark):
+    full = {file.stem: file.read_text("utf-8") for file in licences.TEXTS.glob("*.txt")}
+    mit = next(text for name, text in licences.KNOWN if name == "MIT" and len(text) > 500)
+    heads = ["MIT License\n\nCopyright (c) Microsoft Corporation.\n\n", "The MIT License (MIT)\n© 2020 Somebody\nCopyright Somebody Else\n"]
+    docs = [(name, text) for name, text in full.items()] + [("MIT", head + textwrap.fill(mit, width)) for head in heads for width in range(40, 100)]
+    docs += [(name, textwrap.fill(full[name], width)) for name in ("BSD-2-Clause", "BSD-3-Clause") for width in range(40, 100)]
+    docs += [("BSD-2-Clause", full["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* "))]
+    docs.append(("Apache-2.0", full["Apache-2.0"].split("   APPENDIX")[0]))
+    got = licences.scan_licences(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string"), licences.known_licences(spark))
+    assert {(r.doc_id, r.licence) for r in got.where("whole_text").collect()} == {(i, name) for i, (name, _) in enumerate(docs)}
+
+
 def test_licences(spark):
     docs = [(1, "Some text.\nReleased under the MIT licence!"), (2, "Copyright 2020 Somebody\n" + licences.KNOWN[-1][1].upper()), (3, None), (4, "a licence")]
     got = licences.scan_licences(spark.createDataFrame(docs, "doc_id long, text string"), licences.known_licences(spark))
