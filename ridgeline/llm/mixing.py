@@ -3,8 +3,10 @@
 Every document has a fixed pseudo-random place in its source. A source that
 needs part of its documents takes those up to a threshold, found from word
 counts per source and hash bucket: whole buckets are taken while they fit,
-and only the bucket at the boundary is divided further. Nothing is sorted,
-and only bucket sums are shuffled.
+and only the bucket at the boundary is divided further. A document at the
+boundary that is too long is passed over, and the search goes on behind it
+among those that still fit, until none does. Nothing is sorted, and only
+bucket sums are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.store import written
 
-BITS, LEVELS, PASSES = 12, 3, 2
+BITS, LEVELS = 12, 5  # places of 60 bits, so that no two documents share one
 
 
 def word_count(text: Column) -> Column:
@@ -57,7 +59,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     ``source_size``, ``target`` (of its source), ``taken`` (words, repeats
     counted) and ``copies``. Documents are taken whole, up to ``most``
     times. A document too long for what its source still needs is passed
-    over for shorter ones behind it. Null and blank texts have size 0;
+    over for shorter ones behind it, so in the end no source has a document
+    left that would fit. Null and blank texts have size 0;
     a null source is a source of its own. Reruns give the same result.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 64 - BITS * LEVELS)
@@ -68,25 +71,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     sources = sources.select(key.alias("key"), "source_size", "target", "whole", need.alias("need"), F.lit(0).cast("long").alias("edge"), F.expr("array()").cast("array<struct<low:long,high:long,longest:double>>").alias("ranges"))
     sources = written(sources, "sources")
     sized = sized.withColumn("key", key).drop("source")
-    for again in range(PASSES):
-        sources = sources.withColumn("low", F.col("edge")).withColumn("longest", F.col("need")).withColumn("end", F.lit(1 << BITS * LEVELS))
+    rest, longest = sized, F.lit(float("inf"))
+    while not rest.isEmpty():
+        sources = sources.withColumn("low", F.col("edge")).withColumn("longest", longest).withColumn("end", F.lit(1 << BITS * LEVELS))
         for level in reversed(range(LEVELS)):
-            width = 1 << BITS * level
-            inside = sized.join(sources.select("key", "edge", "end", "longest"), "key").where("place >= edge and place < end" + (" and size <= longest" if again else ""))
-            bucket = F.floor(F.col("place") / width)
-            sums = inside.groupBy("key", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
+            inside = rest.join(sources.select("key", "edge", "end"), "key").where("place >= edge and place < end")
+            sums = inside.groupBy("key", F.shiftright("place", BITS * level).alias("bucket")).agg(F.sum("size").alias("words"), F.min("place").alias("first"), F.max("place").alias("last"))
             sums = sums.withColumn("words", F.sum("words").over(Window.partitionBy("key").orderBy("bucket"))).join(sources.select("key", "need"), "key")
             fit = F.col("words") <= F.col("need")
-            found = sums.groupBy("key").agg(F.max(F.when(fit, F.col("words"))).alias("got"), F.min(F.when(~fit, F.col("bucket"))).alias("boundary"))
+            found = sums.groupBy("key").agg(F.max(F.when(fit, F.col("words"))).alias("got"), F.min(F.when(~fit, F.struct("bucket", "first", "last"))).alias("boundary"))
             sources = sources.join(found, "key", "left").select(
                 "key", "source_size", "target", "whole", "ranges", "low", "longest",
                 (F.col("need") - F.coalesce("got", F.lit(0))).alias("need"),
-                F.coalesce(F.col("boundary") * width, "end").alias("edge"),
-                F.coalesce((F.col("boundary") + 1) * width, "end").alias("end"),
+                F.coalesce("boundary.first", "end").alias("edge"),
+                F.coalesce(F.col("boundary.last") + 1, "end").alias("end"),
             )
             sources = written(sources, "sources")
-        longest = F.col("longest") if again else F.lit(float("inf"))
-        sources = sources.withColumn("ranges", F.concat("ranges", F.array(F.struct("low", F.col("edge").alias("high"), longest.alias("longest")))))
+            if sources.where("end > edge + 1").isEmpty():  # one document at every boundary
+                break
+        sources = sources.withColumn("ranges", F.concat("ranges", F.array(F.struct("low", F.col("edge").alias("high"), "longest"))))
+        sources = sources.withColumn("edge", F.col("edge") + 1)  # behind the document that is too long
+        rest = rest.join(sources.select("key", "edge", "need"), "key").where("place >= edge and size <= need")
+        rest, longest = written(rest.select("key", "size", "place"), "rest"), F.col("need")
     chosen = F.exists("ranges", lambda r: (F.col("place") >= r.low) & (F.col("place") < r.high) & (F.col("size") <= r.longest))
     out = sized.join(sources, "key").withColumn("copies", F.col("whole") + F.when(chosen & (F.col("whole") < most), 1).otherwise(0))
     return out.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), F.col("copies").cast("int").alias("copies"))

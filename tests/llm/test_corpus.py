@@ -126,6 +126,18 @@ def test_mix_meets_targets(spark):
     assert by["b"].target == pytest.approx(2 * by["a"].target) and by["empty"].target == 0
 
 
+def test_mix_passes_on_while_documents_fit(spark):
+    pick = random.Random(3)
+    docs = [(i, " ".join(["w"] * int(pick.paretovariate(0.7))), "abc"[i % 3], "x") for i in range(600)]
+    docs = [(i, text[:20_000], *rest) for i, text, *rest in docs]
+    got = mixing.mix_sources(spark.createDataFrame(docs, DOCS)).join(spark.createDataFrame(docs, DOCS).select("doc_id", "source"), "doc_id").collect()
+    for source in "abc":
+        rows = [r for r in got if r.source == source]
+        need = rows[0].target - sum(r.taken for r in rows)
+        fewest = min(r.copies for r in rows)
+        assert need >= 0 and not [r for r in rows if r.copies == fewest < 3 and r.size <= need]
+
+
 def test_identifiers():
     text = "Ü mail a.b@c.example or a@b@c.de, 10.0.0.1 and 999.1.1.1, 4111 1111 1111 1111, +49 (30) 1234567"  # made up for the test
     found = [(k, text[a:b]) for k, a, b in personal_data.identifiers(text)]
