@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import decontaminate, exact_dedup, html_text, language, licences, line_dedup, mixing, near_dedup, personal_data, url_rules
+from ridgeline.llm import decontaminate, exact_dedup, fingerprints, html_text, language, licences, line_dedup, mixing, near_dedup, personal_data, url_rules, whitening
 from ridgeline.llm.store import table
 
 URL_RULES = [
@@ -70,3 +70,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each web page may be used, by host and path rules."""
     return url_rules.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight leading components, with unit variance on each."""
+    found = whitening.whiten(table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return fingerprints.similar_fingerprints(table(spark, root, "documents"))
