@@ -177,9 +177,12 @@ VERSION_COLUMNS = [
 ]
 
 
-def dedupe_versions(log: DataFrame) -> DataFrame:
-    """One row per numeric surrogate key; the earliest end wins so a closed copy beats its open copy."""
-    keyed = log.select(*VERSION_COLUMNS).withColumn("__key", numeric_key("listingdimkey"))
+def dedupe_versions(log: DataFrame, *carried: str) -> DataFrame:
+    """One row per numeric surrogate key; the earliest end wins so a closed copy beats its open copy.
+
+    ``carried`` names more columns of the log to keep.
+    """
+    keyed = log.select(*VERSION_COLUMNS, *carried).withColumn("__key", numeric_key("listingdimkey"))
     return latest_per_key(keyed, ["__key"], DEDUPE_ORDER)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridgeline.functions.columns import typed_select
 from ridgeline.plans import web
@@ -57,6 +58,44 @@ def hourly_completeness_report(spark: SparkSession, root: str) -> DataFrame:
     return completeness(spark, root, REPORT_FIRST, REPORT_TODAY)
 
 
+PROFILE_COLUMNS = (
+    "event_date string, column_name string, row_count bigint, null_count bigint, blank_count bigint, "
+    "distinct_count bigint, max_length int"
+)
+FILING = ["year", "month", "day", "hour"]
+SKETCH_BITS = 14  # a standard error of 0.8 % beyond about 1,500 values, and exact up to there
+
+
+def profile_columns(df: DataFrame, group: Column, skipped: list[str]) -> DataFrame:
+    """One row per group and column: rows, NULLs, blanks, distinct values and the longest text.
+
+    All columns are profiled in one scan. Distinct values are counted with
+    sketches that tasks merge, over 64-bit hashes, so a value's type and
+    length don't matter.
+    """
+    measures = []
+    for field in df.schema.fields:
+        if field.name in skipped:
+            continue
+        column, text = F.col(f"`{field.name}`"), isinstance(field.dataType, StringType)
+        measures.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count_if(column.isNull()).alias("null_count"),
+                (F.count_if(F.trim(column) == "") if text else F.lit(0).cast("long")).alias("blank_count"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), SKETCH_BITS)).alias("distinct_count"),
+                (F.max(F.char_length(column)) if text else F.lit(None).cast("int")).alias("max_length"),
+            )
+        )
+    per_group = df.groupBy(group.alias("event_date")).agg(F.count("*").alias("row_count"), F.array(*measures).alias("columns"))
+    return per_group.select("event_date", "row_count", F.inline("columns"))
+
+
+def hit_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the web hit feed per source day, as delivered."""
+    return typed_select(profile_columns(read_table(spark, root, "web_hits"), source_day(), FILING), PROFILE_COLUMNS)
+
+
 AUDIT_DATE = dt.date(2026, 3, 15)
 AUDIT_WINDOW_DAYS = 2
 RECONCILE_COLUMNS = (
