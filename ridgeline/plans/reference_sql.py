@@ -1309,3 +1309,84 @@ REFERENCE_SQL.update(
         "repartition_by_source_path": REPARTITION_BY_SOURCE_PATH_SQL,
     }
 )
+
+LEAD_LISTING_AS_OF_SQL = (
+    "WITH leads AS ("
+    + LEADS_DEDUPE_LOAD_SQL
+    + "), versions AS ("
+    + LISTING_VERSION_DEDUPE_SQL
+    + """), kept AS (
+    SELECT DISTINCT ON (listing_dim_key) v.*, lower(c.listingstatus) AS listing_status,
+        upper('A-' || trim(c.listingagentofficedatasourceid) || '-' || trim(c.listingagentsourcealiasid)) AS listing_agent_mls_set_id,
+        CASE WHEN c.isdisplayed = '1' THEN 'y' ELSE 'n' END AS is_displayed,
+        c.listing_current_price_double AS listing_current_price
+    FROM versions v JOIN listing_changes c
+      ON CAST(c.listingdimkey AS DECIMAL(38, 0))::VARCHAR = v.listing_dim_key AND c.listingid = v.listing_id
+     AND c.effective_from_datetime = v.mst_effective_from_datetime AND c.effective_to_datetime = v.mst_effective_to_datetime
+     AND c.etl_create_date = v.etl_create_date AND c.modified_created_datetime = v.mst_modified_created_datetime
+), numbered AS (SELECT *, row_number() OVER () AS n FROM leads),
+best AS (
+    SELECT n, max(listing_dim_key::DECIMAL(38, 0))::VARCHAR AS listing_dim_key
+    FROM numbered l JOIN kept v ON l.listing_id = v.listing_id
+     AND v.mst_effective_from_datetime <= l.mst_submit_datetime AND l.mst_submit_datetime < v.mst_effective_to_datetime
+    GROUP BY n
+)
+SELECT l.* EXCLUDE (n), best.listing_dim_key, listing_status, listing_agent_mls_set_id, is_displayed, listing_current_price
+FROM numbered l LEFT JOIN best USING (n) LEFT JOIN kept ON kept.listing_dim_key = best.listing_dim_key
+"""
+)
+
+VERSION_LOG_AUDIT_SQL = """
+WITH versions AS (
+    SELECT DISTINCT 'listing' AS log, listingid AS entity_id, listingdimkey AS k, effective_from_datetime AS s, effective_to_datetime AS e FROM listing_changes
+    UNION ALL
+    SELECT DISTINCT 'property', propertyid, propertydimkey, effective_from_datetime_mst, effective_to_datetime_mst FROM property_changes
+), swept AS (
+    SELECT *, max(e) OVER (PARTITION BY log, entity_id ORDER BY s, e, CAST(k AS DECIMAL(38, 0)) ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+        count(*) OVER (PARTITION BY log, entity_id, k) AS same_key,
+        row_number() OVER (PARTITION BY log, entity_id, k) AS nth
+    FROM versions
+)
+SELECT log, entity_id, count(*) AS version_count,
+    greatest(count(*) FILTER (e >= TIMESTAMP '9999-01-01') - 1, 0) AS extra_open,
+    count(*) FILTER (same_key > 1 AND nth = 1) AS split_keys,
+    count(*) FILTER (e < s) AS reversed,
+    count(*) FILTER (s < before) AS "overlaps",
+    count(*) FILTER (s > before) AS gaps
+FROM swept GROUP BY log, entity_id
+HAVING extra_open + split_keys + reversed + "overlaps" + gaps > 0
+"""
+
+RELATED_LISTINGS_SQL = (
+    "WITH keys AS ("
+    + HIT_VALIDITY_KEYS_SQL
+    + "), flags AS ("
+    + HIT_EVENT_FLAGS_SQL
+    + "), latest AS ("
+    + LISTINGS_LATEST_BUILD_SQL
+    + """), crawlers AS (
+    SELECT visitor_id FROM keys GROUP BY visitor_id HAVING count(*) >= 0.05 * (SELECT count(*) FROM keys)
+), page_views AS (SELECT DISTINCT etl_ztg_id FROM web_hits WHERE trim(post_page_event) = '0'),
+views AS (
+    SELECT DISTINCT visit_id, persist_listing_id AS id
+    FROM keys JOIN flags USING (etl_ztg_id) JOIN page_views USING (etl_ztg_id)
+    WHERE persist_listing_id <> '' AND visitor_id NOT IN (FROM crawlers)
+), visits AS (SELECT id, count(*) AS n FROM views GROUP BY id),
+pairs AS (
+    SELECT a.id AS listing_id, b.id AS related_listing_id, count(*) AS shared_visits
+    FROM views a JOIN views b ON a.visit_id = b.visit_id AND a.id <> b.id
+    WHERE b.id IN (SELECT listing_id FROM latest) GROUP BY ALL
+), ranked AS (
+    SELECT p.*, shared_visits / (v.n + w.n - shared_visits) AS similarity,
+        row_number() OVER (PARTITION BY listing_id ORDER BY shared_visits DESC, v.n + w.n - shared_visits, related_listing_id) AS rank
+    FROM pairs p JOIN visits v ON v.id = listing_id JOIN visits w ON w.id = related_listing_id
+)
+FROM ranked WHERE rank <= 10
+"""
+)
+
+REFERENCE_SQL |= {
+    "lead_listing_as_of": LEAD_LISTING_AS_OF_SQL,
+    "version_log_audit": VERSION_LOG_AUDIT_SQL,
+    "related_listings": RELATED_LISTINGS_SQL,
+}
