@@ -518,13 +518,20 @@ def history_store(log: DataFrame) -> DataFrame:
     return listings.listing_history(log).select(*HISTORY_STORE_COLUMNS)
 
 
+def rank_history(rows: DataFrame) -> DataFrame:
+    """Stored and new history rows, reduced to one per end year and surrogate key by the history rule."""
+    keyed = rows.withColumn("__key", F.col("listing_dim_key").try_cast("decimal(38,0)"))
+    order = [desc("mst_modified_created_datetime"), asc("mst_effective_to_datetime"), desc("etl_create_date")]
+    return latest_per_key(keyed, ["year", "__key"], order).select(*HISTORY_STORE_COLUMNS)
+
+
 def merge_history(spark: SparkSession, history_path: str, delta: DataFrame) -> list[str]:
     """Merge new listing versions into a stored history; replace only the touched end years.
 
     Touched years are those of the delta's closed versions. Their stored
     rows and the delta are ranked together by the history rule, staged,
     and then written over exactly those year partitions; other years stay
-    as they are. A touched year left without rows is removed.
+    as they are.
     """
     new_hist = history_store(delta)
     years = [r[0] for r in new_hist.select("year").distinct().collect()]
@@ -532,27 +539,22 @@ def merge_history(spark: SparkSession, history_path: str, delta: DataFrame) -> l
         return []
     old = spark.read.parquet(history_path).filter(F.col("year").cast("string").isin(*years))
     old = old.select(*[F.col(c).cast("string").alias(c) if c in ("year", "bucket") else F.col(c) for c in HISTORY_STORE_COLUMNS])
-    both = old.unionByName(new_hist).withColumn("__key", F.col("listing_dim_key").try_cast("decimal(38,0)"))
-    ranked = latest_per_key(
-        both,
-        ["year", "__key"],
-        [desc("mst_modified_created_datetime"), asc("mst_effective_to_datetime"), desc("etl_create_date")],
-    ).select(*HISTORY_STORE_COLUMNS)
     staging = fresh_dir(spark, "history-stage")
-    ranked.write.mode("overwrite").partitionBy("bucket", "year").parquet(staging)
-    staged = spark.read.parquet(staging).select(*[F.col(c).cast("string").alias(c) if c in ("year",) else F.col(c) for c in HISTORY_STORE_COLUMNS])
-    writers.overwrite_partitions(staged, history_path, ["bucket", "year"])
+    ranked = rank_history(old.unionByName(new_hist))
+    ranked.write.parquet(staging)
+    writers.overwrite_partitions(spark.read.schema(ranked.schema).parquet(staging), history_path, ["bucket", "year"])
+    writers.remove_staging(spark, staging)
     return years
 
 
-def _split(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_load(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return log.filter(F.col("etl_create_date") < F.lit(MERGE_SPLIT)), log.filter(F.col("etl_create_date") >= F.lit(MERGE_SPLIT))
 
 
 def merge_listing_history(spark: SparkSession, root: str) -> DataFrame:
     """History built from rows loaded before 2026, then merged with the later rows."""
     log = read_table(spark, root, "listing_changes")
-    base, delta = _split(log)
+    base, delta = split_by_load(log)
     path = fresh_dir(spark, "listing-history")
     history_store(base).write.mode("overwrite").partitionBy("bucket", "year").parquet(path)
     merge_history(spark, path, delta)
@@ -562,40 +564,3 @@ def merge_listing_history(spark: SparkSession, root: str) -> DataFrame:
         "listing_dim_key string, year string, listing_id string, mst_effective_to_datetime timestamp, "
         "mst_modified_created_datetime timestamp",
     )
-
-
-CURRENT_STORE_COLUMNS = ["listing_id", "listing_dim_key", "listing_status", "mst_effective_to_datetime", "__key"]
-
-
-def merge_current(current: DataFrame, delta: DataFrame, history: DataFrame, horizon: dt.datetime = listings.HORIZON) -> DataFrame:
-    """Newest version per listing among current rows, the delta and the (merged) history; kept if open and not in history."""
-    conf = listings.conform_listings(delta).select(*CURRENT_STORE_COLUMNS)
-    hist = history.select(
-        "listing_id", "listing_dim_key", "listing_status", "mst_effective_to_datetime",
-        F.col("listing_dim_key").try_cast("decimal(38,0)").alias("__key"),
-    )
-    cand = current.select(*CURRENT_STORE_COLUMNS).unionByName(conf).unionByName(hist)
-    newest = latest_per_key(cand, ["listing_id"], [desc("__key"), asc("mst_effective_to_datetime")])
-    open_ = newest.filter(F.col("mst_effective_to_datetime") >= F.lit(horizon))
-    return open_.join(hist.select(F.col("__key").alias("__hkey")).distinct(), F.col("__key") == F.col("__hkey"), "left_anti").select(
-        *CURRENT_STORE_COLUMNS
-    )
-
-
-def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current listings built from rows before 2026, then merged with the later rows; staged, then replaced."""
-    log = read_table(spark, root, "listing_changes")
-    base, delta = _split(log)
-    base_dir = fresh_dir(spark, "listing-current")
-    hist_path, cur_path = f"{base_dir}/history", f"{base_dir}/current"
-    history_store(base).write.mode("overwrite").partitionBy("bucket", "year").parquet(hist_path)
-    hist_keys = listings.listing_history(base).select("__key")
-    props = read_table(spark, root, "property_changes")
-    geo = listings.flatten_geography(lookup_rows(spark, root))
-    cur = listings.listing_latest(base, hist_keys, listings.property_latest(props), geo)
-    cur.select(*CURRENT_STORE_COLUMNS).write.mode("overwrite").parquet(cur_path)
-    merge_history(spark, hist_path, delta)
-    merged = merge_current(spark.read.parquet(cur_path), delta, spark.read.parquet(hist_path))
-    writers.publish_staged(merged, cur_path)
-    back = spark.read.parquet(cur_path)
-    return typed_select(back, "listing_id string, listing_dim_key string, listing_status string, mst_effective_to_datetime timestamp")

@@ -112,16 +112,20 @@ LATEST_ORDER = [
 ]
 
 
-def listing_latest(
-    log: DataFrame,
+def newest_versions(log: DataFrame) -> DataFrame:
+    """The newest version of every listing, open or closed."""
+    return latest_per_key(conform_listings(log), ["listingid"], LATEST_ORDER)
+
+
+def current_listings(
+    newest: DataFrame,
     history_keys: DataFrame,
     properties: DataFrame,
     geography: DataFrame,
     horizon: dt.datetime = HORIZON,
 ) -> DataFrame:
-    """Newest version per listing, kept if open and its key is not in history."""
-    ranked = latest_per_key(conform_listings(log), ["listingid"], LATEST_ORDER)
-    cur = ranked.filter(F.col("effective_to_datetime") >= F.lit(horizon))
+    """Newest versions that are open and whose key is not in history, with coordinates and geography."""
+    cur = newest.filter(F.col("effective_to_datetime") >= F.lit(horizon))
     cur = cur.join(history_keys.select(F.col("__key").alias("__hkey")).distinct(), F.col("__key") == F.col("__hkey"), "left_anti")
     props = properties.select(
         F.col("property_id").alias("__pid"), F.col("latitude"), F.col("longitude")
@@ -132,11 +136,13 @@ def listing_latest(
     return cur.withColumn("bucket", F.lit("latest")).withColumn("year", F.lit("9999"))
 
 
+def closed_keys(log: DataFrame, horizon: dt.datetime = HORIZON) -> DataFrame:
+    """``__key`` of every closed version, which are the keys that history holds."""
+    return log.filter(F.col("effective_to_datetime") < F.lit(horizon)).select(numeric_key("listingdimkey").alias("__key")).distinct()
+
+
 def listings_latest_from(log: DataFrame, prop_log: DataFrame, rows: DataFrame) -> DataFrame:
-    history = listing_history(log)
-    props = property_latest(prop_log)
-    geo = flatten_geography(rows)
-    out = listing_latest(log, history.select("__key"), props, geo)
+    out = current_listings(newest_versions(log), closed_keys(log), property_latest(prop_log), flatten_geography(rows))
     return typed_select(out, LISTING_LATEST_COLUMNS)
 
 
@@ -239,7 +245,8 @@ def property_history(log: DataFrame, horizon: dt.datetime = HORIZON) -> DataFram
 
 
 def property_latest(log: DataFrame, horizon: dt.datetime = HORIZON) -> DataFrame:
-    history = property_history(log, horizon).select(F.col("__key").alias("__hkey")).distinct()
+    closed = log.filter(F.col("effective_to_datetime_mst") < F.lit(horizon))
+    history = closed.select(numeric_key("propertydimkey").alias("__hkey")).distinct()
     ranked = latest_per_key(conform_properties(log), ["propertyid"], [desc("__key"), desc("etl_create_date")])
     cur = ranked.filter(F.col("effective_to_datetime_mst") >= F.lit(horizon))
     cur = cur.join(history, F.col("__key") == F.col("__hkey"), "left_anti")

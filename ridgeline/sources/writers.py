@@ -47,7 +47,8 @@ def write_snapshot(df: DataFrame, root: str, column: str, value: dt.date | str)
     overwrite_partitions(df.withColumn(column, F.lit(value)), root, [column])
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system names it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -55,13 +56,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the calling job made in this run."""
+    fs, p = hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Data files directly or recursively below ``path`` (names only used for reporting)."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     it = fs.listFiles(p, True)
     out = []
     while it.hasNext():
@@ -91,12 +98,12 @@ def publish_staged(df: DataFrame, target: str, partition_by: list[str] | None =
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{token}"
     write_table(df, staging, "overwrite", partition_by)
-    fs, tpath = _fs(spark, target)
-    _, spath = _fs(spark, staging)
+    fs, tpath = hadoop_path(spark, target)
+    _, spath = hadoop_path(spark, staging)
     previous = None
     if fs.exists(tpath):
         previous = f"{parent}/_previous-{token}"
-        _, ppath = _fs(spark, previous)
+        _, ppath = hadoop_path(spark, previous)
         if not fs.rename(tpath, ppath):
             raise OSError(f"could not move {target} aside")
     if not fs.rename(spath, tpath):
