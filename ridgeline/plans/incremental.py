@@ -403,37 +403,72 @@ def record_batch(spark: SparkSession, ledger: str, batch_number: int, source: li
     ).coalesce(1).write.mode("append").parquet(ledger)
 
 
-def load_lead_batch(spark: SparkSession, raw: DataFrame, target: str, batch: list[tuple]) -> list[str]:
+IDENTITY_BUCKETS = 32
+
+
+def stored_identities(leads_: DataFrame) -> DataFrame:
+    """Hashed identity of each lead with its bucket and the submit date it is stored under."""
+    found = leads.with_identity(leads_).select(F.xxhash64(*leads.IDENTITY_PARTS).alias("identity"), F.col("mstleadsubmitdate").alias("submit_date"))
+    return found.distinct().withColumn("bucket", F.pmod("identity", F.lit(IDENTITY_BUCKETS)).cast("int"))
+
+
+def identity_index(target: str) -> str:
+    """Where the identities of the leads in ``target`` are listed, by bucket."""
+    return f"{target.rstrip('/')}-identities"
+
+
+def add_identities(found: DataFrame, target: str) -> None:
+    found.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(identity_index(target))
+
+
+def dates_of_identities(spark: SparkSession, found: DataFrame, target: str) -> DataFrame:
+    """Submit dates under which the identities ``found`` may be stored, read from their buckets alone."""
+    buckets = [r[0] for r in found.select("bucket").distinct().collect()]
+    known = spark.read.schema("identity long, submit_date string, bucket int").parquet(identity_index(target))
+    return known.where(F.col("bucket").isin(buckets)).join(found.select("identity"), "identity", "left_semi").select("submit_date")
+
+
+def load_lead_batch(spark: SparkSession, raw: DataFrame, target: str, batch: list[tuple]) -> list[str | None]:
     """Deduplicate a batch together with the stored leads it touches; overwrite only their partitions.
 
     Touched are the submit dates of the batch and those under which its
     identities are stored already, so a lead has one row in the whole table.
+    The latter come from an index of hashed identities, of which a batch reads
+    only its own buckets; no stored lead outside the touched dates is read.
+
+    The index gets its entries before the leads are written. An entry may
+    therefore be out of date, or stand for another identity with the same
+    hash: then one more date is read, and the result is the same.
     """
     cond = F.lit(False)
     for y, m, d in batch:
         cond = cond | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
     new = leads.lead_fields(raw.filter(cond))
-    dates = new.select("mstleadsubmitdate")
-    merged = new
-    if writers.path_exists(spark, target):
+    identities, dates, merged = stored_identities(new), new.select("mstleadsubmitdate"), new
+    known = writers.path_exists(spark, target)
+    if known:
         schema = readers.partition_schema_as_text(spark, target, ["mstleadsubmitdate"])
-        stored = leads.with_identity(spark.read.schema(schema).parquet(target))
-        same = [stored[c].eqNullSafe(F.col(f"new.{c}")) for c in leads.IDENTITY_PARTS]
-        again = stored.join(leads.with_identity(new).select(*leads.IDENTITY_PARTS).distinct().alias("new"), same, "left_semi")
-        touched = [r[0] for r in dates.union(again.select("mstleadsubmitdate")).distinct().collect()]
-        old = stored.filter(F.col("mstleadsubmitdate").isin(*touched))
-        merged = merged.unionByName(old.select(*merged.columns))
-    else:
-        touched = [r[0] for r in dates.distinct().collect()]
-    winners = leads.latest_raw_leads(merged)
+        stored = spark.read.schema(schema).parquet(target)
+        if not writers.path_exists(spark, identity_index(target)):
+            add_identities(stored_identities(stored), target)
+        dates = dates.union(dates_of_identities(spark, identities, target))
+    touched = [r[0] for r in dates.distinct().collect()]
+    if known:
+        date = F.col("mstleadsubmitdate")
+        undated = date.isNull() if None in touched else F.lit(False)
+        merged = new.unionByName(stored.filter(date.isin([d for d in touched if d is not None]) | undated).select(*new.columns))
+    add_identities(identities, target)
     # stage before replacing partitions that were read to build the merge
     staging = fresh_dir(spark, "lead-stage")
-    winners.write.mode("overwrite").parquet(staging)
+    winners = leads.latest_raw_leads(merged)
+    winners.write.parquet(staging)
     staged = spark.read.schema(winners.schema).parquet(staging)
     writers.overwrite_partitions(staged, target, ["mstleadsubmitdate"])
     left = {r[0] for r in staged.select("mstleadsubmitdate").distinct().collect()}
     for date in set(touched) - left:  # all its leads were submitted again on another day
-        staged.limit(0).drop("mstleadsubmitdate").write.mode("overwrite").parquet(f"{target}/mstleadsubmitdate={date}")
+        folder = "__HIVE_DEFAULT_PARTITION__" if date is None else date
+        staged.limit(0).drop("mstleadsubmitdate").write.mode("overwrite").parquet(f"{target}/mstleadsubmitdate={folder}")
+    writers.remove_staging(spark, staging)
     return touched
 
 
@@ -449,6 +484,7 @@ def run_ledger_batches(spark: SparkSession, root: str, target: str, ledger: str,
     if full_refresh:
         everything = [tuple(r) for r in parts.orderBy("year", "month", "day").collect()]
         winners = leads.latest_raw_leads(raw.drop("year", "month", "day"))
+        add_identities(stored_identities(winners), target)
         writers.publish_staged(winners, target, ["mstleadsubmitdate"])
         last = _ledger_entries(spark, ledger)
         start = 0 if last is None else (last.agg(F.max("batch_number")).first()[0] or 0)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.plans import incremental, listings, lookups
+from ridgeline.plans import incremental, leads, listings, lookups
 from ridgeline.sources import readers
 from ridgeline.sources.tables import read_table
 
@@ -100,3 +100,25 @@ def test_rows_that_arrive_later_are_read(spark, scratch_dir):
     assert read_table(spark, scratch_dir, "late").count() == 5
     spark.range(5).write.mode("append").parquet(path)
     assert read_table(spark, scratch_dir, "late").count() == 10
+
+
+def test_lead_batches_keep_undated_leads_and_follow_moved_ones(spark, scratch_dir):
+    raw = read_table(spark, root(), "lead_events").withColumn("mstleadsubmitdate", F.when(F.crc32("leadid") % 4 > 0, F.col("mstleadsubmitdate")))
+    target, whole = os.path.join(scratch_dir, "leads"), leads.latest_raw_leads(raw)
+    days = sorted(tuple(r) for r in raw.select("year", "month", "day").distinct().collect())
+    for at in range(0, len(days), 7):
+        incremental.load_lead_batch(spark, raw, target, days[at : at + 7])
+
+    def read():
+        schema = readers.partition_schema_as_text(spark, target, ["mstleadsubmitdate"])
+        return sorted(map(str, spark.read.schema(schema).parquet(target).select(whole.columns).collect()))
+
+    assert read() == sorted(map(str, whole.collect()))
+    # Made up for the test: one lead is delivered again, now under another date.
+    moved = raw.where("leadid <> '00000000-0000-0000-0000-000000000000' and mstleadsubmitdate is not null").limit(1)
+    moved = moved.withColumns({"mstleadsubmitdate": F.lit("20300101"), "etl_rd_arrival_year": F.lit("2030"), "year": F.lit("2030")})
+    moved = spark.createDataFrame(moved.collect(), raw.schema)
+    before = len(read())
+    old_date = [r[0] for r in moved.join(whole.withColumnRenamed("mstleadsubmitdate", "old"), "leadid").select("old").collect()]
+    touched = incremental.load_lead_batch(spark, moved, target, [tuple(r) for r in moved.select("year", "month", "day").collect()])
+    assert set(touched) == {"20300101", *old_date} and len(read()) == before
