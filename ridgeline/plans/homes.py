@@ -8,11 +8,12 @@ timestamps arrive in several layouts and are parsed leniently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import typed_select, numeric_key
+from ridgeline.functions.columns import blank_to_null, norm, numeric_key, typed_select, yn
 from ridgeline.operators.versions import desc, latest_per_key
+from ridgeline.sources.tables import read_table
 
 # Text timestamp layouts seen in the logs, tried in order.
 TEXT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss", "MM/dd/yyyy", "yyyy-MM-dd"]
@@ -20,6 +21,9 @@ TEXT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss", "MM/dd/yy
 # Contact type ids of community contacts.
 CONTACT_TYPES = {"1": "phone", "2": "fax", "3": "email"}
 
+# Columns of a community's phone routing.
+ROUTING = {"ivrdisplocal": "display_phone", "ivrwhisper": "phone_greeting", "tfnassignmentid": "phone_assignment_id"}
+
 
 def parse_text_time(x: str | Column) -> Column:
     """A text timestamp in any known layout, to the microsecond; an offset is applied."""
@@ -27,20 +31,42 @@ def parse_text_time(x: str | Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TEXT_TIME_FORMATS], c.try_cast("timestamp"))
 
 
+BUILDER_COLUMNS = (
+    "builder_id string, builder_dim_key string, bdx_builder_id string, builder_number string, brand_name string, "
+    "reporting_name string, corp_name string, corp_state string, builder_website string, default_leads_email string, "
+    "send_to_corp_only string, is_deleted string, date_is_live timestamp, effective_from timestamp, "
+    "effective_to timestamp, created_date timestamp, modified_date timestamp"
+)
+
+
 def builders(log: DataFrame) -> DataFrame:
-    """Current builder per builder id: greatest numeric surrogate key, then newest modification."""
-    staged = log.withColumn("__key", numeric_key("builder_dim_key")).withColumn("__mod", parse_text_time("modified_text"))
-    cur = latest_per_key(staged, ["builder_id"], [desc("__key"), desc("__mod")])
+    """Current version of each builder, by the greatest numeric surrogate key; deleted builders stay, flagged."""
+    cur = latest_per_key(log.withColumn("__key", numeric_key("builderdimkey")), ["builderid"], [desc("__key"), desc("etl_create_date")])
     out = cur.select(
-        "builder_id",
-        "builder_dim_key",
-        "builder_name",
-        parse_text_time("created_text").alias("created_datetime"),
-        F.col("__mod").alias("modified_datetime"),
-    )
-    return typed_select(
-        out, "builder_id string, builder_dim_key string, builder_name string, created_datetime timestamp, modified_datetime timestamp"
+        F.col("builderid").alias("builder_id"),
+        F.col("builderdimkey").alias("builder_dim_key"),
+        F.col("bdxbuilderid").alias("bdx_builder_id"),
+        F.col("buildernumber").alias("builder_number"),
+        F.trim("brandname").alias("brand_name"),
+        norm("reportingname").alias("reporting_name"),
+        norm("corpname").alias("corp_name"),
+        norm("corpstate").alias("corp_state"),
+        F.lower("builderwebsite").alias("builder_website"),
+        F.col("defaultleadsemail").alias("default_leads_email"),
+        yn(F.col("sendtocorponly") == "1").alias("send_to_corp_only"),
+        yn(F.col("isdeleted") == "1").alias("is_deleted"),
+        parse_text_time("dateislive").alias("date_is_live"),
+        parse_text_time("effectivefrom").alias("effective_from"),
+        parse_text_time("effectiveto").alias("effective_to"),
+        parse_text_time("createddate").alias("created_date"),
+        parse_text_time("modifieddate").alias("modified_date"),
     )
+    return typed_select(out, BUILDER_COLUMNS)
+
+
+def builders_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Current home builders."""
+    return builders(read_table(spark, root, "builder_changes"))
 
 
 def current_by_master(log: DataFrame, master: str, key: str) -> DataFrame:
@@ -73,72 +99,86 @@ def new_home_dimensions(plans: DataFrame, subdivisions: DataFrame) -> DataFrame:
     )
 
 
-def _newest(log: DataFrame, key: str) -> DataFrame:
-    return latest_per_key(log, [key], [desc("created_datetime"), desc("modified_datetime")])
-
-
 COMMUNITY_COLUMNS = (
-    "source string, community_id string, community_name string, phone string, fax string, email string, "
-    "city string, state string, created_datetime timestamp, modified_datetime timestamp"
+    "source string, community_id string, manager_id string, community_name string, address_1 string, address_2 string, "
+    "postal_code string, city string, state string, latitude double, longitude double, phone string, fax string, "
+    "email string, unit_count int, display_phone string, phone_greeting string, phone_assignment_id string, "
+    "created_datetime timestamp, modified_datetime timestamp"
 )
 
 
-def communities(rental: DataFrame, phones: DataFrame, senior: DataFrame, contacts: DataFrame, cities: DataFrame) -> DataFrame:
-    """Rental communities with their routed phone, plus senior housing with pivoted contacts and city.
+def current_communities(log: DataFrame) -> DataFrame:
+    """Newest version of each community; ids are counted apart in each source."""
+    order = [desc("createdate_datetime"), desc("lastupdated_datetime"), desc("etl_ztg_id")]
+    return latest_per_key(log, ["source", "propid"], order)
 
-    Each source keeps its newest row per id; the sources are unioned with a
-    source tag and not deduplicated against each other. Contacts are
-    pivoted per community before the join, so they cannot multiply rows.
-    """
-    r = _newest(rental, "propid")
-    routed = phones.groupBy("propid").agg(F.max("phone").alias("phone"))
-    r = r.join(routed, "propid", "left").select(
-        F.lit("rental").alias("source"),
-        F.col("propid").alias("community_id"),
-        F.col("name").alias("community_name"),
-        "phone",
-        F.lit(None).cast("string").alias("fax"),
-        F.lit(None).cast("string").alias("email"),
-        "city",
-        "state",
-        "created_datetime",
-        "modified_datetime",
-    )
-    s = _newest(senior, "propid")
-    t = F.col("contacttypeid").cast("string")
-    pivot = contacts.groupBy("propid").agg(
-        *[F.max(F.when(t == k, F.col("value"))).alias(v) for k, v in CONTACT_TYPES.items()]
+
+def community_contacts(details: DataFrame) -> DataFrame:
+    """Phone, fax and e-mail of each senior-housing community: the newest contact of each type, in one row."""
+    contacts = details.where((F.col("kind") == "contact") & F.col("contacttypeid").isin(*CONTACT_TYPES))
+    newest = latest_per_key(contacts, ["refid", "contacttypeid"], [desc("createdate_datetime"), desc("lastupdated_datetime"), desc("etl_ztg_id")])
+    return newest.groupBy(F.col("refid").alias("propid")).agg(
+        *[F.max(F.when(F.col("contacttypeid") == number, blank_to_null("value"))).alias(f"contact_{name}") for number, name in CONTACT_TYPES.items()]
     )
-    city = cities.select(F.col("cityid"), F.col("city"), F.col("state"))
-    s = s.join(pivot, "propid", "left").join(city, "cityid", "left").select(
-        F.lit("senior").alias("source"),
+
+
+def communities(log: DataFrame, details: DataFrame) -> DataFrame:
+    """Current communities of both sources, each with its contacts, city and phone routing.
+
+    Rentals carry contacts and city themselves and get their routing from
+    ``details``; for senior housing it is the other way round. Details are
+    reduced to one row per id before each join, so they multiply nothing, and
+    a community without any stays.
+    """
+    newest = [desc("lastupdated_datetime"), desc("etl_ztg_id")]
+    routing = latest_per_key(details.where("kind = 'routing'"), ["refid"], newest)
+    routing = routing.select(F.lit("rentals").alias("source"), F.col("refid").alias("propid"), *[F.col(c).alias(f"routed_{c}") for c in ROUTING])
+    cities = latest_per_key(details.where("kind = 'city'"), ["refid"], newest)
+    cities = cities.select(F.lit("seniorhousing").alias("source"), F.col("refid").alias("cityid"), F.col("city").alias("known_city"), F.col("state").alias("known_state"))
+    contacts = community_contacts(details).withColumn("source", F.lit("seniorhousing"))
+    cur = current_communities(log).join(routing, ["source", "propid"], "left").join(contacts, ["source", "propid"], "left").join(cities, ["source", "cityid"], "left")
+    rental = F.col("source") == "rentals"
+
+    def own(name: str, other: str) -> Column:
+        return F.when(rental, F.col(name)).otherwise(F.col(other))
+
+    out = cur.select(
+        "source",
         F.col("propid").alias("community_id"),
-        F.col("name").alias("community_name"),
-        "phone",
-        "fax",
-        "email",
-        "city",
-        "state",
-        "created_datetime",
-        "modified_datetime",
+        F.col("mgmtid").alias("manager_id"),
+        F.col("propname").alias("community_name"),
+        F.col("address1").alias("address_1"),
+        F.col("address2").alias("address_2"),
+        F.col("postalcode").alias("postal_code"),
+        F.lower(own("city", "known_city")).alias("city"),
+        F.lower(own("state", "known_state")).alias("state"),
+        F.col("latitude").try_cast("double").alias("latitude"),
+        F.col("longitude").try_cast("double").alias("longitude"),
+        *[own(name, f"contact_{name}").alias(name) for name in CONTACT_TYPES.values()],
+        F.col("numunits").try_cast("int").alias("unit_count"),
+        *[own(f"routed_{column}", column).alias(name) for column, name in ROUTING.items()],
+        F.col("createdate_datetime").alias("created_datetime"),
+        F.col("lastupdated_datetime").alias("modified_datetime"),
     )
-    return typed_select(r.unionByName(s), COMMUNITY_COLUMNS)
-
-
-def community_managers(rental: DataFrame, senior: DataFrame) -> DataFrame:
-    """Newest manager row per id in each source, then a union tagged by source."""
-    parts = []
-    for name, log in (("rental", rental), ("senior", senior)):
-        parts.append(
-            _newest(log, "mgmtid").select(
-                F.lit(name).alias("source"),
-                F.col("mgmtid").alias("manager_id"),
-                F.col("name").alias("manager_name"),
-                "created_datetime",
-                "modified_datetime",
-            )
-        )
-    return typed_select(
-        parts[0].unionByName(parts[1]),
-        "source string, manager_id string, manager_name string, created_datetime timestamp, modified_datetime timestamp",
+    return typed_select(out, COMMUNITY_COLUMNS)
+
+
+def communities_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Current rental and senior-housing communities."""
+    return communities(read_table(spark, root, "community_changes"), read_table(spark, root, "community_details"))
+
+
+def community_managers(log: DataFrame) -> DataFrame:
+    """Managers of current communities, per source: how many they manage, and when that last changed."""
+    managed = current_communities(log).where("mgmtid is not null").groupBy("source", F.col("mgmtid").alias("manager_id"))
+    out = managed.agg(
+        F.count("*").alias("community_count"),
+        F.min("createdate_datetime").alias("first_created_datetime"),
+        F.max("lastupdated_datetime").alias("last_modified_datetime"),
     )
+    return typed_select(out, "source string, manager_id string, community_count bigint, first_created_datetime timestamp, last_modified_datetime timestamp")
+
+
+def community_managers_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Current community managers of both sources."""
+    return community_managers(read_table(spark, root, "community_changes"))

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import typed_select
+from ridgeline.functions.columns import stamp_load, typed_select
 from ridgeline.functions import rules
 from ridgeline.operators.versions import asc, desc, latest_per_key
 from ridgeline.plans import app, customers, leads, listings, web
@@ -129,16 +129,18 @@ WEB_FACT_SOURCE_COLUMNS = [
 ]
 
 
-def web_hit_fact(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
+def web_hit_fact(hits: DataFrame, device_lookup: DataFrame, browsers: DataFrame) -> DataFrame:
     """The daily web hit fact: one row per valid hit, named, cleaned and classified; ``event_date`` = source day."""
     h = web.with_keys(web.valid_hits(hits))
-    h = web.with_platform(h, device_lookup)
+    h = web.with_browser(web.with_platform(h, device_lookup), browsers)
     h = web.with_property_status(h)
     h = web.with_page_classes(h)
     h = web.with_channels(h)
     h = web.with_event_flags(h)
     h = web.with_role_ids(h)
     classified = [
+        "browser_name",
+        "browser_type",
         "experience",
         "experience_type",
         "device_type",
@@ -182,7 +184,7 @@ def web_hit_fact(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
 
 def web_hit_fact_load(spark: SparkSession, root: str) -> DataFrame:
     """The web hit fact over all source days (partition column ``event_date``)."""
-    return web_hit_fact(read_table(spark, root, "web_hits"), web.devices(spark, root))
+    return web_hit_fact(read_table(spark, root, "web_hits"), web.devices(spark, root), web.browser_labels(spark, root))
 
 
 def target_days(spark: SparkSession, target: str, column: str) -> DataFrame | None:
@@ -221,8 +223,9 @@ def load_pending_days(
     """Load complete source days of a feed that the target lacks, newest first; returns the days loaded.
 
     ``transform`` builds the target rows (with ``event_date`` = source day)
-    from raw rows. ``first``/``last`` bound an inclusive day range (one date
-    = a range from it to itself); ``cap`` limits the days of one run. The
+    from raw rows. ``first``/``last`` bound an inclusive day range; ``cap``
+    limits the days of one run. If both name the same day, that day is loaded
+    again even if the target has it, and replaces what was there. The
     target's partitions are the cursor: a stopped run resumes with the days
     still missing, and a rerun with no new source days writes nothing.
     """
@@ -232,7 +235,7 @@ def load_pending_days(
     if last is not None:
         days = days.filter(F.col("source_day") <= last)
     done = target_days(spark, target, "event_date")
-    if done is not None:
+    if done is not None and (first is None or first != last):
         days = days.join(done, "source_day", "left_anti")
     ordered = days.select("source_day").orderBy(F.col("source_day").desc())
     if cap is not None:
@@ -256,20 +259,23 @@ def load_pending_web_days(
 ) -> list[str]:
     """Load complete source days of web hits into the web hit fact (see ``load_pending_days``)."""
     require_daily_dependencies(spark, root)
-    devices = web.devices(spark, root)
-    raw = read_table(spark, root, "web_hits")
-    return load_pending_days(spark, raw, lambda df: web_hit_fact(df, devices), target, first, last, cap)
+    devices, browsers, started = web.devices(spark, root), web.browser_labels(spark, root), dt.datetime.now(dt.timezone.utc)
+
+    def build(raw: DataFrame) -> DataFrame:
+        return stamp_load(web_hit_fact(raw, devices, browsers), started, "web_hit_fact")
+
+    return load_pending_days(spark, read_table(spark, root, "web_hits"), build, target, first, last, cap)
 
 
 def load_pending_app_days(spark: SparkSession, root: str, target: str) -> list[str]:
     """Load complete source days of app beacons into the app beacon fact, one ``event_date`` partition per day."""
     require_daily_dependencies(spark, root)
-    types = app.event_types(spark, root)
+    types, started = app.event_types(spark, root), dt.datetime.now(dt.timezone.utc)
 
     def build(raw: DataFrame) -> DataFrame:
         fact = app.app_fact(raw.dropDuplicates(["etl_ztg_id"]), types)
         days = raw.dropDuplicates(["etl_ztg_id"]).select("etl_ztg_id", source_day().alias("event_date"))
-        return fact.join(days, "etl_ztg_id")
+        return stamp_load(fact.join(days, "etl_ztg_id"), started, "app_beacon_fact")
 
     return load_pending_days(spark, read_table(spark, root, "app_beacons"), build, target)
 

@@ -20,7 +20,7 @@ from ridgeline.operators.versions import asc, desc, latest_per_key
 from ridgeline.plans.lookups import lookup_rows
 from ridgeline.plans.places import flatten_geography
 from ridgeline.sources.writers import publish_staged
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table
 
 HORIZON = dt.datetime(9999, 1, 1)
 COUNT_INSTANT = dt.datetime(2026, 3, 1)
@@ -403,9 +403,23 @@ def export_lines(history: DataFrame) -> DataFrame:
     return typed_select(out, EXPORT_COLUMNS)
 
 
+def write_export(lines: DataFrame, target: str) -> None:
+    """Write the lines as text files partitioned by export year and month."""
+    (
+        lines.select("line", "export_year", "export_month")
+        .hint("rebalance", "export_year", "export_month")
+        .write.mode("overwrite")
+        .partitionBy("export_year", "export_month")
+        .text(target)
+    )
+
+
 def listing_history_export(spark: SparkSession, root: str) -> DataFrame:
-    """Listing history as caret-delimited lines filed by year and month of last change."""
-    return export_lines(listing_history(read_table(spark, root, "listing_changes")))
+    """Write listing history as caret-delimited text filed by year and month of last change; returns the lines written."""
+    ensure_checkpoint_dir(spark)
+    lines = export_lines(listing_history(read_table(spark, root, "listing_changes"))).checkpoint()
+    write_export(lines, fresh_dir(spark, "listing-export"))
+    return lines
 
 
 def publish_listing_tables(spark: SparkSession, root: str, target: str) -> None:
@@ -421,14 +435,3 @@ def publish_property_tables(spark: SparkSession, root: str, target: str) -> None
     """Publish the property table with the same historical/latest layout as the listing table."""
     publish_staged(properties_history_build(spark, root).drop("bucket"), f"{target}/bucket=historical", ["year"])
     publish_staged(properties_latest_build(spark, root).drop("bucket", "year"), f"{target}/bucket=latest/year=9999")
-
-
-def write_export(lines: DataFrame, target: str) -> None:
-    """Write the lines as text files partitioned by export year and month."""
-    (
-        lines.select("line", "export_year", "export_month")
-        .hint("rebalance", "export_year", "export_month")
-        .write.mode("overwrite")
-        .partitionBy("export_year", "export_month")
-        .text(target)
-    )

@@ -1,92 +1,88 @@
-"""Agent profiles folded from a profile document's child tables, as of a date.
-
-A profile version is a parent row keyed by ``etl_ztg_id``; its e-mails,
-phones, pages and MLS memberships are child rows keyed by
-``etl_parent_ztg_id``. Each child table is first aggregated to one row per
-parent (pivoting types into columns, joining lists with '|'), and only then
-joined to the chosen parent versions, so children never multiply each
-other. Several primary memberships give several output rows.
+"""Agent profiles as of a date, with their lists of contacts and memberships folded into columns.
+
+A document holds its e-mails, phones, pages and memberships as nested lists,
+so each is folded inside its own row, without a join. Several primary
+memberships give several output rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.columns import typed_select
+from ridgeline.functions.columns import strict_concat, typed_select, yn
 from ridgeline.operators.versions import desc, latest_as_of
 from ridgeline.plans.customers import cutoff_of
+from ridgeline.sources.tables import read_table
+
+SNAPSHOT = dt.date(2026, 3, 1)
 
-# E-mail and phone types pivoted into columns, in output order.
-EMAIL_TYPES = ["primary", "work", "personal"]
-PHONE_TYPES = ["mobile", "office", "home", "fax", "toll_free", "pager", "other"]
+# E-mail and phone types that become columns.
+EMAIL_TYPES = {"Showcase Lead Routing": "showcase_lead_routing", "My/Your Contact": "my_your_contact", "FAR Profile": "far_profile"}
+PHONE_TYPES = {
+    "Mobile": "mobile",
+    "Office": "office",
+    "Fax": "fax",
+    "Toll Free": "toll_free",
+    "Home Office": "home_office",
+    "Other": "other",
+    "Home": "home",
+}
 
 AGENT_PROFILE_COLUMNS = (
-    "snapshot_date date, fulfillment_id string, profile_version_id string, bio_is_empty string, "
-    "slogan_is_empty string, "
-    + ", ".join(f"email_{t} string" for t in EMAIL_TYPES)
+    "snapshot_date date, fulfillment_id string, full_name string, role string, has_bio string, has_slogan string, "
+    + ", ".join(f"email_{name} string" for name in EMAIL_TYPES.values())
     + ", "
-    + ", ".join(f"phone_{t} string" for t in PHONE_TYPES)
-    + ", pages string, primary_membership_type string, primary_mls_abbreviation string, primary_mls_member_id string, "
-    "memberships string, last_update_date_mst timestamp"
+    + ", ".join(f"phone_{name} string" for name in PHONE_TYPES.values())
+    + ", zips string, specialties string, social_page string, primary_mls_set_id string, primary_office_mls_set_id string, "
+    "broker_name string, average_rating double, last_update_date_mst timestamp"
 )
 
+PROFILE_ORDER = [desc("meta__last_update_date_mst"), desc("etl_create_date"), desc("etl_ztg_id")]
 
-def _pivot_greatest(children: DataFrame, type_col: str, value_col: str, types: list[str], prefix: str) -> DataFrame:
-    """One row per parent: the greatest value of each listed type (NULL when absent)."""
-    t = F.lower(F.trim(type_col))
-    return children.groupBy("etl_parent_ztg_id").agg(
-        *[F.max(F.when(t == x, F.col(value_col))).alias(f"{prefix}_{x}") for x in types]
-    )
 
+def of_type(items: str, kind: str, value: str) -> Column:
+    """The greatest value among a list's items of one type, NULL without any."""
+    return F.array_max(F.transform(F.filter(items, lambda item: item["type"] == kind), lambda item: item[value]))
 
-def _joined_list(children: DataFrame, value: F.Column, name: str) -> DataFrame:
-    """One row per parent: its distinct values, sorted and joined with '|'."""
-    return children.groupBy("etl_parent_ztg_id").agg(
-        F.array_join(F.array_sort(F.collect_set(value)), "|").alias(name)
-    )
 
+def joined(items: str) -> Column:
+    """A list of text joined with '|', without NULL elements; '' for an empty list and NULL for none."""
+    return F.array_join(items, "|")
 
-def agent_profiles(
-    profiles: DataFrame,
-    emails: DataFrame,
-    phones: DataFrame,
-    pages: DataFrame,
-    memberships: DataFrame,
-    snapshot_date: dt.date,
-) -> DataFrame:
-    """As-of profile per fulfilment id with pivoted contacts, pages and primary memberships."""
-    current = latest_as_of(
-        profiles,
-        ["fulfillment_id"],
-        [desc("meta__last_update_date_mst"), desc("etl_create_date"), desc("etl_ztg_id")],
-        "meta__last_update_date_mst",
-        cutoff_of(snapshot_date),
-    )
-    parents = current.select(
+
+def primary_sets(memberships: str) -> Column:
+    """Distinct ids of primary memberships; an id with a missing piece is left out."""
+    ids = F.transform(F.filter(memberships, lambda m: m["primary"] == "true"), lambda m: strict_concat(m["type"], m["abbreviation"], m["member_id"], sep="-"))
+    return F.array_distinct(F.array_compact(ids))
+
+
+def agent_profiles(documents: DataFrame, snapshot_date: dt.date) -> DataFrame:
+    """The newest profile per fulfilment id before the end of ``snapshot_date``, one row per pair of primary memberships."""
+    current = latest_as_of(documents, ["fulfillment_id"], PROFILE_ORDER, "meta__last_update_date_mst", cutoff_of(snapshot_date))
+    out = current.select(
+        F.lit(snapshot_date).alias("snapshot_date"),
         "fulfillment_id",
-        F.col("etl_ztg_id").alias("profile_version_id"),
-        # an empty bio or slogan is flagged 'true'
-        F.when(F.coalesce(F.trim("bio"), F.lit("")) == "", "true").otherwise("false").alias("bio_is_empty"),
-        F.when(F.coalesce(F.trim("slogan"), F.lit("")) == "", "true").otherwise("false").alias("slogan_is_empty"),
+        "full_name",
+        "role",
+        yn(F.trim("bio") != "").alias("has_bio"),
+        yn(F.trim("slogan") != "").alias("has_slogan"),
+        *[of_type("emails", kind, "value").alias(f"email_{name}") for kind, name in EMAIL_TYPES.items()],
+        *[of_type("phones", kind, "number").alias(f"phone_{name}") for kind, name in PHONE_TYPES.items()],
+        joined("zips").alias("zips"),
+        joined("specialties").alias("specialties"),
+        F.array_max(F.transform("social_pages", lambda page: page["link"])).alias("social_page"),
+        F.explode_outer(primary_sets("mls")).alias("primary_mls_set_id"),
+        primary_sets("office_mls").alias("offices"),
+        "broker_name",
+        "average_rating",
         F.col("meta__last_update_date_mst").alias("last_update_date_mst"),
     )
-    mail = _pivot_greatest(emails, "type", "value", EMAIL_TYPES, "email")
-    phone = _pivot_greatest(phones, "type", "number", PHONE_TYPES, "phone")
-    page = _joined_list(pages, F.col("link"), "pages")
-    member_list = _joined_list(
-        memberships, F.concat_ws(":", F.lower("type"), "abbreviation", "member__id"), "memberships"
-    )
-    primary = memberships.filter(F.lower(F.trim("primary")).isin("true", "y", "1")).select(
-        "etl_parent_ztg_id",
-        F.lower("type").alias("primary_membership_type"),
-        F.col("abbreviation").alias("primary_mls_abbreviation"),
-        F.col("member__id").alias("primary_mls_member_id"),
-    ).distinct()
-    out = parents
-    for child in (mail, phone, page, member_list, primary):
-        out = out.join(child, F.col("profile_version_id") == F.col("etl_parent_ztg_id"), "left").drop("etl_parent_ztg_id")
-    out = out.withColumn("snapshot_date", F.lit(snapshot_date))
-    return typed_select(out, AGENT_PROFILE_COLUMNS)
+    return typed_select(out.withColumn("primary_office_mls_set_id", F.explode_outer("offices")), AGENT_PROFILE_COLUMNS)
+
+
+def agent_profiles_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Agent profiles as of 2026-03-01."""
+    return agent_profiles(read_table(spark, root, "profile_documents"), SNAPSHOT)

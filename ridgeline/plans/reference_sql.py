@@ -6,6 +6,8 @@ code, from the same rules, and tests compare the two row for row. NULL
 handling is explicit: ``||`` propagates NULL like Spark's ``concat``.
 """
 
+from ridgeline.functions import rules
+
 # Valid web hits, one row per id (copies are identical).
 _VALID = """
 valid AS (
@@ -1390,3 +1392,39 @@ REFERENCE_SQL |= {
     "version_log_audit": VERSION_LOG_AUDIT_SQL,
     "related_listings": RELATED_LISTINGS_SQL,
 }
+
+HIT_BROWSER_LABELS_SQL = (
+    "WITH keys AS ("
+    + HIT_VALIDITY_KEYS_SQL
+    + "), lookups AS ("
+    + LOOKUP_REFRESH_SQL
+    + """), hits AS (SELECT DISTINCT etl_ztg_id, browser FROM web_hits)
+SELECT k.etl_ztg_id, h.browser AS browser_id, lower(trim(b.value_1, ' ')) AS browser_name, lower(trim(t.value_1, ' ')) AS browser_type
+FROM keys k JOIN hits h USING (etl_ztg_id)
+LEFT JOIN lookups b ON b.lookup_name = 'browser' AND b.id = h.browser
+LEFT JOIN lookups t ON t.lookup_name = 'browser_type' AND t.id = h.browser
+"""
+)
+
+WEB_PAGE_TRAFFIC_SQL = (
+    "WITH lookups AS ("
+    + LOOKUP_REFRESH_SQL
+    + "), names AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{k}', '{v}')" for k, v in rules.CHANNEL_NAMES.items())
+    + """) AS t(id, name)), hits AS (
+    SELECT DISTINCT ON (etl_ztg_id) * FROM web_hits
+    WHERE exclude_hit = '0' AND hit_source NOT IN ('5', '7', '8', '9') AND post_channel NOT IN ('core-ios', 'core-android', 'core-windows')
+      AND (post_mobileappid IS NULL OR post_mobileappid = '')
+)
+SELECT year || month || day AS event_date, post_visid_high || '-' || post_visid_low AS visitor_id,
+    post_visid_high || '-' || post_visid_low || '-' || visit_num AS visit_id, post_pagename AS page, post_prop40 AS page_type,
+    coalesce(n.name, 'unknown') AS traffic_source, va_closer_detail AS closer_detail, mobile_id, m.value_1 AS manufacturer,
+    m.value_3 AS device_type, m.value_4 AS operating_system, post_channel AS channel,
+    count(*) FILTER (post_page_event = '0') AS page_view_count
+FROM hits LEFT JOIN names n ON n.id = lower(trim(va_closer_id, ' '))
+LEFT JOIN lookups m ON m.lookup_name = 'mobile_attributes' AND m.id = mobile_id
+GROUP BY ALL
+"""
+)
+
+REFERENCE_SQL |= {"hit_browser_labels": HIT_BROWSER_LABELS_SQL, "web_page_traffic": WEB_PAGE_TRAFFIC_SQL}

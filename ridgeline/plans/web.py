@@ -7,8 +7,8 @@ added by narrow ``with_*`` projections so Catalyst keeps them in one
 whole-stage-codegen span and prunes the ones a job does not use.
 
 Scale notes: the dedupe is an aggregate (``dropDuplicates``) that combines
-map-side, so a massively re-delivered id cannot crowd one task; the device
-lookup is joined by a size-checked broadcast; summaries are group-bys with
+map-side, so a massively re-delivered id cannot crowd one task; Spark picks
+the join with the device lookup from the sizes it measures; summaries are group-bys with
 partial aggregation, so the crawler visitor (a tenth of all hits) is
 pre-aggregated in each input task before the shuffle.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import rules
 from ridgeline.functions.columns import typed_select, digits_after, is_all_digits, norm, strict_concat, yn
-from ridgeline.plans.lookups import calendar, lookup
+from ridgeline.plans.lookups import calendar, lookup, lookup_rows, newest_by_id
 from ridgeline.sources.tables import read_table
 
 
@@ -62,12 +62,23 @@ def devices(spark: SparkSession, root: str) -> DataFrame:
     return picked
 
 
-def with_platform(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
-    """Experience, experience type, device type and app type of each hit.
+def browser_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Name and type of each browser id, from the two lookups that share the ids."""
+    rows = newest_by_id(lookup_rows(spark, root), ["browser", "browser_type"])
+
+    def label(name: str) -> Column:
+        return F.max(F.when(F.col("lookup_name") == name, norm("col_01")))
+
+    return rows.groupBy(F.col("col_00").alias("__browser_id")).agg(label("browser").alias("browser_name"), label("browser_type").alias("browser_type"))
+
+
+def with_browser(hits: DataFrame, labels: DataFrame) -> DataFrame:
+    """Browser name and type of each hit; unknown ids give NULL."""
+    return hits.join(labels, F.col("browser") == F.col("__browser_id"), "left").drop("__browser_id")
+
 
-    ``device_lookup`` comes from ``devices``, which marks it for broadcast
-    when its size is proven small.
-    """
+def with_platform(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
+    """Experience, experience type, device type and app type of each hit; ``device_lookup`` comes from ``devices``."""
     joined = hits.join(device_lookup, F.col("mobile_id") == F.col("__device_id"), "left")
     e = norm("post_evar17")
     c = norm("post_channel")
@@ -325,6 +336,12 @@ def hit_role_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hit_browser_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Browser name and type of each valid hit."""
+    hits = with_browser(load_valid_hits(spark, root), browser_labels(spark, root)).withColumn("browser_id", F.col("browser"))
+    return typed_select(hits, "etl_ztg_id string, browser_id string, browser_name string, browser_type string")
+
+
 DISTINCT_HITS_COLUMNS = (
     "etl_ztg_id string, post_cust_hit_datetime_mst timestamp, post_visid_high string, post_visid_low string, "
     "visit_num string, etl_source_filename string, year string, month string, day string, hour string"
@@ -473,3 +490,56 @@ def channel_lead_attribution(spark: SparkSession, root: str) -> DataFrame:
     )
     out = out.withColumn("conversion_rate", F.try_divide(F.col("converting_visits").cast("double"), F.col("visits")))
     return typed_select(out, CHANNEL_LEAD_COLUMNS)
+
+
+# ---------------------------------------------------------------- page traffic of browsers
+
+PAGE_TRAFFIC_KEYS = [
+    "event_date",
+    "visitor_id",
+    "visit_id",
+    "page",
+    "page_type",
+    "traffic_source",
+    "closer_detail",
+    "mobile_id",
+    "manufacturer",
+    "device_type",
+    "operating_system",
+    "channel",
+]
+PAGE_TRAFFIC_COLUMNS = ", ".join(f"{name} string" for name in PAGE_TRAFFIC_KEYS) + ", page_view_count bigint"
+APP_HIT_SOURCES = ["5", "7", "8", "9"]
+APP_CHANNELS = ["core-ios", "core-android", "core-windows"]
+
+
+def is_browser_hit() -> Column:
+    """Hits of visits by browser: a stricter rule than ``is_valid_hit``, which lets apps through."""
+    app_free = F.col("post_mobileappid").isNull() | (F.col("post_mobileappid") == "")
+    return (F.col("exclude_hit") == "0") & ~F.col("hit_source").isin(APP_HIT_SOURCES) & ~F.col("post_channel").isin(APP_CHANNELS) & app_free
+
+
+def page_traffic(raw: DataFrame, mobile_attributes: DataFrame) -> DataFrame:
+    """Page views of browser visits per source day, visit, page, traffic source and device; rows without views stay."""
+    used = ["etl_ztg_id", "post_visid_high", "post_visid_low", "visit_num", "visit_page_num", "post_cust_hit_datetime_mst", "year", "month", "day"]
+    used += ["post_pagename", "post_prop40", "va_closer_id", "va_finder_id", "va_closer_detail", "mobile_id", "post_channel", "post_page_event"]
+    devices_ = mobile_attributes.select(
+        F.col("col_00").alias("mobile_id"), F.col("col_01").alias("manufacturer"), F.col("col_03").alias("device_type"), F.col("col_04").alias("operating_system")
+    )
+    hits = with_channels(with_keys(raw.where(is_browser_hit()).select(used).distinct())).join(devices_, "mobile_id", "left")
+    named = hits.withColumnsRenamed(
+        {
+            "source_date": "event_date",
+            "post_pagename": "page",
+            "post_prop40": "page_type",
+            "marketing_channel": "traffic_source",
+            "va_closer_detail": "closer_detail",
+            "post_channel": "channel",
+        }
+    )
+    return named.groupBy(*PAGE_TRAFFIC_KEYS).agg(F.count_if(F.coalesce(F.col("post_page_event") == "0", F.lit(False))).alias("page_view_count"))
+
+
+def web_page_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Page traffic of visits by browser, apps left out."""
+    return typed_select(page_traffic(read_table(spark, root, "web_hits"), lookup(spark, root, "mobile_attributes")), PAGE_TRAFFIC_COLUMNS)

@@ -122,3 +122,27 @@ def test_lead_batches_keep_undated_leads_and_follow_moved_ones(spark, scratch_di
     old_date = [r[0] for r in moved.join(whole.withColumnRenamed("mstleadsubmitdate", "old"), "leadid").select("old").collect()]
     touched = incremental.load_lead_batch(spark, moved, target, [tuple(r) for r in moved.select("year", "month", "day").collect()])
     assert set(touched) == {"20300101", *old_date} and len(read()) == before
+
+
+def test_a_loaded_web_day_is_replaced_when_asked_for_by_date(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "web")
+    first = incremental.load_pending_web_days(spark, root(), target, cap=2)
+
+    def rows():
+        fact = spark.read.parquet(target)
+        return fact.count(), {str(r[0]): r[1] for r in fact.groupBy("event_date").agg(F.max("etl_load_time")).collect()}
+
+    count, before = rows()
+    assert incremental.load_pending_web_days(spark, root(), target, first[0], first[0]) == [first[0]]
+    again, after = rows()
+    assert again == count and [d for d in first if after[d] > before[d]] == [first[0]]
+    assert {r[0] for r in spark.read.parquet(target).select("etl_job_name").distinct().collect()} == {"web_hit_fact"}
+    assert spark.read.parquet(target).where("browser_name is not null and browser_type is not null").count() > 0
+
+
+def test_export_is_written_as_text_by_month(spark, scratch_dir):
+    lines = listings.export_lines(listings.listing_history(read_table(spark, root(), "listing_changes")))
+    for _ in range(2):
+        listings.write_export(lines, scratch_dir)
+    back = spark.read.schema("value string, export_year string, export_month string").text(scratch_dir)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.select("line", "export_year", "export_month").collect()))
