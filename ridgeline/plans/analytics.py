@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from ridgeline.functions.columns import typed_select, norm
 from ridgeline.operators.graph import connected_components
 from ridgeline.plans import app, customers, leads, listings, web
+from ridgeline.sources.tables import ensure_checkpoint_dir, read_table
 
 KPI_FIRST_DAY = dt.date(2026, 2, 20)
 KPI_LAST_DAY = dt.date(2026, 4, 10)
 
 
-def _web_page_views(spark: SparkSession, root: str) -> DataFrame:
-    return web.with_keys(web.load_valid_hits(spark, root)).filter(web.is_page_view())
+def _web_page_views(spark: SparkSession, root: str, *used: list[str]) -> DataFrame:
+    return web.with_keys(web.load_valid_hits(spark, root, web.KEYS, ["post_page_event"], *used)).filter(web.is_page_view())
 
 
 # ---------------------------------------------------------------- listing engagement
@@ -34,7 +35,7 @@ LISTING_ENGAGEMENT_COLUMNS = (
 
 def listing_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Web listing views, app impressions and leads per listing and day, with current status."""
-    pv = web.with_event_flags(_web_page_views(spark, root))
+    pv = web.with_event_flags(_web_page_views(spark, root, web.EVENTS))
     web_views = (
         pv.filter(F.col("persist_listing_id").isNotNull())
         .groupBy(F.col("persist_listing_id").alias("listing_id"), F.col("visit_date").alias("day"))
@@ -66,9 +67,10 @@ def listing_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
         F.sum("app_impressions").alias("app_impressions"),
         F.sum("leads").alias("leads"),
     )
-    current = listings.listings_latest_build(spark, root).select(
-        F.col("listing_id").alias("__cur_id"), F.col("listing_status").alias("current_status")
-    )
+    log = read_table(spark, root, "listing_changes")
+    newest = listings.newest_versions(log).filter(F.col("effective_to_datetime") >= F.lit(listings.HORIZON))
+    newest = newest.join(listings.closed_keys(log), "__key", "left_anti")
+    current = newest.select(F.col("listing_id").alias("__cur_id"), F.col("listing_status").alias("current_status"))
     out = per.join(current, F.col("listing_id") == F.col("__cur_id"), "left")
     return typed_select(out, LISTING_ENGAGEMENT_COLUMNS)
 
@@ -90,7 +92,7 @@ def agent_performance_summary(spark: SparkSession, root: str) -> DataFrame:
     lead_counts = lead_rows.filter(F.col("agent_id").isNotNull()).groupBy(F.col("agent_id").alias("__lead_agent")).agg(
         F.count(F.lit(1)).alias("leads")
     )
-    pv = web.with_role_ids(_web_page_views(spark, root))
+    pv = web.with_role_ids(_web_page_views(spark, root, web.ROLES))
     views = pv.filter(F.col("agent_advertiser_id").isNotNull()).groupBy(
         F.col("agent_advertiser_id").alias("__view_agent")
     ).agg(F.count(F.lit(1)).alias("web_views"))
@@ -118,7 +120,7 @@ DAILY_KPI_COLUMNS = (
 
 def daily_kpi_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Daily web visits, visitors, page views, app page views and deduplicated leads."""
-    hits = web.with_keys(web.load_valid_hits(spark, root))
+    hits = web.with_keys(web.load_valid_hits(spark, root, web.KEYS, ["post_page_event"]))
     web_daily = hits.groupBy(F.col("visit_date").alias("day")).agg(
         F.count_distinct("visit_id").alias("web_visits"),
         F.count_distinct("visitor_id").alias("web_visitors"),
@@ -170,7 +172,7 @@ def daily_unique_visitors(hits: DataFrame, rsd: float | None = None) -> DataFram
 
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Distinct web visitors per day and experience type (exact, which meets any error bound)."""
-    hits = web.with_platform(web.with_keys(web.load_valid_hits(spark, root)), web.devices(spark, root))
+    hits = web.with_platform(web.with_keys(web.load_valid_hits(spark, root, web.KEYS, web.PLATFORM)), web.devices(spark, root))
     return typed_select(daily_unique_visitors(hits), "visit_date date, experience_type string, unique_visitors bigint")
 
 
@@ -199,7 +201,7 @@ def approx_top_viewed_listings(spark: SparkSession, root: str) -> DataFrame:
     even a listing holding a large share of views is reduced before the
     shuffle, and the top 100 are taken per partition and merged.
     """
-    pv = web.with_page_classes(_web_page_views(spark, root))
+    pv = web.with_page_classes(_web_page_views(spark, root, web.PAGES, web.EVENTS))
     lid = norm("post_evar87")
     views = pv.filter((F.col("page_type_group") == "ldp") & lid.isNotNull() & (lid != "")).select(lid.alias("listing_id"))
     counts = views.groupBy("listing_id").agg(F.count(F.lit(1)).alias("view_count"))
@@ -215,9 +217,10 @@ def approx_top_viewed_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def visitor_identity_components(spark: SparkSession, root: str) -> DataFrame:
     """Web visitors grouped into persons through shared signed-in member ids (transitively)."""
-    hits = web.with_keys(web.load_valid_hits(spark, root)).filter(F.col("visitor_id").isNotNull())
+    ensure_checkpoint_dir(spark)
+    hits = web.with_keys(web.load_valid_hits(spark, root, web.KEYS, ["post_evar68"])).filter(F.col("visitor_id").isNotNull())
     member = F.trim(F.col("post_evar68"))
-    links = hits.select(F.col("visitor_id").alias("node"), F.when(member != "", member).alias("attr")).distinct()
+    links = hits.select(F.col("visitor_id").alias("node"), F.when(member != "", member).alias("attr")).distinct().checkpoint()
     comp = connected_components(links)
     members = links.filter(F.col("attr").isNotNull()).join(comp, "node")
     stats = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
@@ -239,11 +242,12 @@ CRAWLER_Z_CUT = 3.5
 CRAWLER_MAX_SHARE = 0.005
 # Visitors holding at least this share of all hits are always flagged.
 CRAWLER_HEAVY_SHARE = 0.05
+CRAWLER_COLUMNS = "visitor_id string, hits bigint, active_hours bigint, score double, is_crawler boolean"
 
 
 def visitor_behaviour(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor: hits and distinct active event hours."""
-    hits = web.with_keys(web.load_valid_hits(spark, root)).filter(F.col("visitor_id").isNotNull())
+    hits = web.with_keys(web.load_valid_hits(spark, root, web.KEYS)).filter(F.col("visitor_id").isNotNull())
     return hits.groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct(F.date_trunc("hour", "mst_datetime")).alias("active_hours"),
@@ -256,38 +260,34 @@ def crawler_visitor_flagging(spark: SparkSession, root: str) -> DataFrame:
     Machines hit often and stay active around the clock, so the features
     are log volume and log active hours. Each becomes a robust z-score from
     the median and MAD over visitors (quantile sketch: one aggregate pass;
-    the standard deviation stands in when the MAD is 0),
-    and the score is a logistic of their mean. The flag threshold is the
-    larger of the outlier cut and the 99.5th score percentile, lowered if
-    needed so that every visitor holding 5% of all hits is flagged; flagged
-    visitors always score above unflagged ones.
+    the standard deviation stands in when the MAD is 0), and a logistic of
+    their mean is the score. Visitors with 5% of all hits, of whom there are
+    20 at most, are always flagged: they share the upper half of the scores,
+    and all others the lower half. Of the others, outliers above the 99.5th
+    percentile are flagged too, so their share stays under half a percent.
     """
-    beh = visitor_behaviour(spark, root)
-    f1 = F.log1p(F.col("hits"))
-    f2 = F.log1p(F.col("active_hours"))
-    feats = beh.withColumn("f1", f1).withColumn("f2", f2)
+    ensure_checkpoint_dir(spark)
+    feats = visitor_behaviour(spark, root).withColumns({"f1": F.log1p("hits"), "f2": F.log1p("active_hours")}).checkpoint()
     stats = feats.agg(
         F.percentile_approx("f1", 0.5, QUANTILE_ACCURACY).alias("m1"),
         F.percentile_approx("f2", 0.5, QUANTILE_ACCURACY).alias("m2"),
         F.stddev_pop("f1").alias("s1"),
         F.stddev_pop("f2").alias("s2"),
         F.sum("hits").alias("total"),
-        F.count(F.lit(1)).alias("n"),
     ).first()
+    if stats["total"] is None:
+        return spark.createDataFrame([], CRAWLER_COLUMNS)
     dev = feats.agg(
         F.percentile_approx(F.abs(F.col("f1") - F.lit(stats["m1"])), 0.5, QUANTILE_ACCURACY).alias("d1"),
         F.percentile_approx(F.abs(F.col("f2") - F.lit(stats["m2"])), 0.5, QUANTILE_ACCURACY).alias("d2"),
     ).first()
     # a feature most visitors share (MAD 0) falls back to its standard deviation as scale
-    d1 = max(float(dev["d1"] or 0.0) * 1.4826, float(stats["s1"] or 0.0), 1e-6)
-    d2 = max(float(dev["d2"] or 0.0) * 1.4826, float(stats["s2"] or 0.0), 1e-6)
+    d1 = max(float(dev["d1"]) * 1.4826, float(stats["s1"]), 1e-6)
+    d2 = max(float(dev["d2"]) * 1.4826, float(stats["s2"]), 1e-6)
     z = ((F.col("f1") - F.lit(stats["m1"])) / F.lit(d1) + (F.col("f2") - F.lit(stats["m2"])) / F.lit(d2)) / 2
-    scored = feats.withColumn("z", z).withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("z") - F.lit(CRAWLER_Z_CUT)))))
-    total = float(stats["total"] or 0)
-    q995 = scored.agg(F.percentile_approx("score", 1 - CRAWLER_MAX_SHARE, QUANTILE_ACCURACY)).first()[0]
-    cut = max(0.5, float(q995) if q995 is not None else 0.5)
-    heavy_min = scored.filter(F.col("hits") >= F.lit(CRAWLER_HEAVY_SHARE * total)).agg(F.min("score")).first()[0]
-    if heavy_min is not None and heavy_min <= cut:
-        cut = float(heavy_min) - 1e-12
-    out = scored.withColumn("is_crawler", F.col("score") > F.lit(cut))
-    return typed_select(out, "visitor_id string, hits bigint, active_hours bigint, score double, is_crawler boolean")
+    odds = F.lit(1.0) / (F.lit(1.0) + F.exp(-(z - F.lit(CRAWLER_Z_CUT))))
+    heavy = F.col("hits") >= F.lit(CRAWLER_HEAVY_SHARE * stats["total"])
+    scored = feats.withColumn("heavy", heavy).withColumn("score", (odds + F.when(heavy, 1.0).otherwise(0.0)) / 2)
+    rest = scored.where("not heavy").agg(F.percentile_approx("score", 1 - CRAWLER_MAX_SHARE + 2 / QUANTILE_ACCURACY, QUANTILE_ACCURACY)).first()[0]
+    cut = max(0.25, rest or 0.0)  # 0.25 is the score of a visitor at the outlier cut
+    return typed_select(scored.withColumn("is_crawler", F.col("heavy") | (F.col("score") > F.lit(cut))), CRAWLER_COLUMNS)

@@ -92,7 +92,7 @@ def views_of_people(hits: DataFrame) -> DataFrame:
 
 def related_listings(spark: SparkSession, root: str) -> DataFrame:
     """For each viewed listing, the ten current listings most often seen in the same visits."""
-    hits = web.with_event_flags(web.with_keys(web.load_valid_hits(spark, root)))
+    hits = web.with_event_flags(web.with_keys(web.load_valid_hits(spark, root, web.KEYS, web.EVENTS)))
     current = listings.listings_latest_build(spark, root).select("listing_id").distinct()
     return typed_select(related(views_of_people(hits), current), RELATED_COLUMNS)
 
@@ -170,7 +170,7 @@ def channel_path_attribution(spark: SparkSession, root: str) -> DataFrame:
     Spark counts the moves. The driver gets one row per pair of channels,
     of which there are as many as the fixed list of channels allows.
     """
-    hits = web.with_event_flags(web.with_channels(web.with_keys(web.load_valid_hits(spark, root))))
+    hits = web.with_event_flags(web.with_channels(web.with_keys(web.load_valid_hits(spark, root, web.KEYS, web.CHANNELS, web.EVENTS))))
     moves: dict[tuple, dict[tuple, int]] = {}
     for origin, target, count in channel_moves(visits_with_channel(hits)).collect():
         moves.setdefault(tuple(origin), {})[tuple(target)] = count

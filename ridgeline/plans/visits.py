@@ -55,8 +55,7 @@ def add_up(shares: DataFrame) -> DataFrame:
 
 def load_source_day(spark: SparkSession, raw: DataFrame, devices: DataFrame, days: DataFrame, target: str, day: str) -> list[dt.date]:
     """Bring one source day's hits into the summary at ``target``; returns the visit days rewritten."""
-    hits = web.with_keys(web.valid_hits(raw.filter(on_days([day]))))
-    hits = web.with_page_classes(web.with_property_status(web.with_platform(hits, devices)))
+    hits = web.visit_hits(web.valid_hits(raw.filter(on_days([day])), web.KEYS, web.PLATFORM, web.STATUS, web.PAGES), devices)
     overwrite_partitions(summary_shares(hits, days), shares_path(target), ["visit_date", "source_date"])
     shares = written_shares(spark, target)
     changed = [r[0] for r in shares.where(F.col("source_date") == day).select("visit_date").distinct().collect()]

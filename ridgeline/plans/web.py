@@ -28,13 +28,31 @@ def is_valid_hit() -> Column:
     return (F.col("exclude_hit") == "0") & F.col("hit_source").isin("1", "2")
 
 
-def valid_hits(raw: DataFrame) -> DataFrame:
-    """Valid web hits, one row per ``etl_ztg_id`` (re-delivered copies are identical)."""
-    return raw.filter(is_valid_hit()).dropDuplicates(["etl_ztg_id"])
+# Raw columns that each step below reads.
+KEYS = ["post_cust_hit_datetime_mst", "post_visid_high", "post_visid_low", "visit_num", "visit_page_num", "year", "month", "day"]
+PLATFORM = ["mobile_id", "post_evar17", "post_channel", "post_mobileappid", "post_mobileosversion"]
+STATUS = ["post_prop31", "post_prop32", "post_evar117", "post_evar118"]
+PAGES = ["post_prop40", "post_channel", "post_page_event"]
+CHANNELS = ["va_closer_id", "va_finder_id"]
+EVENTS = ["post_page_event", "post_event_list", "post_evar87", "post_evar88"]
+ROLES = ["post_evar81", "post_channel"]
 
 
-def load_valid_hits(spark: SparkSession, root: str) -> DataFrame:
-    return valid_hits(read_table(spark, root, "web_hits"))
+def valid_hits(raw: DataFrame, *used: list[str]) -> DataFrame:
+    """Valid web hits, one row per ``etl_ztg_id`` (re-delivered copies are identical).
+
+    With lists of the columns that the caller reads, only these go through
+    the dedupe, and since copies are identical they can all be its key: Spark
+    then hashes short rows instead of sorting long ones.
+    """
+    hits = raw.filter(is_valid_hit())
+    if not used:
+        return hits.dropDuplicates(["etl_ztg_id"])
+    return hits.select("etl_ztg_id", *dict.fromkeys(c for columns in used for c in columns)).distinct()
+
+
+def load_valid_hits(spark: SparkSession, root: str, *used: list[str]) -> DataFrame:
+    return valid_hits(read_table(spark, root, "web_hits"), *used)
 
 
 def with_keys(hits: DataFrame) -> DataFrame:
@@ -264,7 +282,7 @@ def is_page_view() -> Column:
 
 def classified_hits(spark: SparkSession, root: str) -> DataFrame:
     """Valid hits with every classification column."""
-    hits = with_keys(load_valid_hits(spark, root))
+    hits = with_keys(load_valid_hits(spark, root, KEYS, PLATFORM, STATUS, PAGES, CHANNELS, EVENTS, ROLES))
     hits = with_platform(hits, devices(spark, root))
     hits = with_property_status(hits)
     hits = with_page_classes(hits)
@@ -283,24 +301,24 @@ HIT_VALIDITY_KEYS_COLUMNS = (
 
 def hit_validity_keys(spark: SparkSession, root: str) -> DataFrame:
     """Valid web hits once each, with visitor, visit and date keys."""
-    return typed_select(with_keys(load_valid_hits(spark, root)), HIT_VALIDITY_KEYS_COLUMNS)
+    return typed_select(with_keys(load_valid_hits(spark, root, KEYS)), HIT_VALIDITY_KEYS_COLUMNS)
 
 
 def hit_platform_classes(spark: SparkSession, root: str) -> DataFrame:
     """Experience and device type of each valid hit."""
-    hits = with_platform(load_valid_hits(spark, root), devices(spark, root))
+    hits = with_platform(load_valid_hits(spark, root, PLATFORM), devices(spark, root))
     return typed_select(hits, "etl_ztg_id string, experience string, experience_type string, device_type string")
 
 
 def hit_property_status(spark: SparkSession, root: str) -> DataFrame:
     """Property status and sub-status of each valid hit."""
-    hits = with_property_status(load_valid_hits(spark, root))
+    hits = with_property_status(load_valid_hits(spark, root, STATUS))
     return typed_select(hits, "etl_ztg_id string, property_status string, property_status_sub string")
 
 
 def hit_page_classes(spark: SparkSession, root: str) -> DataFrame:
     """Page type group and site section of each valid hit."""
-    hits = with_page_classes(load_valid_hits(spark, root))
+    hits = with_page_classes(load_valid_hits(spark, root, PAGES))
     return typed_select(hits, "etl_ztg_id string, page_type string, page_type_group string, site_section string")
 
 
@@ -312,7 +330,7 @@ HIT_CHANNEL_COLUMNS = (
 
 def hit_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Last- and first-touch channel of each valid hit, with four groupings."""
-    return typed_select(with_channels(load_valid_hits(spark, root)), HIT_CHANNEL_COLUMNS)
+    return typed_select(with_channels(load_valid_hits(spark, root, CHANNELS)), HIT_CHANNEL_COLUMNS)
 
 
 HIT_EVENT_FLAG_COLUMNS = (
@@ -324,12 +342,12 @@ HIT_EVENT_FLAG_COLUMNS = (
 
 def hit_event_flags(spark: SparkSession, root: str) -> DataFrame:
     """Activity flags and gated listing ids of each valid hit."""
-    return typed_select(with_event_flags(load_valid_hits(spark, root)), HIT_EVENT_FLAG_COLUMNS)
+    return typed_select(with_event_flags(load_valid_hits(spark, root, EVENTS)), HIT_EVENT_FLAG_COLUMNS)
 
 
 def hit_role_ids(spark: SparkSession, root: str) -> DataFrame:
     """Agent, broker and office advertiser ids of each valid hit."""
-    hits = with_role_ids(load_valid_hits(spark, root))
+    hits = with_role_ids(load_valid_hits(spark, root, ROLES))
     return typed_select(
         hits,
         "etl_ztg_id string, advertiser_id_raw string, agent_advertiser_id string, broker_advertiser_id string, office_advertiser_id string",
@@ -338,7 +356,7 @@ def hit_role_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def hit_browser_labels(spark: SparkSession, root: str) -> DataFrame:
     """Browser name and type of each valid hit."""
-    hits = with_browser(load_valid_hits(spark, root), browser_labels(spark, root)).withColumn("browser_id", F.col("browser"))
+    hits = with_browser(load_valid_hits(spark, root, ["browser"]), browser_labels(spark, root)).withColumn("browser_id", F.col("browser"))
     return typed_select(hits, "etl_ztg_id string, browser_id string, browser_name string, browser_type string")
 
 
@@ -382,7 +400,7 @@ def web_summary_from(hits: DataFrame) -> DataFrame:
 
 def web_summary(spark: SparkSession, root: str) -> DataFrame:
     """Web page views by date, visitor, visit, page, platform and channel."""
-    return web_summary_from(classified_hits(spark, root))
+    return web_summary_from(with_channels(visit_hits(load_valid_hits(spark, root, KEYS, PLATFORM, STATUS, PAGES, CHANNELS), devices(spark, root))))
 
 
 # Page-view counters of a web visit: (name, column, accepted values).
@@ -432,9 +450,14 @@ def web_visit_summary_from(hits: DataFrame, cal: DataFrame) -> DataFrame:
     return typed_select(out, WEB_VISIT_SUMMARY_COLUMNS)
 
 
+def visit_hits(hits: DataFrame, device_lookup: DataFrame) -> DataFrame:
+    """Valid hits with the keys and classes that visits are counted by."""
+    return with_page_classes(with_property_status(with_platform(with_keys(hits), device_lookup)))
+
+
 def web_visit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each web visit per day: start, end, event count and page-view counters."""
-    hits = classified_hits(spark, root)
+    hits = visit_hits(load_valid_hits(spark, root, KEYS, PLATFORM, STATUS, PAGES), devices(spark, root))
     return web_visit_summary_from(hits, calendar(spark, root))
 
 
@@ -467,7 +490,7 @@ def visitor_aggregate_from(hits: DataFrame) -> DataFrame:
 
 def visitor_aggregate_hits(spark: SparkSession, root: str) -> DataFrame:
     """Valid hits with only the classifications the visit aggregate needs."""
-    hits = with_keys(load_valid_hits(spark, root))
+    hits = with_keys(load_valid_hits(spark, root, KEYS, PAGES, CHANNELS, EVENTS))
     return with_event_flags(with_channels(with_page_classes(hits)))
 
 
