@@ -12,20 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("11011011", "10111101", "11100111")
+# Whatever two words of 13, or one of 8 to 12, are changed, one of these masks ignores them somewhere.
+MASKS = ("11111010", "11001111", "10110111", "01111101")
 
 
 def normal_words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits; an empty word stands where the text starts or ends with others."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    """Lower-cased runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     """One row per window and mask: ``key``, ``at`` (index of the window's first word) and ``seed``."""
     # the outer form keeps the optimizer from splitting each text again to test for empty arrays
-    at = texts.select(key, "words", F.posexplode_outer("words").alias("at", "word")).where(F.col("at") + len(masks[0]) <= F.size("words"))
-    hashes = [F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]) for m, mask in enumerate(masks)]
-    return at.select(key, "at", F.stack(F.lit(len(masks)), *hashes).alias("seed"))
+    at = texts.select(key, "words", F.posexplode_outer("words").alias("at", "word")).where(F.col("at") + min(map(len, masks)) <= F.size("words"))
+    hashes = [
+        F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]))
+        for mask in masks
+    ]
+    return at.select(key, "at", F.stack(F.lit(len(masks)), *hashes).alias("seed")).where("seed is not null")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, changed: int = 2, masks: tuple[str, ...] = MASKS) -> DataFrame:
@@ -34,7 +38,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, change
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Words are compared without case and
     punctuation. An item of fewer words must occur whole, with as many
-    substitutions in proportion; one shorter than a mask is not looked for.
+    substitutions in proportion; one shorter than a mask must occur unchanged.
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``first_word`` (index of the passage in the document's words) and
     ``same_words`` (equal words in the best window). Null and empty texts
@@ -42,8 +46,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, change
     """
     docs = docs.select("doc_id", normal_words(F.col("text")).alias("words"))
     items = benchmark.select("item_id", normal_words(F.col("text")).alias("item_words"))
-    item_seeds = _seeds(items.select("item_id", F.col("item_words").alias("words")), "item_id", masks).withColumnRenamed("at", "item_at")
-    hits = _seeds(docs, "doc_id", masks).join(item_seeds, "seed")
+    longest = max(map(len, masks))
+    lengths = sorted(r[0] for r in items.select(F.size("item_words").alias("n")).where(F.col("n").between(1, longest - 1)).distinct().collect())
+    item_seeds = _seeds(items.select("item_id", F.col("item_words").alias("words")), "item_id", masks)
+    for n in lengths:  # of each short item one seed, of all its words
+        short = items.where(F.size("item_words") == n).select("item_id", F.col("item_words").alias("words"))
+        item_seeds = item_seeds.union(_seeds(short, "item_id", ("1" * n,)))
+    hits = _seeds(docs, "doc_id", (*masks, *("1" * n for n in lengths))).join(item_seeds.withColumnRenamed("at", "item_at"), "seed")
     lined_up = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     pairs = lined_up.join(docs, "doc_id").join(items, "item_id")
     same = F.transform("item_words", lambda w, i: F.when(F.get("words", F.col("shift") + i).eqNullSafe(w) & (F.col("shift") + i >= 0), 1).otherwise(0))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+PARTS = BLOCKS | frozenset("aside dialog footer form header menu nav".split())  # whose start ends an open paragraph
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|comment-?list|respond|disqus)(?:$|[\s_-])", re.I)
 QUALIFIED = re.compile(r"(?<![^\s_-])(?:has|no|with)[_-]\S*", re.I)  # says what an element holds or lacks, not what it is
@@ -49,6 +50,8 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.depths: dict[str, list[int]] = {}  # of the open elements, by tag
+        self.blocks: list[int] = []  # depths of the open block elements
         self.dropped_at = 0  # depth at which a dropped part began
         self.regions = [(0, 0)]  # depth and number of the open ones
         self.parents = [0]
@@ -62,20 +65,43 @@ class Lines(HTMLParser):
             self.lines.append((text, self.tags, self.regions[-1][1]))
         self.parts, self.tags = [], 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Markup like ``<![if lt IE 9]>``; what is no known section is read as a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
+    def push(self, tag: str) -> None:
+        self.open.append(tag)
+        self.depths.setdefault(tag, []).append(len(self.open))
+        if tag in PARTS:
+            self.blocks.append(len(self.open))
+
+    def end_implied(self, tag: str) -> None:
+        """Close paragraphs, list items and table cells whose end tags were left out before ``tag``."""
+        while self.blocks:
+            last = self.open[self.blocks[-1] - 1]
+            if last != "p" and last not in CLOSED_BY.get(tag, ()):
+                return
+            if self.blocks[-1] <= self.dropped_at:
+                self.dropped_at = 0
+            self.close_from(self.blocks[-1])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCKS and not self.dropped_at:
+            self.end_line()
+        if tag in PARTS:
+            self.end_implied(tag)
         if self.dropped_at:
             if tag not in VOID:
-                self.open.append(tag)
+                self.push(tag)
             return
-        if tag in BLOCKS:
-            self.end_line()
-            if self.open and self.open[-1] in CLOSED_BY.get(tag, ()):
-                self.open.pop()
         self.tags += 1
         if tag in VOID:
             self.parts.append(" " if tag == "br" else "")
             return
-        self.open.append(tag)
+        self.push(tag)
         told = dict(attrs)
         if tag in DROPPED or "hidden" in told or told.get("role") in ROLES or tag not in ("html", "body", "article", "main") and is_noise(f"{told.get('class') or ''} {told.get('id') or ''}"):
             self.end_line()
@@ -87,13 +113,13 @@ class Lines(HTMLParser):
             self.whole.add(self.regions[-1][1])
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in self.open:
+        if not self.depths.get(tag):
             return
-        at = len(self.open) - self.open[::-1].index(tag)
+        at = self.depths[tag][-1]
         if self.dropped_at:
             if at > self.dropped_at:
-                del self.open[at - 1 :]
-            elif tag == self.open[self.dropped_at - 1] or tag in BLOCKS:
+                self.close_from(at)
+            elif at == self.dropped_at or tag in BLOCKS:
                 self.dropped_at = 0
                 self.close_from(at)
             return
@@ -102,7 +128,10 @@ class Lines(HTMLParser):
         self.close_from(at)
 
     def close_from(self, depth: int) -> None:
-        del self.open[depth - 1 :]
+        while len(self.open) >= depth:
+            self.depths[self.open.pop()].pop()
+        while self.blocks and self.blocks[-1] >= depth:
+            self.blocks.pop()
         while self.regions[-1][0] >= depth:
             self.regions.pop()
 

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.store import written
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is one or more of the first before an @ and the second after it.
+MAILBOX = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+# A match never starts inside a number: what fits there also fits from the number's start, which comes first.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SOLID = re.compile(r"\S+")
 TERM = re.compile(r"[^\W\d_]{3,}")
 KINDS = ("email", "ip", "card", "phone")
 
@@ -39,18 +41,27 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
-def identifiers(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every identifier, by kind and place; positions are code points."""
-    out = []
-    at = text.find("@")
-    while at >= 0:  # an address holds no white space, so the run around each @ is enough
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from its @ outwards, so that no stretch is read twice."""
+    done, at = 0, text.find("@")
+    while at >= 0:
         start = at
-        while start and not text[start - 1].isspace():
+        while start > done and text[start - 1] in MAILBOX:
             start -= 1
-        end = SOLID.match(text, start).end() if start < at or not text[at].isspace() else at + 1
-        out += [("email", m.start(), m.end()) for m in EMAIL.finditer(text, start, end)]
-        at = text.find("@", end)
-    out += [("ip", m.start(), m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            done = domain.end()
+            yield start, done
+        at = text.find("@", max(done, at + 1))
+
+
+def identifiers(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every identifier, by kind and place; positions are code points."""
+    out = [("email", start, end) for start, end in emails(text)]
+    for m in IP.finditer(text):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
+            out.append(("ip", m.start(), m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -151,16 +162,30 @@ def find_personal_data(docs: DataFrame, documents: int = 3, share: float = 0.5,
     return found.join(located, "doc_id", "left").select("doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS))).alias("spans"))
 
 
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, texts, spans = batch.columns
+        clean = [sanitise(text, [(s["kind"], s["start"], s["end"]) for s in of]) for text, of in zip(texts.to_pylist(), spans.to_pylist())]
+        yield pa.RecordBatch.from_arrays([ids, spans, pa.array(clean, pa.string())], ["doc_id", "spans", "clean_text"])
+
+
+def without_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with ``clean_text``: the whole text of each document, with each span replaced by its kind in brackets."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(found, "doc_id").select("doc_id", "text", "spans").mapInArrow(_clean, f"doc_id long, spans {_SPANS}, clean_text string")
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of all spans, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
 def digest_columns(found: DataFrame) -> DataFrame:
-    """Counts per kind of identifier, the SHA-256 of their places, and all spans as text."""
+    """Counts per kind of identifier, the SHA-256 of their places, all spans as text, and the other columns of ``found``."""
     counts = [F.size(F.expr(f"filter(spans, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     base = F.filter("spans", lambda s: s.kind != "term")
-    return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+    others = [c for c in found.columns if c not in ("doc_id", "spans")]
+    return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"), *others)
 
 
 def sanitise(text: str, spans: list[tuple[str, int, int]]) -> str:

@@ -45,8 +45,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document: counts, a digest of the places, and all spans."""
-    return personal_data.digest_columns(personal_data.find_personal_data(table(spark, root, "documents")))
+    """Personal data in every document: counts, a digest of the places, all spans, and the text without them."""
+    docs = table(spark, root, "documents")
+    return personal_data.digest_columns(personal_data.without_personal_data(docs, personal_data.find_personal_data(docs)))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
