@@ -20,6 +20,8 @@ from ridgeline.sources.tables import read_table
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_two_merges_equal_a_rebuild(spark, scratch_dir, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such tables here")
     log, loaded = read_table(spark, root, "listing_changes"), F.col("etl_create_date")
     properties, geography = listings.property_latest(read_table(spark, root, "property_changes")), flatten_geography(lookup_rows(spark, root))
     store, (first, second) = ReleaseStore(spark, scratch_dir), (F.lit(dt.datetime(2025, 6, 1)), F.lit(dt.datetime(2026, 1, 1)))
