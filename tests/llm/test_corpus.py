@@ -175,6 +175,15 @@ def test_repeated_lines_go(spark):
     assert got == {1: (docs[0][1], 0), 2: ("second", 1), 3: (None, 0), 4: ("", 0), 5: ("---\n---", 0)}
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_similar_lines_join_as_all_pairs_do(spark):
     base = made_up_words(11, 40)
     pick = random.Random(12)
@@ -182,25 +191,32 @@ def test_similar_lines_join_as_all_pairs_do(spark):
     texts += [" ".join(pick.sample(base, 40)) for _ in range(8)]  # same words, so equal hashes, in another order
     texts += [t[:-1] + "z" for t in texts[40:44]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    hashes = {r.doc_id: r.simhash for r in line_dedup.simhashes(docs).collect()}
-
-    def edits(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
-
     group = list(range(len(texts)))
     for a, b in combinations(group, 2):
-        if ((hashes[a] ^ hashes[b]) % 2**64).bit_count() <= 3 and 100 * edits(texts[a], texts[b]) <= 20 * max(len(texts[a]), len(texts[b])):
+        if 100 * edits(texts[a], texts[b]) <= 20 * max(len(texts[a]), len(texts[b])):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
     got = result(line_dedup.drop_repeated_lines(docs), "doc_id", "n_removed")
     assert {i for i, (n,) in got.items() if not n} == set(group) and len(set(group)) < len(texts)
 
 
+def test_lines_with_one_changed_word_are_found(spark):
+    pick, words = random.Random(13), made_up_words(14, 2000)
+    pairs = []
+    for i in range(400):
+        line = pick.choices(words, k=(8, 10, 14, 20)[i % 4])
+        changed = list(line)
+        changed[pick.randrange(len(line))] = pick.choice(words)
+        pairs.append((" ".join(line), " ".join(changed)))
+    docs = [(i, line) for i, line in enumerate(line for pair in pairs for line in pair)]
+    got = result(line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")), "doc_id", "n_removed")
+    alike = [100 * edits(a, b) <= 20 * max(len(a), len(b)) for a, b in pairs]
+    found = [got[2 * i + 1] == (1,) for i in range(len(pairs))]
+    assert not any(n for i, (n,) in got.items() if i % 2 == 0)
+    assert not any(f and not a for f, a in zip(found, alike))
+    assert sum(found) >= 0.9 * sum(alike) > 300
+
+
 def test_languages(spark):
     pick = random.Random(9)
     say = {"aa": "the and of that with", "bb": "der die und nicht ein"}
