@@ -73,3 +73,19 @@ def test_hourly_page_views_count_visitors_exactly(spark, scratch_dir):
     assert [(r["window_start"], r["site_section"], r["page_view_count"], r["distinct_visitors"]) for r in got] == [
         (T0, "buy sell", 4, 3)
     ]
+
+
+def test_state_has_few_partitions_and_session_keeps_its_settings(spark, scratch_dir):
+    folder, name = os.path.join(scratch_dir, "in"), "spark.sql.shuffle.partitions"
+    slices(spark, folder, [[hit(1, T0)], [hit(1, T0), hit(2, T0)]])
+    stream = jobs.file_stream(spark, folder, spark.createDataFrame([], SCHEMA).schema, files=3)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        got = run(spark, scratch_dir, jobs.hit_dedupe_stream(stream), folder)
+        assert sorted(r["etl_ztg_id"] for r in got.collect()) == ["h1", "h2"]
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    state = os.listdir(os.path.join(scratch_dir, "ck", "state", "0"))
+    assert len([p for p in state if p.isdigit()]) == jobs.STATE_PARTITIONS < 40
