@@ -88,4 +88,4 @@ def test_state_has_few_partitions_and_session_keeps_its_settings(spark, scratch_
     finally:
         spark.conf.set(name, before)
     state = os.listdir(os.path.join(scratch_dir, "ck", "state", "0"))
-    assert len([p for p in state if p.isdigit()]) == jobs.STATE_PARTITIONS < 40
+    assert len([p for p in state if p.isdigit()]) == jobs.STATE_PARTITIONS <= 12
