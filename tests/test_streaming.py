@@ -89,3 +89,23 @@ def test_state_has_few_partitions_and_session_keeps_its_settings(spark, scratch_
         spark.conf.set(name, before)
     state = os.listdir(os.path.join(scratch_dir, "ck", "state", "0"))
     assert len([p for p in state if p.isdigit()]) == jobs.STATE_PARTITIONS <= 12
+
+
+def test_state_on_disk_is_written_without_shell_commands(spark, scratch_dir):
+    folder, ck = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ck")
+    default = jobs.DISK_FILE_MANAGER.replace("FileSystemBased", "FileContextBased")
+    assert jobs.query_settings(spark, ck)[jobs.FILE_MANAGER] == jobs.DISK_FILE_MANAGER
+    slices(spark, folder, [[hit(1, T0), hit(2, T0)]], with_end=False)
+    stream = jobs.file_stream(spark, folder, spark.createDataFrame([], SCHEMA).schema)
+    spark.conf.set(jobs.FILE_MANAGER, default)
+    try:
+        assert jobs.FILE_MANAGER not in jobs.query_settings(spark, ck)
+        run(spark, scratch_dir, jobs.hit_dedupe_stream(stream), folder)
+        assert spark.conf.get(jobs.FILE_MANAGER) == default
+    finally:
+        spark.conf.unset(jobs.FILE_MANAGER)
+    # a checkpoint that the default wrote goes on where it stopped
+    slices(spark, folder, [[hit(2, T0), hit(3, T0)]])
+    got = run(spark, scratch_dir, jobs.hit_dedupe_stream(stream), folder)
+    assert sorted(r["etl_ztg_id"] for r in got.collect()) == ["h1", "h2", "h3"]
+    assert spark.conf.get(jobs.FILE_MANAGER, None) is None
