@@ -91,6 +91,23 @@ def test_state_has_few_partitions_and_session_keeps_its_settings(spark, scratch_
     assert len([p for p in state if p.isdigit()]) == jobs.STATE_PARTITIONS <= 12
 
 
+def test_lookups_are_computed_once_for_all_batches(spark, scratch_dir):
+    folder, seen = os.path.join(scratch_dir, "in"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    names = spark.createDataFrame([("h1", "one"), ("h2", "two")], "etl_ztg_id string, name string").mapInArrow(counted, "etl_ztg_id string, name string")
+    slices(spark, folder, [[hit(1, T0)], [hit(2, T0)], [hit(3, T0)]])
+    hits = jobs.hit_dedupe_stream(jobs.file_stream(spark, folder, spark.createDataFrame([], SCHEMA).schema))
+    out = os.path.join(scratch_dir, "out")
+    jobs.run_to_end(hits.join(F.broadcast(names), "etl_ztg_id", "left"), out, os.path.join(scratch_dir, "ck"), lookups=[names])
+    assert {r["etl_ztg_id"]: r["name"] for r in spark.read.parquet(out).collect()} == {"h1": "one", "h2": "two", "h3": None}
+    assert seen.value == 2 and not names.is_cached
+
+
 def test_state_on_disk_is_written_without_shell_commands(spark, scratch_dir):
     folder, ck = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ck")
     default = jobs.DISK_FILE_MANAGER.replace("FileSystemBased", "FileContextBased")
