op2_benchmark_decontamination: shuffle matched passages, not all documents

Symptom: Every document's words were shuffled to compare the few documents that match a benchmark item: 1,268 MB for 0.51 GB of input.
Evidence: One stage split all 256,410 documents into words a second time and wrote 1,268 MB for a join with 6,865 matches.
Fix: Take the words beside a benchmark item from the document while it is searched. The benchmark is always broadcast; it does not grow with the documents.
Effect: at 0.6 GB of input CPU 488 -> 333 s, shuffle 1.46 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 36 -> 68 MB; at 6 GB of input CPU 3248 -> 2311 s, shuffle 14.60 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 55 -> 68 s, peak JVM execution memory of a task 42 -> 68 MB; with hot keys, at 0.6 GB of input CPU 229 -> 220 s, shuffle 0.49 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -5,6 +5,10 @@ so its hash survives a changed word at an ignored place. The hashes of all
 windows of the documents are joined with those of the benchmark. Each hit
 fixes how the two texts line up; there, whole passages are compared word by
 word, with a few substitutions allowed.
+
+The benchmark is sent whole to every executor, since it does not grow with the
+documents. Each document is thus searched where it is read, and only the words
+beside a benchmark item are shuffled, never whole texts.
 """
 
 from __future__ import annotations
@@ -22,14 +26,14 @@ def normal_words(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """One row per window and mask: ``key``, ``at`` (index of the window's first word) and ``seed``."""
+    """One row per window and mask: ``key``, ``words``, ``at`` (index of the window's first word) and ``seed``."""
     # the outer form keeps the optimizer from splitting each text again to test for empty arrays
     at = texts.select(key, "words", F.posexplode_outer("words").alias("at", "word")).where(F.col("at") + min(map(len, masks)) <= F.size("words"))
     hashes = [
         F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]))
         for mask in masks
     ]
-    return at.select(key, "at", F.stack(F.lit(len(masks)), *hashes).alias("seed")).where("seed is not null")
+    return at.select(key, "words", "at", F.stack(F.lit(len(masks)), *hashes).alias("seed")).where("seed is not null")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, changed: int = 2, masks: tuple[str, ...] = MASKS) -> DataFrame:
@@ -44,7 +48,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, change
     ``same_words`` (equal words in the best window). Null and empty texts
     match nothing; repeated items are reported under each of their ids.
     """
-    docs = docs.select("doc_id", normal_words(F.col("text")).alias("words"))
+    docs = docs.where("doc_id is not null").select("doc_id", normal_words(F.col("text")).alias("words"))
     items = benchmark.select("item_id", normal_words(F.col("text")).alias("item_words"))
     longest = max(map(len, masks))
     lengths = sorted(r[0] for r in items.select(F.size("item_words").alias("n")).where(F.col("n").between(1, longest - 1)).distinct().collect())
@@ -52,10 +56,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, change
     for n in lengths:  # of each short item one seed, of all its words
         short = items.where(F.size("item_words") == n).select("item_id", F.col("item_words").alias("words"))
         item_seeds = item_seeds.union(_seeds(short, "item_id", ("1" * n,)))
-    hits = _seeds(docs, "doc_id", (*masks, *("1" * n for n in lengths))).join(item_seeds.withColumnRenamed("at", "item_at"), "seed")
-    lined_up = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    pairs = lined_up.join(docs, "doc_id").join(items, "item_id")
-    same = F.transform("item_words", lambda w, i: F.when(F.get("words", F.col("shift") + i).eqNullSafe(w) & (F.col("shift") + i >= 0), 1).otherwise(0))
+    item_seeds = item_seeds.select("item_id", F.size("words").alias("length"), F.col("at").alias("item_at"), "seed")
+    hits = _seeds(docs, "doc_id", (*masks, *("1" * n for n in lengths))).join(F.broadcast(item_seeds), "seed")
+    shift, none = F.col("at") - F.col("item_at"), F.lit(0)
+    beside = F.slice("words", F.greatest(shift, none) + 1, F.col("length") + F.least(shift, none))
+    pairs = hits.select("doc_id", "item_id", shift.alias("shift"), beside.alias("beside")).distinct().join(items, "item_id")
+    # where the item begins before the document, its first words have none beside them
+    same = F.transform("item_words", lambda w, i: F.when(F.get("beside", i + F.least("shift", none)).eqNullSafe(w), 1).otherwise(0))
     span = F.least(F.lit(window), F.size("item_words"))
     best = F.transform(F.sequence(F.lit(0), F.size("same") - span), lambda i: F.struct(F.aggregate(F.slice("same", i + 1, span), F.lit(0), lambda a, b: a + b).alias("same_words"), (-i).alias("back")))
     return (

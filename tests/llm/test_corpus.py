@@ -83,6 +83,15 @@ def test_contaminated_allows_substitutions(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 0), (2, 0)}
 
 
+def test_contaminated_reads_documents_once_and_finds_items_cut_at_their_ends(spark, scratch_dir):
+    item, other = made_up_words(7, 40), made_up_words(8, 40)
+    docs = [(1, item[20:] + other), (2, other + item[:15]), (3, item[10:30]), (4, other), (4, other[:9] + item), (None, item)]
+    spark.createDataFrame([(i, " ".join(words)) for i, words in docs], "doc_id long, text string").write.parquet(f"{scratch_dir}/docs")
+    got = decontaminate.contaminated(spark.read.parquet(f"{scratch_dir}/docs"), spark.createDataFrame([("a", " ".join(item))], "item_id string, text string"))
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {(r.doc_id, r.item_id, r.first_word, r.same_words) for r in got.collect()} == {(1, "a", 0, 13), (2, "a", 40, 13), (3, "a", 0, 13), (4, "a", 9, 13)}
+
+
 def test_html_main_text():
     page = "<body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p><b>Long  text<br>goes on</p><p>End.</p><div class=comments>Nice</div></article><footer>c</footer>"
     assert html_text.main_text(page) == "A & B\nLong text goes on\nEnd."
