lead_listing_as_of: join leads and versions of most listings directly

Symptom: Finding each lead's listing version shuffled 185 MB for 0.04 GB of tables.
Evidence: 108 MB of it were time ranges: every version was cut into dozens and every lead repeated for 20 levels, though most listings have few of both.
Fix: Join on the listing id where a listing has up to 1,000 leads and versions; only larger ones are cut into ranges. Version columns are joined to the matches before the leads, so leads are shuffled once less.
Effect: at 1 GB of input CPU 524 -> 379 s, shuffle 2.27 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 1180 -> 180 MB; at 6 GB of input CPU 1980 -> 890 s, shuffle 13.76 -> 4.89 GB, spill 6.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 83 -> 12 s, peak JVM execution memory of a task 2987 -> 839 MB; with hot keys, at 1 GB of input CPU 490 -> 424 s, shuffle 2.07 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1552 -> 1586 MB.

@@ -1,10 +1,12 @@
 """Points matched with the intervals that hold them, without pairing every point with every interval.
 
-Time is cut into a tree of ranges: each range of one level is four ranges of
-the level below. An interval is the union of a few dozen such ranges, and a
-point lies in one range per level, so both meet in an ordinary equality join.
-Before it, all intervals of one range shrink to the one that wins there. A
-key with very many intervals or points is thus spread over many ranges.
+Most keys have few points and intervals, which are joined on the key alone.
+For the others, time is cut into a tree of ranges: each range of one level is
+four ranges of the level below. An interval is the union of a few dozen such
+ranges, and a point lies in one range per level, so both meet in an ordinary
+equality join. Before it, all intervals of one range shrink to the one that
+wins there. A key with very many intervals or points is thus spread over many
+ranges.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEVELS = 20  # 4^20 positions: over 30,000 years of seconds
+FEW = 1000  # points and intervals of a key that are compared pair by pair
 
 
 def highest_cover(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
@@ -24,6 +27,16 @@ def highest_cover(points: DataFrame, intervals: DataFrame, key: str) -> DataFram
     that any interval holds. Null keys, positions and values match nothing,
     and intervals that end before they start hold nothing.
     """
+    points = points.select(key, "at").distinct()
+    rows = points.select(key, F.lit(1).alias("point")).unionAll(intervals.select(key, F.lit(0)))
+    crowded = rows.groupBy(key).agg(F.count("*").alias("rows"), F.max("point").alias("point")).where(f"rows > {FEW} and point = 1").select(key)
+    pairs = points.join(crowded, key, "left_anti").join(intervals, key).where("start <= at and at < end")
+    few = pairs.groupBy(key, "at").agg(F.max("value").alias("value"))
+    return few.unionAll(_cover_by_ranges(points.join(crowded, key, "left_semi"), intervals.join(crowded, key, "left_semi"), key))
+
+
+def _cover_by_ranges(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+    """``highest_cover`` of distinct points, by the ranges of time that intervals and points share."""
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
     ranges = (
         intervals.select(key, "start", "end", "value", levels.alias("level"))
@@ -36,5 +49,5 @@ def highest_cover(points: DataFrame, intervals: DataFrame, key: str) -> DataFram
         .withColumn("range", F.expr("explode(concat(if(low < left, sequence(low, left - 1), array()), if(right < high, sequence(right, high - 1), array())))"))
     )
     best = ranges.groupBy(key, "level", "range").agg(F.max("value").alias("value"))
-    places = points.select(key, "at").distinct().select(key, "at", levels.alias("level")).withColumn("range", F.expr("shiftright(at, 2 * level)"))
+    places = points.select(key, "at", levels.alias("level")).withColumn("range", F.expr("shiftright(at, 2 * level)"))
     return places.join(best, [key, "level", "range"]).groupBy(key, "at").agg(F.max("value").alias("value"))

@@ -37,7 +37,6 @@ def leads_with_listing(leads: DataFrame, log: DataFrame) -> DataFrame:
     versions = dedupe_versions(log, "listingstatus", "listingagentofficedatasourceid", "listingagentsourcealiasid", "isdisplayed", "listing_current_price_double")
     points = leads.where("listing_id is not null and mst_submit_datetime is not null").select("listing_id", _second("mst_submit_datetime").alias("at"))
     valid = versions.select(F.col("listingid").alias("listing_id"), _second("effective_from_datetime").alias("start"), _second("effective_to_datetime").alias("end"), F.col("__key").alias("value"))
-    valid = valid.join(points.select("listing_id").distinct(), "listing_id", "left_semi")
     found = highest_cover(points, valid, "listing_id")
     named = versions.select(
         F.col("__key").alias("value"),
@@ -47,7 +46,7 @@ def leads_with_listing(leads: DataFrame, log: DataFrame) -> DataFrame:
         yn(F.col("isdisplayed") == "1").alias("is_displayed"),
         F.col("listing_current_price_double").alias("listing_current_price"),
     )
-    return leads.withColumn("at", _second("mst_submit_datetime")).join(found, ["listing_id", "at"], "left").join(named, "value", "left")
+    return leads.withColumn("at", _second("mst_submit_datetime")).join(found.join(named, "value"), ["listing_id", "at"], "left")
 
 
 def lead_listing_as_of(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,9 @@ import random
 from collections import defaultdict
 from statistics import median
 
+import pytest
+
+from ridgeline.operators import intervals
 from ridgeline.operators.intervals import highest_cover
 from ridgeline.operators.sequences import with_earlier
 from ridgeline.plans import history
@@ -40,6 +43,24 @@ def test_highest_cover_equals_all_pairs(spark):
     assert {(r.k, r.at): r.value for r in got.collect()} == {p: v for p, v in want.items() if v is not None}
 
 
+@pytest.mark.parametrize(("few", "by_ranges"), [(0, {"a", "b"}), (100, {"a"}), (1000, set())])
+def test_only_crowded_keys_are_covered_by_ranges(spark, monkeypatch, few, by_ranges):
+    pick, ranged, cover = random.Random(4), [], intervals._cover_by_ranges
+    spans = [(k, *(pick.randrange(10**6) for _ in range(2)), pick.choice([None, *range(99)])) for k in "a" * 150 + "b" * 20 + "d" * 150] + [(None, 0, 10**6, 5), ("a", None, 9, 5)]
+    points = [(k, pick.randrange(10**6)) for k in "a" * 150 + "b" * 20 + "c" * 150] * 2 + [(None, 3), ("a", None)]
+
+    def noted(points, spans, key):
+        ranged.extend(r.k for r in spans.select("k").distinct().collect())
+        return cover(points, spans, key)
+
+    monkeypatch.setattr(intervals, "FEW", few)
+    monkeypatch.setattr(intervals, "_cover_by_ranges", noted)
+    got = highest_cover(spark.createDataFrame(points, "k string, at long"), spark.createDataFrame(spans, "k string, start long, end long, value int"), "k").collect()
+    held = {(k, at): [v for key, s, e, v in spans if key == k and None not in (s, at) and s <= at < e] for k, at in points if k}
+    assert sorted((r.k, r.at, r.value or -1) for r in got) == sorted((*p, max((v or -1 for v in found if v is not None), default=-1)) for p, found in held.items() if found)
+    assert set(ranged) == by_ranges
+
+
 def test_with_earlier_equals_one_sorted_pass(spark):
     pick = random.Random(2)
     rows = [(pick.choice("ab"), at // 10, at, pick.choice([None, pick.randrange(50)])) for at in range(200)]
