@@ -129,11 +129,17 @@ WEB_FACT_SOURCE_COLUMNS = [
 ]
 
 
-def web_hit_fact(hits: DataFrame, device_lookup: DataFrame, browsers: DataFrame) -> DataFrame:
-    """The daily web hit fact: one row per valid hit, named, cleaned and classified; ``event_date`` = source day."""
-    h = web.with_keys(web.valid_hits(hits))
-    h = web.with_browser(web.with_platform(h, device_lookup), browsers)
-    h = web.with_property_status(h)
+def web_hit_fact(hits: DataFrame, device_lookup: DataFrame, browsers: DataFrame, by_day: bool = False) -> DataFrame:
+    """The daily web hit fact: one row per valid hit, named, cleaned and classified; ``event_date`` = source day.
+
+    With ``by_day`` the rows come grouped by source day, ready to be written
+    to day partitions. They are grouped after the last join and before the
+    other columns are derived, so that few columns are shuffled.
+    """
+    h = web.with_browser(web.with_platform(web.valid_hits(hits), device_lookup), browsers)
+    if by_day:
+        h = h.hint("rebalance", "year", "month", "day")
+    h = web.with_property_status(web.with_keys(h))
     h = web.with_page_classes(h)
     h = web.with_channels(h)
     h = web.with_event_flags(h)
@@ -202,12 +208,16 @@ def load_days(
     target: str,
     days: list[str],
     partition_col: str = "event_date",
+    rebalance: bool = True,
 ) -> list[str]:
-    """Build the given source days in one scan and overwrite only their partitions."""
+    """Build the given source days in one scan and overwrite only their partitions.
+
+    ``rebalance`` is False for a ``transform`` that groups its rows by day itself.
+    """
     if not days:
         return []
     picked = raw.filter(on_days(days))
-    writers.overwrite_partitions(transform(picked), target, [partition_col])
+    writers.overwrite_partitions(transform(picked), target, [partition_col], rebalance)
     return days
 
 
@@ -219,6 +229,7 @@ def load_pending_days(
     first: str | None = None,
     last: str | None = None,
     cap: int | None = None,
+    rebalance: bool = True,
 ) -> list[str]:
     """Load complete source days of a feed that the target lacks, newest first; returns the days loaded.
 
@@ -228,6 +239,7 @@ def load_pending_days(
     again even if the target has it, and replaces what was there. The
     target's partitions are the cursor: a stopped run resumes with the days
     still missing, and a rerun with no new source days writes nothing.
+    ``rebalance`` is as in ``load_days``.
     """
     days = source_days(raw).filter(F.col("hour_count") == HOURS_PER_DAY)
     if first is not None:
@@ -241,7 +253,7 @@ def load_pending_days(
     if cap is not None:
         ordered = ordered.limit(cap)
     chosen = [r["source_day"] for r in ordered.collect()]
-    return load_days(spark, raw, transform, target, chosen)
+    return load_days(spark, raw, transform, target, chosen, rebalance=rebalance)
 
 
 def require_daily_dependencies(spark: SparkSession, root: str) -> None:
@@ -262,9 +274,9 @@ def load_pending_web_days(
     devices, browsers, started = web.devices(spark, root), web.browser_labels(spark, root), dt.datetime.now(dt.timezone.utc)
 
     def build(raw: DataFrame) -> DataFrame:
-        return stamp_load(web_hit_fact(raw, devices, browsers), started, "web_hit_fact")
+        return stamp_load(web_hit_fact(raw, devices, browsers, by_day=True), started, "web_hit_fact")
 
-    return load_pending_days(spark, read_table(spark, root, "web_hits"), build, target, first, last, cap)
+    return load_pending_days(spark, read_table(spark, root, "web_hits"), build, target, first, last, cap, rebalance=False)
 
 
 def load_pending_app_days(spark: SparkSession, root: str, target: str) -> list[str]:

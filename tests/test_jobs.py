@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.plans import incremental, leads, listings, lookups
+from ridgeline.plans import incremental, leads, listings, lookups, web
 from ridgeline.sources import readers
 from ridgeline.sources.tables import read_table
 
@@ -36,6 +36,18 @@ def test_web_day_range_second_run_takes_older_days(spark, scratch_dir):
     assert not set(a) & set(b) and (not b or max(b) < min(a))
 
 
+def test_hits_are_grouped_by_day_before_they_are_classified(spark):
+    hits, devices, browsers = web.load_valid_hits(spark, root()), web.devices(spark, root()), web.browser_labels(spark, root())
+    fact = incremental.web_hit_fact(hits, devices, browsers, by_day=True)
+    node = fact._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RebalancePartitions":
+        node = node.children().head()
+    shuffled = node.output().mkString(" ")
+    assert "post_page_url" in shuffled and "marketing_channel" not in shuffled and "visitor_id" not in shuffled
+    plain = incremental.web_hit_fact(hits, devices, browsers)
+    assert sorted(map(str, fact.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_hierarchy_snapshots_advance_to_yesterday(spark, scratch_dir):
     target = os.path.join(scratch_dir, "hier")
     clock = dt.datetime(2026, 3, 5, 10, 0)
